@@ -1,0 +1,91 @@
+"""Tables written one micro-batch at a time, replay-safe without deleting anything.
+
+Without a table format that supports MERGE, a streaming job keeps its tables
+as batch folders: micro-batch ``N`` writes its rows into
+``<table>/batch_id=N/attempt=<id>``, a fresh folder per attempt. Spark's
+commit protocol marks a finished attempt with ``_SUCCESS``; a replayed
+micro-batch writes the same rows again under a new attempt, and readers take
+exactly one finished attempt per batch. Nothing is ever overwritten or
+removed, so a crash at any point leaves the table readable.
+
+Two reading modes cover the jobs here:
+
+* keyed tables (running totals, read positions) store each batch's full new
+  state, and readers take the newest batch (:func:`read_latest`);
+* append tables (alerts, published messages) store each batch's new rows, and
+  readers take all batches (:func:`read_all`).
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH = "batch_id"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as one attempt of micro-batch ``batch_id`` of the table at ``path``."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> folder of one finished attempt (the least by name), for every finished batch."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(f"{BATCH}=")):
+            continue
+        batch_id = int(name.split("=", 1)[1])
+        finished = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        if finished:
+            found[batch_id] = finished[0]
+    return found
+
+
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Newest finished batch id (optionally older than ``before``), or None."""
+    ids = [b for b in committed_batches(spark, path) if before is None or b < before]
+    return max(ids) if ids else None
+
+
+def read_latest(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest finished batch (older than ``before`` if given); empty if none."""
+    batches = committed_batches(spark, path)
+    ids = [b for b in batches if before is None or b < before]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batches[max(ids)])
+
+
+def read_all(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of every finished batch (older than ``before`` if given), one attempt each."""
+    batches = committed_batches(spark, path)
+    paths = [p for b, p in sorted(batches.items()) if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function storing each batch's complete output as a new batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+
+    return write

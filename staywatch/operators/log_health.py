@@ -28,33 +28,50 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     """Producer retries: the same non-null key and value again at a later offset of
     the same partition, within ``within_s`` seconds in either direction.
 
-    A band join: each message is matched only against messages of the same
-    partition, key and value whose timestamps fall into its own or the two
-    neighbouring ``within_s`` buckets, so the work grows with the local density
-    of identical messages, never with the square of a group. The original is
-    the greatest such earlier offset.
+    The original is the greatest such earlier offset. Two exact steps, neither
+    of which forms all pairs of a group of identical messages:
+
+    1. The previous identical message in offset order (found with the chunked
+       ordered helper, so a very common payload is never one window
+       partition). When it lies within the time limit it is the answer, since
+       no earlier offset can be greater.
+    2. The few messages whose previous identical message is further away in
+       time are matched by a band join against identical messages in their own
+       and the two neighbouring time buckets only.
     """
     width = within_s * 1_000_000
+    content = ["topic", "partition", "key", "value"]
     msgs = distinct_messages(
         log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*IDENTITY, "timestamp", "key", "value")
     ).withColumn("_us", micros(F.col("timestamp")))
-    msgs = msgs.withColumn("_bucket", ordered.chunk_of(F.col("_us"), width))
-    earlier = msgs.select(
-        "topic", "partition", "key", "value",
-        F.col("offset").alias("_o_offset"), F.col("_us").alias("_o_us"),
-        F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)).alias("_bucket"),
+    with_prev = ordered.prefix_max_before(
+        msgs.withColumn("_at", F.struct("offset", "_us")), content, "offset", "_at", "_prev", OFFSET_CHUNK
+    ).drop("_at")
+    has_prev = with_prev.where(F.col("_prev").isNotNull())
+    near = F.abs(F.col("_us") - F.col("_prev._us")) <= F.lit(width)
+    direct = has_prev.where(near).select(
+        *IDENTITY,
+        F.col("_prev.offset").alias("original_offset"),
+        (F.col("_us") - F.col("_prev._us")).alias("gap_us"),
+    )
+    probes = has_prev.where(~near).withColumn("_bucket", ordered.chunk_of(F.col("_us"), width))
+    candidates = msgs.select(
+        *content,
+        F.col("offset").alias("_o_offset"),
+        F.col("_us").alias("_o_us"),
+        F.explode(F.array(*[ordered.chunk_of(F.col("_us"), width) + d for d in (-1, 0, 1)])).alias("_bucket"),
     )
-    pairs = msgs.join(earlier, ["topic", "partition", "key", "value", "_bucket"]).where(
+    pairs = probes.join(candidates, [*content, "_bucket"]).where(
         (F.col("_o_offset") < F.col("offset")) & (F.abs(F.col("_us") - F.col("_o_us")) <= F.lit(width))
     )
-    best = pairs.groupBy(*IDENTITY).agg(
+    banded = pairs.groupBy(*IDENTITY).agg(
         F.max_by(F.struct("_o_offset", "_o_us", "_us"), "_o_offset").alias("_orig")
-    )
-    return best.select(
+    ).select(
         *IDENTITY,
         F.col("_orig._o_offset").alias("original_offset"),
         (F.col("_orig._us") - F.col("_orig._o_us")).alias("gap_us"),
     )
+    return direct.unionByName(banded)
 
 
 def late_messages(log: DataFrame, max_delay_s: int = 60) -> DataFrame:

@@ -18,6 +18,9 @@ GROUP_KEY = ["group_id", "topic", "partition"]
 # Commit time range (one day, in microseconds) handled by one window partition.
 COMMIT_CHUNK = 86_400 * 1_000_000
 
+# Offsets per chunk when counting messages behind a position.
+OFFSET_CHUNK = 1 << 17
+
 
 def next_offsets(log: DataFrame) -> DataFrame:
     """Next offset to read per topic partition: the greatest stored offset plus one."""
@@ -54,32 +57,46 @@ def read_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
+def consumer_lag(commits: DataFrame, log: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """How far each group's committed position trails the end of each partition.
 
     ``messages_behind`` counts distinct stored offsets at or above the
-    committed position. The log side is joined per partition against the
-    committed positions (one row per group and partition) and reduced with a
-    grouped count, so no per-message data is broadcast or collected.
+    committed position. Offsets are first counted per (partition, chunk of
+    ``chunk`` offsets); chunks after the one holding a position add their
+    count, and only the chunk holding the position is counted row by row. A
+    partition holding a large share of the log is therefore never joined as a
+    whole, and no per-message data is broadcast or collected.
     """
     committed = committed_positions(commits).withColumnRenamed("next_offset", "committed")
-    offsets = log.select(*POSITION_KEY, "offset").distinct()
-    log_end = offsets.groupBy(*POSITION_KEY).agg((F.max("offset") + 1).alias("log_end"))
-    behind = (
-        offsets.join(committed, POSITION_KEY)
+    offsets = log.select(*POSITION_KEY, "offset").distinct().withColumn("_chunk", ordered.chunk_of(F.col("offset"), chunk))
+    chunks = offsets.groupBy(*POSITION_KEY, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    )
+    log_end = chunks.groupBy(*POSITION_KEY).agg((F.max("_hi") + 1).alias("log_end"))
+    position_chunk = committed.withColumn("_at", ordered.chunk_of(F.col("committed"), chunk))
+    later_chunks = (
+        chunks.join(position_chunk, POSITION_KEY)
+        .where(F.col("_chunk") > F.col("_at"))
+        .groupBy(*GROUP_KEY)
+        .agg(F.sum("_n").alias("_later"))
+    )
+    same_chunk = (
+        offsets.join(position_chunk.withColumnRenamed("_at", "_chunk"), [*POSITION_KEY, "_chunk"])
         .where(F.col("offset") >= F.col("committed"))
         .groupBy(*GROUP_KEY)
-        .agg(F.count(F.lit(1)).alias("messages_behind"))
+        .agg(F.count(F.lit(1)).alias("_same"))
     )
     return (
         committed.join(log_end, POSITION_KEY, "left")
-        .join(behind, GROUP_KEY, "left")
+        .join(later_chunks, GROUP_KEY, "left")
+        .join(same_chunk, GROUP_KEY, "left")
         .select(
             *GROUP_KEY,
             "committed",
             "log_end",
             (F.col("log_end") - F.col("committed")).alias("offset_lag"),
-            F.coalesce(F.col("messages_behind"), F.lit(0)).cast("bigint").alias("messages_behind"),
+            (F.coalesce(F.col("_later"), F.lit(0)) + F.coalesce(F.col("_same"), F.lit(0))).cast("bigint")
+            .alias("messages_behind"),
         )
     )
 

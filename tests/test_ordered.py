@@ -50,3 +50,48 @@ def test_gap_sessions_matches_brute_force(spark):
         want.append((key, start.timestamp(), last.timestamp(), n, tot))
     have = sorted((r.k, r.session_start.timestamp(), r.last_ts.timestamp(), r.rows, r.total) for r in got)
     assert have == sorted(want)
+
+
+def test_consumer_lag_with_small_chunks_matches_brute_force(spark):
+    from staywatch.operators import offsets
+
+    rng = random.Random(11)
+    stored = sorted({rng.randint(100, 400) for _ in range(150)})
+    log = spark.createDataFrame([("t", 0, o) for o in stored] + [("t", 0, stored[3])], "topic string, partition int, offset long")
+    positions = [120, 200, 201, 399, 500, 50]
+    commits = spark.createDataFrame(
+        [(f"g{i}", "t", 0, p) for i, p in enumerate(positions)] + [("gx", "u", 1, 7)],
+        "group_id string, topic string, partition int, next_offset long",
+    )
+    got = {r.group_id: (r.log_end, r.messages_behind) for r in offsets.consumer_lag(commits, log, chunk=4).collect()}
+    for i, p in enumerate(positions):
+        assert got[f"g{i}"] == (stored[-1] + 1, sum(1 for o in stored if o >= p))
+    assert got["gx"] == (None, 0)
+
+
+def test_retries_in_dense_bursts_and_late_rows(spark):
+    from staywatch.operators import log_health
+
+    base = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    rows = []
+    offset = 0
+    # A dense burst of identical made-up messages, then a message whose previous
+    # copy is far away in time but which has a near copy further back in offset order.
+    for i in range(40):
+        offset += 1
+        rows.append((offset, base + dt.timedelta(milliseconds=10 * i), b"a,female,1"))
+    rows.append((100, base + dt.timedelta(seconds=1), b"b,male,2"))
+    rows.append((101, base + dt.timedelta(seconds=60), b"b,male,2"))
+    rows.append((102, base + dt.timedelta(seconds=2), b"b,male,2"))
+    df = spark.createDataFrame(
+        [("t", 0, o, ts, 0, bytearray(b"\x00\x00\x00\x00"), bytearray(v)) for o, ts, v in rows],
+        "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary",
+    )
+    got = {r.offset: (r.original_offset, r.gap_us) for r in log_health.retry_duplicates(df).collect()}
+    want = {}
+    for o, ts, v in rows:
+        earlier = [(o2, ts2) for o2, ts2, v2 in rows if v2 == v and o2 < o and abs((ts - ts2).total_seconds()) <= 2]
+        if earlier:
+            o2, ts2 = max(earlier)
+            want[o] = (o2, int((ts - ts2).total_seconds() * 1_000_000))
+    assert got == want and got[102] == (100, 1_000_000)

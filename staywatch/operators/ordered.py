@@ -39,7 +39,11 @@ def prefix_max_before(df: DataFrame, keys: list[str], order: str, value: str, ou
         .withColumn("_carry", F.max("_chunk_max").over(before))
         .drop("_chunk_max")
     )
-    joined = chunked.join(carry, [*keys, "_chunk"], "left")
+    # A null-safe condition keeps the optimiser from adding not-null filters to
+    # the carry side only, so both sides share one scan and one shuffle of df.
+    carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in [*keys, "_chunk"]], "_carry")
+    condition = [chunked[k].eqNullSafe(carry[f"_c_{k}"]) for k in [*keys, "_chunk"]]
+    joined = chunked.join(carry, condition, "left").drop(*[f"_c_{k}" for k in [*keys, "_chunk"]])
     return joined.withColumn(
         out, F.greatest(F.max(value).over(local), F.col("_carry"))
     ).drop("_chunk", "_carry")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywatch.functions.timeutil import MICROS_PER_SECOND, floor_micros, micros
+from staywatch.functions.timeutil import MICROS_PER_SECOND, micros
 
 WINDOW_COLUMNS = ["window_start", "window_end", "name", "total"]
 
@@ -52,21 +52,19 @@ def sliding_sum_incremental(df: DataFrame, window_s: int = 3_600, slide_s: int =
 
     Rows are first summed per (slide, key), which shrinks the data to at most
     one row per key and slide; only those partial sums are copied into the
-    ``window / slide`` windows that contain them. Equals :func:`sliding_sum`.
+    ``window / slide`` windows that contain them. Both steps are event-time
+    windows chained through ``window_time``, so the operator also runs on a
+    stream (append mode after a watermark on ``ts``). Equals :func:`sliding_sum`.
     """
-    n = check_window(window_s, slide_s)
-    slide_us = slide_s * MICROS_PER_SECOND
-    partial = df.groupBy(
-        floor_micros(micros(F.col(ts)), slide_us).alias("_slide"), F.col(key).alias("name")
-    ).agg(F.sum(F.col(measure).cast("bigint")).alias("_part"))
-    spread = partial.select(
-        "name", "_part", "_slide", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k")
-    ).withColumn("_start", F.col("_slide") - F.col("_k").cast("bigint") * F.lit(slide_us))
-    return spread.groupBy("_start", "name").agg(F.sum("_part").alias("total")).select(
-        F.timestamp_micros("_start").alias("window_start"),
-        F.timestamp_micros(F.col("_start") + F.lit(window_s * MICROS_PER_SECOND)).alias("window_end"),
-        "name",
-        "total",
+    check_window(window_s, slide_s)
+    partial = df.groupBy(F.window(F.col(ts), f"{slide_s} seconds").alias("_slide"), F.col(key).alias("name")).agg(
+        F.sum(F.col(measure).cast("bigint")).alias("_part")
+    )
+    win = F.window(F.window_time("_slide"), f"{window_s} seconds", f"{slide_s} seconds")
+    return (
+        partial.groupBy(win.alias("w"), "name")
+        .agg(F.sum("_part").alias("total"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "name", "total")
     )
 
 

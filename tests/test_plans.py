@@ -26,7 +26,7 @@ def test_incremental_windows_shrink_before_copying(spark, small):
     plan = plan_of(R.sliding_sum_incremental_table(spark, small))
     # Partial sums per slide are shuffled, then copied into windows and summed again.
     assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.index("Generate") < plan.rindex("Exchange")
+    assert plan.count("HashAggregate") == 4
 
 
 @pytest.mark.parametrize(

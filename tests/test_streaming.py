@@ -222,3 +222,63 @@ def test_publish_alert_messages(spark, scratch_dir):
         _drain(alerts.publish_alerts(stream, sink, os.path.join(scratch_dir, "ck")))
     got = spark.read.parquet(sink["path"]).collect()
     assert [(r.topic, r.key, bytes(r.value)) for r in got] == [("default", None, b"a,4000")]
+
+
+def test_incremental_windows_on_a_stream_equal_batch(spark, scratch_dir):
+    from staywatch.operators import windows
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    rows = [("a", "female", s, _at(100 + s)) for s in range(0, 40, 3)] + [("b", "female", 7, _at(111))]
+    _records(spark, rows, src)
+
+    def run():
+        stream = spark.readStream.schema(STAY_RECORDS).parquet(src).withWatermark("ts", "0 seconds")
+        totals = windows.sliding_sum_incremental(stream, 10, 5)
+        _drain(totals.writeStream.outputMode("append").option("checkpointLocation", ck)
+               .trigger(availableNow=True).format("parquet").start(out))
+
+    run()
+    _records(spark, [("z", "female", 0, _at(10_000))], src)
+    run()
+    streamed = {(r.window_start, r.name, r.total) for r in spark.read.parquet(out).collect() if r.name != "z"}
+    batch = windows.sliding_sum(spark.createDataFrame(rows, STAY_RECORDS), 10, 5).collect()
+    assert streamed == {(r.window_start, r.name, r.total) for r in batch}
+
+
+def test_stream_alerts_equal_batch_replay(spark, data_root):
+    from staywatch.plans import log_reports
+    from staywatch.streaming import jobs
+
+    folder = os.path.join(data_root, "sf0.1")
+    streamed = sorted(jobs.heavy_user_alerts_quarantine_job(spark, folder).collect())
+    assert streamed and streamed == sorted(log_reports.replay_window_alerts_table(spark, folder).collect())
+
+
+def test_published_records_decode_back(spark, small):
+    from pyspark.sql import functions as F
+
+    from staywatch.functions import codec
+    from staywatch.plans import traffic
+
+    records = spark.read.parquet(os.path.join(small, "stay_records.parquet"))
+    messages, rejected = traffic.keyed_messages(records)
+    decoded = messages.select("partition", codec.int_key(F.col("key")).alias("k"),
+                              codec.utf8_text(F.col("value")).alias("v"), "timestamp").collect()
+    assert all(r.k == r.partition and 0 <= r.partition < 4 for r in decoded)
+    kept = records.where("name IS NOT NULL AND gender IS NOT NULL AND stay_time IS NOT NULL").collect()
+    assert sorted(r.v for r in decoded) == sorted(f"{r.name},{r.gender},{r.stay_time}" for r in kept)
+    assert rejected.count() + len(kept) == records.count()
+
+
+def test_dataframe_and_sql_reports_agree_on_unpadded_lines(spark):
+    from staywatch.operators import sessions as S
+
+    # Made-up unpadded lines, including a sign, leading zeros and an empty name.
+    lines = spark.createDataFrame(
+        [("a,female,100",), ("a,female,+021",), ("b,female,120",), (",female,121",), ("c,male,500",), ("d,Female,999",)],
+        "value string",
+    )
+    frame = S.heavy_users(S.parse_sessions(lines)).collect()
+    S.register_sessions(S.parse_sessions_trimmed(lines), "unpadded_lines")
+    sql = S.heavy_users_sql_over(spark, "unpadded_lines").collect()
+    assert sorted(frame) == sorted(sql) == sorted([("a", 121), ("", 121)])

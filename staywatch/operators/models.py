@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.timeutil import MICROS_PER_HOUR, micros, utc_date
+from staywatch.sources.tables import work_dir
 
 NIGHT_HOURS = [0, 1, 2, 3, 4, 5]
 
@@ -49,7 +50,8 @@ def activity_clusters(records: DataFrame, k: int = 4, seed: int = 42, max_iter:
     night_share, peak_hour`` and the cluster centre's night share, so each
     cluster can be read as a behaviour group.
     """
-    profiles = hourly_profiles(records)
+    work_dir(records.sparkSession)
+    profiles = hourly_profiles(records).checkpoint()
     data = profiles.withColumn("features", array_to_vector("shares"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(data)
     assigned = model.transform(data)
@@ -140,7 +142,8 @@ def heavy_user_forecast(records: DataFrame, threshold: int = 7_200, segment: str
                 F.lit(last_day + 1).alias("day_no"))
     )
     rows = history.unionByName(recent).groupBy("name", "day", "day_no").agg(F.sum("total").alias("total"))
-    features = forecast_features(rows, threshold).persist()
+    work_dir(records.sparkSession)
+    features = forecast_features(rows, threshold).checkpoint()
     model = fit_forecast(features.where(F.col("day_no") <= last_day))
     tomorrow = features.where(F.col("day_no") == last_day + 1)
     scored = apply_forecast(model, tomorrow)

@@ -8,9 +8,10 @@ computed in parallel: the position from ``monotonically_increasing_id`` (which
 increases within a task), the offset from a small per-split count table. No
 file is ever read by a single task as a whole.
 
-The per-split table has one row per split (input size over the split size),
-so after its row count is checked it is broadcast and the lines are numbered
-where they are read: two scans of the files and no shuffle of the lines.
+The per-split table has one row per split (input size over the split size).
+It is checkpointed to the shared checkpoint folder, and after its row count
+is checked it is broadcast, so the lines are numbered where they are read:
+two scans of the files and no shuffle of the lines.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staywatch.sources.tables import work_dir
+
 # Most splits whose line offsets are broadcast; beyond it the offsets are joined.
 BROADCAST_SPLITS = 2_000_000
 
@@ -38,7 +41,8 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).persist()
+    work_dir(spark)
+    offsets = per_split.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint()
     if offsets.count() <= BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     return raw.join(offsets, ["file_name", "_block"]).select(

@@ -66,12 +66,9 @@ def payload_sessions(log: DataFrame, keep: list[str] | None = None, strict: bool
     otherwise invalid payloads are skipped. ``keep`` names log columns carried along.
     """
     text = log.select(*(keep or []), codec.utf8_text(F.col("value")).alias("_payload"))
-    if strict:
-        parsed = grammar.checked_session_struct(F.col("_payload"), "message payload")
-        out = text.select(*(keep or []), parsed.alias("_s")).where(F.col("_s.valid"))
-    else:
-        parsed = grammar.session_struct(F.col("_payload"))
-        out = text.select(*(keep or []), parsed.alias("_s")).where(F.col("_s.valid"))
+    payload = F.col("_payload")
+    parsed = grammar.checked_session_struct(payload, "message payload") if strict else grammar.session_struct(payload)
+    out = text.select(*(keep or []), parsed.alias("_s")).where(F.col("_s.valid"))
     return out.select(
         *(keep or []),
         F.col("_s.name").alias("name"),
@@ -132,3 +129,29 @@ def expire_old_messages(log: DataFrame, catalog: DataFrame, catalog_limit: int =
 def with_day(log: DataFrame) -> DataFrame:
     """Adds ``day``, the UTC date of the message timestamp."""
     return log.withColumn("day", utc_date(F.col("timestamp")))
+
+
+def retention_report(log: DataFrame, catalog: DataFrame, catalog_limit: int = 10_000) -> DataFrame:
+    """Per topic and UTC day: distinct messages and payload bytes, and how many of
+    them the topic's retention rule would remove now (see :func:`expire_old_messages`).
+
+    Sizes a clean-up before it runs; topics without a ``delete`` policy remove nothing.
+    """
+    now = log.select(F.max("timestamp")).scalar()
+    policy = catalog.select(
+        "topic", F.col("retention_hours").alias("_hours"), F.col("cleanup_policy").alias("_policy")
+    )
+    if catalog.count() <= catalog_limit:
+        policy = F.broadcast(policy)
+    msgs = distinct_messages(log.select(*IDENTITY, "timestamp", F.octet_length("value").alias("_bytes")))
+    joined = msgs.join(policy, "topic", "left")
+    horizon = now - F.make_dt_interval(hours=F.col("_hours"))
+    expired = (F.col("_policy") == "delete") & (F.col("timestamp") < horizon)
+    expired = F.coalesce(expired, F.lit(False))
+    return joined.groupBy("topic", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.sum(F.when(expired, 1).otherwise(0)).cast("bigint").alias("expired_messages"),
+        F.coalesce(F.sum(F.when(expired, F.col("_bytes"))), F.lit(0)).cast("bigint").alias("expired_bytes"),
+    )
+

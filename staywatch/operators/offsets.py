@@ -114,3 +114,27 @@ def offset_commit_regressions(commits: DataFrame) -> DataFrame:
         "previous_max",
         (F.col("previous_max") - F.col("next_offset")).alias("behind"),
     )
+
+
+def consumer_group_summary(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per consumer group: partitions it commits for, total offset lag and
+    messages behind, backward commits, and its first and last commit time."""
+    lag = consumer_lag(commits, log).groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("offset_lag").alias("offset_lag"),
+        F.sum("messages_behind").alias("messages_behind"),
+    )
+    backward = offset_commit_regressions(commits).groupBy("group_id").agg(F.count(F.lit(1)).alias("regressions"))
+    times = commits.groupBy("group_id").agg(
+        F.min("committed_at").alias("first_commit"), F.max("committed_at").alias("last_commit")
+    )
+    return (
+        lag.join(times, "group_id")
+        .join(backward, "group_id", "left")
+        .select(
+            "group_id", "partitions", "offset_lag", "messages_behind",
+            F.coalesce(F.col("regressions"), F.lit(0)).cast("bigint").alias("regressions"),
+            "first_commit", "last_commit",
+        )
+    )
+

@@ -257,6 +257,56 @@ FROM k GROUP BY topic
 """
 
 
+TOPIC_RETENTION_REPORT_SQL = _DISTINCT_LOG + """
+, j AS (
+  SELECT m.topic, CAST(timezone('UTC', m."timestamp") AS DATE) AS day, octet_length(m.value) AS b,
+         COALESCE(c.cleanup_policy = 'delete'
+                  AND m."timestamp" < (SELECT MAX("timestamp") FROM message_log) - c.retention_hours * INTERVAL 1 HOUR,
+                  false) AS expired
+  FROM m LEFT JOIN topic_catalog c USING (topic)
+)
+SELECT topic, day, COUNT(*) AS messages, COALESCE(SUM(b), 0)::BIGINT AS bytes,
+       COUNT(*) FILTER (WHERE expired) AS expired_messages,
+       COALESCE(SUM(b) FILTER (WHERE expired), 0)::BIGINT AS expired_bytes
+FROM j GROUP BY 1, 2
+"""
+
+CONSUMER_GROUP_SUMMARY_SQL = """
+WITH c AS (SELECT group_id, topic, "partition", MAX(next_offset) AS committed
+           FROM offset_commits GROUP BY 1, 2, 3),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log),
+e AS (SELECT topic, "partition", MAX("offset") + 1 AS log_end FROM o GROUP BY 1, 2),
+lag AS (
+  SELECT c.group_id, e.log_end - c.committed AS offset_lag,
+         (SELECT COUNT(*) FROM o WHERE o.topic = c.topic AND o."partition" = c."partition"
+            AND o."offset" >= c.committed) AS behind
+  FROM c LEFT JOIN e USING (topic, "partition")
+),
+d AS (SELECT DISTINCT group_id, topic, "partition", committed_at, next_offset FROM offset_commits),
+p AS (
+  SELECT *, MAX(next_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prev
+  FROM d
+),
+r AS (SELECT group_id, COUNT(*) AS regressions FROM p WHERE next_offset < prev GROUP BY 1),
+t AS (SELECT group_id, MIN(committed_at) AS first_commit, MAX(committed_at) AS last_commit FROM offset_commits GROUP BY 1)
+SELECT l.group_id, COUNT(*) AS partitions, SUM(l.offset_lag)::BIGINT AS offset_lag, SUM(l.behind)::BIGINT AS messages_behind,
+       COALESCE(MAX(r.regressions), 0) AS regressions, MAX(t.first_commit) AS first_commit, MAX(t.last_commit) AS last_commit
+FROM lag l JOIN t USING (group_id) LEFT JOIN r USING (group_id)
+GROUP BY l.group_id
+"""
+
+
+def topic_retention_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day: messages and bytes, and what retention would remove now."""
+    return messages.retention_report(log_table(spark, data_dir), catalog_table(spark, data_dir))
+
+
+def consumer_group_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer group: partitions, lag, messages behind, backward commits, commit times."""
+    return offsets.consumer_group_summary(commits_table(spark, data_dir), log_table(spark, data_dir))
+
+
 def dedup_message_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.distinct_messages(log_table(spark, data_dir))
 

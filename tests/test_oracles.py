@@ -62,6 +62,8 @@ PAIRS = [
     (L.partition_coverage_table, L.PARTITION_COVERAGE_SQL),
     (L.partition_bounds_table, L.PARTITION_BOUNDS_SQL),
     (L.key_partition_mismatch_table, L.KEY_PARTITION_MISMATCH_SQL),
+    (L.topic_retention_report_table, L.TOPIC_RETENTION_REPORT_SQL),
+    (L.consumer_group_summary_table, L.CONSUMER_GROUP_SUMMARY_SQL),
 ]
 
 

@@ -164,11 +164,18 @@ def file_redeliveries(lines: DataFrame) -> DataFrame:
     content; the least other name comes from the two smallest names of the
     group (two grouped minimums), so no pairs of files are ever formed.
     """
-    distinct = lines.select("file_name", "line_no", "value").distinct()
-    h1 = F.xxhash64(F.lit("a"), "line_no", "value").cast("decimal(38,0)")
-    h2 = F.xxhash64("value", "line_no", F.lit("b")).cast("decimal(38,0)")
-    prints = distinct.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
+    # Lines are hashed where they are read, so only (file, line, two hashes)
+    # is shuffled to drop repeated lines, never the text itself.
+    hashed = lines.select(
+        "file_name",
+        "line_no",
+        F.xxhash64(F.lit("a"), "line_no", "value").alias("_l1"),
+        F.xxhash64("value", "line_no", F.lit("b")).alias("_l2"),
+    ).distinct()
+    prints = hashed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("_l1").cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.col("_l2").cast("decimal(38,0)")).alias("_h2"),
     )
     group = ["lines", "_h1", "_h2"]
     least = (

@@ -34,8 +34,14 @@ def message_values(log: DataFrame) -> DataFrame:
 def decode_messages(log: DataFrame, strict_keys: bool = True) -> DataFrame:
     """Integer keys and text payloads, as a consumer deserialises them.
 
-    A key that is not 4 bytes fails the job when ``strict_keys``.
+    A key that is not 4 bytes fails the job when ``strict_keys``; the check is
+    also a filter of its own, so a count that reads no key still runs it.
     """
+    if strict_keys:
+        key = F.col("key")
+        log = log.where(F.when(key.isNull() | (F.octet_length(key) == 4), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("message key is not 4 bytes but "), F.octet_length(key).cast("string")))
+        ))
     return log.select(
         "topic",
         "partition",

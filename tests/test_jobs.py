@@ -47,3 +47,24 @@ def test_lenient_report_quarantines_bad_lines(spark, scratch_dir):
     bad = spark.read.parquet(os.path.join(scratch_dir, "q")).collect()
     assert sorted(r.line_no for r in bad) == [1, 2, 3]
     assert all(r.value.endswith("\r") for r in bad)
+
+
+def test_publish_keyed_job_writes_messages_and_rejects(spark, small, scratch_dir):
+    from staywatch.plans import traffic
+    from staywatch.sinks.messages import log_sink
+
+    sink = log_sink(os.path.join(scratch_dir, "log"))
+    traffic.run_publish_keyed(spark, small, sink, os.path.join(scratch_dir, "rejected"))
+    records = spark.read.parquet(os.path.join(small, "stay_records.parquet"))
+    published = spark.read.parquet(sink["path"])
+    rejected = spark.read.parquet(os.path.join(scratch_dir, "rejected"))
+    assert published.count() + rejected.count() == records.count()
+    assert set(published.columns) == {"topic", "partition", "key", "value", "timestamp"}
+
+
+def test_report_lines_job(spark, small, scratch_dir):
+    from staywatch.plans import record_reports
+
+    record_reports.run_report_lines(spark, small, os.path.join(scratch_dir, "lines"))
+    written = _report(spark, os.path.join(scratch_dir, "lines"))
+    assert written == sorted(r.value for r in record_reports.report_lines_table(spark, small).collect())

@@ -39,13 +39,14 @@ def _drain(queries):
             raise q.exception()
 
 
-def test_window_alerts_across_restarts(spark, scratch_dir):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_window_alerts_across_restarts(spark, scratch_dir, incremental):
     log, out, ck = (os.path.join(scratch_dir, p) for p in ("log", "alerts", "ck"))
     source = topic_source.log_source(log)
 
     def run():
         _drain(alerts.start_alerts(spark, source, "stay.web", out, ck, window_s=10, slide_s=5,
-                                   lateness="0 seconds"))
+                                   lateness="0 seconds", incremental=incremental))
         return {(r.window_end.timestamp() - EPOCH.timestamp(), r.name, r.total)
                 for r in alerts.read_alerts(spark, out).collect()}
 

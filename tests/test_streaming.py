@@ -283,3 +283,19 @@ def test_dataframe_and_sql_reports_agree_on_unpadded_lines(spark):
     S.register_sessions(S.parse_sessions_trimmed(lines), "unpadded_lines")
     sql = S.heavy_users_sql_over(spark, "unpadded_lines").collect()
     assert sorted(frame) == sorted(sql) == sorted([("a", 121), ("", 121)])
+
+
+def test_paced_stream_restart_neither_repeats_nor_skips(spark, scratch_dir):
+    plans = spark.createDataFrame(
+        [(3, "stay.app", 2, 5, 11, 30, 7, _at(0))],
+        "plan_id bigint, topic string, partitions int, bursts int, burst_rows int, period_s int, seed bigint, start_at timestamp",
+    )
+    sink, ck = os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "ck")
+    query, last = generator.start_session_stream(spark, plans, sink, ck, pace=0.0)
+    generator.run_until_tick(query, 1, timeout_s=300)
+    first = spark.read.parquet(sink).select("burst").distinct().count()
+    assert first >= 2
+    query, last = generator.start_session_stream(spark, plans, sink, ck, pace=0.0)
+    generator.run_until_tick(query, last, timeout_s=300)
+    streamed = sorted(spark.read.parquet(sink).collect())
+    assert streamed == sorted(generate.generate_sessions(plans).collect())

@@ -74,7 +74,10 @@ def archive_writer(archive_path: str):
                 new = fresh.join(stored.select(*keys), keys, "left_anti")
             else:
                 new = fresh
-            new.write.mode("append").partitionBy("topic", "day").parquet(archive_path)
+            # Rebalance by the table's partition columns: each (topic, day) is
+            # written by few tasks (a large one is split by adaptive execution),
+            # instead of every task writing a small file into every folder.
+            new.hint("rebalance", "topic", "day").write.mode("append").partitionBy("topic", "day").parquet(archive_path)
         finally:
             fresh.unpersist()
 

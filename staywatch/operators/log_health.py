@@ -10,6 +10,7 @@ from staywatch.functions import codec
 from staywatch.functions.timeutil import micros, utc_hour
 from staywatch.operators import ordered
 from staywatch.operators.messages import IDENTITY, distinct_messages, payload_class
+from staywatch.sources.tables import work_dir
 
 # Offsets handled by one window partition in the order-dependent reports.
 OFFSET_CHUNK = 1 << 17
@@ -28,9 +29,11 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     """Producer retries: the same non-null key and value again at a later offset of
     the same partition, within ``within_s`` seconds in either direction.
 
-    The original is the greatest such earlier offset. Two exact steps, neither
+    The original is the greatest such earlier offset. Exact steps, none
     of which forms all pairs of a group of identical messages:
 
+    0. Messages without an identical message nearby in time are set aside by a
+       grouped count of content hashes per time bucket.
     1. The previous identical message in offset order (found with the chunked
        ordered helper, so a very common payload is never one window
        partition). When it lies within the time limit it is the answer, since
@@ -41,9 +44,31 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     """
     width = within_s * 1_000_000
     content = ["topic", "partition", "key", "value"]
-    msgs = distinct_messages(
+    every = distinct_messages(
         log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*IDENTITY, "timestamp", "key", "value")
-    ).withColumn("_us", micros(F.col("timestamp")))
+    ).withColumns(
+        {
+            "_us": micros(F.col("timestamp")),
+            "_h": F.xxhash64(*content),
+        }
+    ).withColumn("_bucket", ordered.chunk_of(F.col("_us"), width))
+    # Only messages with an identical message (same content hash) in their own
+    # or a neighbouring time bucket can be a retry or an original. Counting per
+    # (hash, bucket) moves a few bytes per message; the exact steps below then
+    # see that small part of the log only.
+    around = (
+        every.groupBy("_h", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_h", "_n", F.explode(F.array(*[F.col("_bucket") + d for d in (-1, 0, 1)])).alias("_bucket"))
+        .groupBy("_h", "_bucket")
+        .agg(F.sum("_n").alias("_around"))
+        .where(F.col("_around") > 1)
+        .drop("_around")
+    )
+    # The nearby part is small and read by every step below, so it is
+    # checkpointed once to the shared checkpoint folder.
+    work_dir(log.sparkSession)
+    msgs = every.join(around, ["_h", "_bucket"], "left_semi").drop("_h", "_bucket").checkpoint()
     with_prev = ordered.prefix_max_before(
         msgs.withColumn("_at", F.struct("offset", "_us")), content, "offset", "_at", "_prev", OFFSET_CHUNK
     ).drop("_at")

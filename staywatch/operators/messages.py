@@ -83,6 +83,20 @@ def payload_sessions(log: DataFrame, keep: list[str] | None = None, strict: bool
     )
 
 
+def distinct_sessions(log: DataFrame, keep: list[str] | None = None, segment: str | None = None) -> DataFrame:
+    """Session fields of valid payloads, each stored message counted once.
+
+    Copies of a message are identical rows, so parsing (and the segment
+    filter) run before the de-duplication: only the identity and the parsed
+    fields of valid, kept messages are shuffled, never the raw payloads.
+    """
+    keep = keep or []
+    parsed = payload_sessions(log, keep=[*IDENTITY, *[c for c in keep if c not in IDENTITY]])
+    if segment is not None:
+        parsed = parsed.where(F.col("gender") == segment)
+    return parsed.dropDuplicates(IDENTITY).select(*keep, "name", "gender", "stay_time")
+
+
 def payload_class(log: DataFrame) -> DataFrame:
     """Adds ``payload_class``: null_value, not_utf8, malformed or valid (first match wins)."""
     value = F.col("value")

@@ -410,20 +410,19 @@ def upsert_read_positions_batch(spark: SparkSession, data_dir: str) -> DataFrame
     return offsets.read_positions(commits_table(spark, data_dir))
 
 
-def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_sessions(spark: SparkSession, data_dir: str, segment: str | None = None) -> DataFrame:
     """Valid payloads of distinct messages as session fields with the message timestamp."""
-    distinct = messages.distinct_messages(log_table(spark, data_dir).select(*messages.IDENTITY, "timestamp", "value"))
-    return messages.payload_sessions(distinct, keep=["timestamp"])
+    return messages.distinct_sessions(log_table(spark, data_dir), keep=["timestamp"], segment=segment)
 
 
 def heavy_users_from_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy users over the archived log: each message once, invalid payloads skipped."""
-    return S.heavy_users(log_sessions(spark, data_dir), "female", LOG_THRESHOLD)
+    return S.heavy_users(log_sessions(spark, data_dir, "female"), "female", LOG_THRESHOLD)
 
 
 def replay_window_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream job's window alerts recomputed in batch from the archive."""
-    rows = S.filter_segment(log_sessions(spark, data_dir))
+    rows = log_sessions(spark, data_dir, "female")
     totals = windows.sliding_sum_incremental(rows, WINDOW_S, SLIDE_S, ts="timestamp")
     return windows.above_window_share(totals, WINDOW_S, SHARE)
 

@@ -64,3 +64,15 @@ def test_daily_job_pushes_the_day_into_the_scan(spark, small, scratch_dir):
 def test_strict_parse_is_not_pruned_by_a_count(spark, small):
     with pytest.raises(Exception):
         T.parse_sessions_table(spark, small).count()
+
+
+def test_ordered_reports_never_window_a_whole_hot_key(spark, small):
+    # Sessions: rows are shuffled by (name, time chunk) and reduced before any
+    # window, which then sees one row per chunk.
+    plan = plan_of(R.continuous_online_sessions_table(spark, small))
+    first_shuffle = plan[plan.rindex("Exchange hashpartitioning"):].split("\n")[0]
+    assert "_chunk" in first_shuffle
+    # Late messages: the window over raw messages is partitioned by (topic, partition, chunk).
+    plan = plan_of(L.late_messages_table(spark, small))
+    windows = [line for line in plan.splitlines() if "Window [max(_us" in line]
+    assert windows and all("_chunk" in line.split("windowspecdefinition(")[1] for line in windows)

@@ -136,3 +136,57 @@ def test_sessions_keep_all_reports(spark, odd):
     got = activity.continuous_online_sessions(records).agg({"reports": "sum"}).first()[0]
     rec = _pandas(odd, "stay_records")
     assert got == int((rec.ts.notna() & rec.stay_time.notna()).sum())
+
+
+def _stay_ok(text):
+    if text is None:
+        return False
+    parts = text.split(",", 3)
+    if len(parts) < 3:
+        return False
+    stay = parts[2]
+    body = stay[1:] if stay[:1] in ("+", "-") else stay
+    return bool(body) and body.isascii() and body.isdigit() and -(2**31) <= int(stay) < 2**31
+
+
+def _trim(text):
+    return text.strip("".join(chr(c) for c in range(0x21)))
+
+
+def test_quarantine_brute_force(spark, odd):
+    lines = _pandas(odd, "activity_lines")
+    want = {}
+    for f, n, v in zip(lines.file_name, lines.line_no, lines.value):
+        if not _stay_ok(v):
+            parts = v.split(",", 3)
+            trimmed = len(parts) >= 3 and _stay_ok(",".join([parts[0], parts[1], _trim(parts[2])]))
+            want[(f, n)] = (v, trimmed)
+    got = {(r.file_name, r.line_no): (r.value, r.trimmed_ok) for r in T.quarantine_bad_lines_table(spark, odd).collect()}
+    assert got == want
+    assert all(r.reason for r in T.quarantine_bad_lines_table(spark, odd).collect())
+
+
+def test_decoded_messages_brute_force(spark, data_root):
+    from staywatch.operators import messages
+
+    folder = os.path.join(data_root, "sf0.001")
+    log = _pandas(folder, "message_log")
+
+    def text(v):
+        return None if v is None else v.decode("utf-8", errors="replace")
+
+    def key(k):
+        return None if k is None else int.from_bytes(k, "big", signed=True)
+
+    want = Counter(
+        (t, p, o, key(k), text(v)) for t, p, o, k, v in zip(log.topic, log.partition, log.offset, log.key, log.value)
+    )
+    got = Counter(tuple(r) for r in L.decode_messages_table(spark, folder).collect())
+    assert got == want
+    dumped = Counter(r.line for r in L.dump_messages_table(spark, folder).collect())
+    assert dumped == Counter(
+        f"topic={t}, partition={p}, offset={o}, key={'null' if k is None else k}, value={'null' if v is None else v}"
+        for (t, p, o, k, v), n in want.items() for _ in range(n)
+    )
+    values = Counter((r.ts, r.value) for r in messages.message_values(spark.read.parquet(os.path.join(folder, "message_log.parquet"))).collect())
+    assert sum(values.values()) == len(log)

@@ -13,7 +13,7 @@ codegen and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The stay field: optional sign, then ASCII digits, anchored at both ends of the
@@ -57,43 +57,6 @@ def line_is_valid(line: Column, trimmed: bool = False) -> Column:
     return F.coalesce(stay_value(text).isNotNull(), F.lit(False))
 
 
-def session_struct(line: Column, trimmed: bool = False) -> Column:
-    """A struct ``(valid, name, gender, stay_time)`` for one line.
-
-    ``name``, ``gender`` and ``stay_time`` are null on invalid lines; an empty
-    name or gender on a valid line is the empty string.
-    """
-    parts = _parts(line)
-    text = F.get(parts, 2)
-    if trimmed:
-        text = trim_controls(text)
-    stay = stay_value(text)
-    valid = F.coalesce(stay.isNotNull(), F.lit(False))
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, F.get(parts, 0)).alias("name"),
-        F.when(valid, F.get(parts, 1)).alias("gender"),
-        stay.alias("stay_time"),
-    )
-
-
-def checked_session_struct(line: Column, what: str = "session line", trimmed: bool = False) -> Column:
-    """Like :func:`session_struct`, but any invalid line raises an error.
-
-    The error is raised inside the struct itself, so every field read from it
-    (and every filter on those fields) evaluates the check first; the optimiser
-    cannot reach a field without passing through it.
-    """
-    parsed = session_struct(line, trimmed)
-    message = F.concat(
-        F.lit(f"invalid {what} ("),
-        F.coalesce(F.length(line).cast("string"), F.lit("null")),
-        F.lit(" chars): "),
-        F.coalesce(F.substring(line, 1, 120), F.lit("<null>")),
-    )
-    return F.when(parsed["valid"], parsed).otherwise(F.raise_error(message))
-
-
 def fault_reason(line: Column) -> Column:
     """A short text naming why a line breaks the grammar; null for valid lines."""
     text = stay_text(line)
@@ -109,3 +72,41 @@ def fault_reason(line: Column) -> Column:
         .when(~text.rlike(STAY_PATTERN), F.lit("stay is not an integer"))
         .when(text.try_cast("int").isNull(), F.lit("stay beyond 32 bits"))
     )
+
+
+def parsed_fields(df: DataFrame, line: str, keep: list[str], trimmed: bool = False,
+                  strict: bool = False, what: str = "session line") -> DataFrame:
+    """``keep`` columns plus ``valid``, ``name``, ``gender``, ``stay_time`` for each row.
+
+    The line is split once in a projection of its own, and the fields are
+    read from that array in the next one, so the split is never repeated per
+    field. With ``strict`` an invalid line raises an error inside the parsed
+    struct, which every field and the validity filter read, so no later
+    filter or pruned projection can skip the check; invalid rows never reach
+    the output. Otherwise invalid rows keep ``valid = false`` and null fields.
+    """
+    split_rows = df.select(*keep, F.col(line).alias("_line"), F.split(F.col(line), ",", 4).alias("_parts"))
+    text = F.get(F.col("_parts"), 2)
+    if trimmed:
+        text = trim_controls(text)
+    with_text = split_rows.select(*keep, "_line", "_parts", text.alias("_stay_text"))
+    stay = stay_value(F.col("_stay_text"))
+    valid = F.coalesce(stay.isNotNull(), F.lit(False))
+    fields = F.struct(
+        valid.alias("valid"),
+        F.when(valid, F.get(F.col("_parts"), 0)).alias("name"),
+        F.when(valid, F.get(F.col("_parts"), 1)).alias("gender"),
+        stay.alias("stay_time"),
+    )
+    if strict:
+        message = F.concat(
+            F.lit(f"invalid {what} ("),
+            F.coalesce(F.length("_line").cast("string"), F.lit("null")),
+            F.lit(" chars): "),
+            F.coalesce(F.substring("_line", 1, 120), F.lit("<null>")),
+        )
+        fields = F.when(valid, fields).otherwise(F.raise_error(message))
+    out = with_text.select(*keep, fields.alias("_s"))
+    if strict:
+        out = out.where(F.col("_s.valid"))
+    return out.select(*keep, *[F.col(f"_s.{name}").alias(name) for name in ("valid", "name", "gender", "stay_time")])

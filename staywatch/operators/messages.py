@@ -72,15 +72,8 @@ def payload_sessions(log: DataFrame, keep: list[str] | None = None, strict: bool
     otherwise invalid payloads are skipped. ``keep`` names log columns carried along.
     """
     text = log.select(*(keep or []), codec.utf8_text(F.col("value")).alias("_payload"))
-    payload = F.col("_payload")
-    parsed = grammar.checked_session_struct(payload, "message payload") if strict else grammar.session_struct(payload)
-    out = text.select(*(keep or []), parsed.alias("_s")).where(F.col("_s.valid"))
-    return out.select(
-        *(keep or []),
-        F.col("_s.name").alias("name"),
-        F.col("_s.gender").alias("gender"),
-        F.col("_s.stay_time").alias("stay_time"),
-    )
+    parsed = grammar.parsed_fields(text, "_payload", keep or [], strict=strict, what="message payload")
+    return parsed.where("valid").drop("valid")
 
 
 def distinct_sessions(log: DataFrame, keep: list[str] | None = None, segment: str | None = None) -> DataFrame:

@@ -25,15 +25,8 @@ def parse_sessions(lines: DataFrame, value: str = "value", keep: list[str] | Non
     With ``trimmed`` the stay field loses U+0000 to U+0020 at both ends first.
     """
     what = "session line (trimmed stay)" if trimmed else "session line"
-    parsed = grammar.checked_session_struct(F.col(value), what, trimmed)
-    out = lines.select(*(keep or []), parsed.alias("_s"))
-    out = out.where(F.col("_s.valid"))
-    return out.select(
-        *(keep or []),
-        F.col("_s.name").alias("name"),
-        F.col("_s.gender").alias("gender"),
-        F.col("_s.stay_time").alias("stay_time"),
-    )
+    parsed = grammar.parsed_fields(lines, value, keep or [], trimmed=trimmed, strict=True, what=what)
+    return parsed.drop("valid")
 
 
 def parse_sessions_trimmed(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -47,14 +40,7 @@ def split_sessions(lines: DataFrame, value: str = "value", keep: list[str] | Non
     Invalid rows keep ``valid = false`` and null fields, so callers can route
     them to a quarantine table and the rest to the totals in the same pass.
     """
-    parsed = grammar.session_struct(F.col(value))
-    return lines.select(
-        *(keep or []),
-        parsed["valid"].alias("valid"),
-        parsed["name"].alias("name"),
-        parsed["gender"].alias("gender"),
-        parsed["stay_time"].alias("stay_time"),
-    )
+    return grammar.parsed_fields(lines, value, keep or [])
 
 
 def parse_sessions_lenient(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:

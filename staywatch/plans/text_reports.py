@@ -166,16 +166,21 @@ def run_heavy_users_lenient(spark: SparkSession, input_path: str, output_path: s
                             segment: str = SEGMENT, threshold: int = THRESHOLD) -> DataFrame:
     """Job: skip bad lines into a quarantine table and write the report as text lines.
 
-    The lines are parsed once and cached for the two outputs, so the input is
-    read a single time.
+    The two outputs are two passes over the files (scans are cheaper than
+    holding a copy of all lines in executor storage).
     """
     lines = text.read_lines(spark, input_path)
-    parsed = S.split_sessions(lines, keep=["file_name", "line_no", "value"]).persist()
-    try:
-        bad = parsed.where(~F.col("valid")).select("file_name", "line_no", "value")
-        files.write_table(bad, quarantine_path)
-        report = S.heavy_users(parsed.where("valid"), segment, threshold)
-        files.write_text_lines(S.report_lines(report), output_path)
-    finally:
-        parsed.unpersist()
+    parsed = S.split_sessions(lines, keep=["file_name", "line_no", "value"])
+    bad = parsed.where(~F.col("valid")).select("file_name", "line_no", "value")
+    files.write_table(bad, quarantine_path)
+    report = S.heavy_users(parsed.where("valid"), segment, threshold)
+    files.write_text_lines(S.report_lines(report), output_path)
     return report
+
+
+def run_quarantine_bad_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Job: write every distinct bad line of a folder of text files to a quarantine table."""
+    bad = S.invalid_lines(text.read_lines(spark, input_path)).dropDuplicates(["file_name", "line_no"])
+    out = bad.select("file_name", "line_no", "value", "trimmed_ok", "reason")
+    files.write_table(out, output_path)
+    return out

@@ -68,3 +68,13 @@ def test_report_lines_job(spark, small, scratch_dir):
     record_reports.run_report_lines(spark, small, os.path.join(scratch_dir, "lines"))
     written = _report(spark, os.path.join(scratch_dir, "lines"))
     assert written == sorted(r.value for r in record_reports.report_lines_table(spark, small).collect())
+
+
+def test_quarantine_job_from_files(spark, scratch_dir):
+    from staywatch.plans import text_reports
+
+    src = os.path.join(scratch_dir, "in")
+    _write(src, "a.txt", ["a,female,1", "a,female, 2", "junk", ""])
+    text_reports.run_quarantine_bad_lines(spark, src, os.path.join(scratch_dir, "q"))
+    got = sorted((r.line_no, r.value, r.trimmed_ok) for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect())
+    assert got == [(2, "a,female, 2", True), (3, "junk", False), (4, "", False)]

@@ -38,8 +38,3 @@ def utc_date(ts: Column) -> Column:
     """The UTC calendar date of ``ts``."""
     day_start = floor_micros(micros(ts), MICROS_PER_DAY)
     return F.date_from_unix_date((day_start / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def seconds(n: int | float) -> Column:
-    """A DAY TO SECOND interval of ``n`` seconds."""
-    return F.make_dt_interval(secs=F.lit(float(n)))

@@ -29,9 +29,6 @@ NAME_PREFIX = "kafka"
 # Rows generated by one task before the plan is split further.
 ROWS_PER_SLICE = 200_000
 
-GENERATED_COLUMNS = ["plan_id", "partition", "burst", "row_in_burst", "name", "gender", "stay_time", "ts"]
-
-
 def burst_slices(plans: DataFrame, slice_rows: int = ROWS_PER_SLICE, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (plan, partition, burst, slice of at most ``slice_rows`` rows)."""
     return (

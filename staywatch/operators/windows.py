@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.timeutil import MICROS_PER_SECOND, micros
 
-WINDOW_COLUMNS = ["window_start", "window_end", "name", "total"]
-
-
 def check_window(window_s: int, slide_s: int) -> int:
     """Windows per row; raises when the window is not a positive multiple of the slide."""
     if window_s <= 0 or slide_s <= 0 or window_s % slide_s:

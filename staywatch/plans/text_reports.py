@@ -58,10 +58,6 @@ FROM parsed WHERE stay IS NOT NULL
 GROUP BY gender, name HAVING SUM(stay) > 120
 """
 
-QUARANTINE_KEYS_SQL = _PARSED_LINES + """
-SELECT DISTINCT file_name, line_no, value FROM parsed WHERE stay IS NULL
-"""
-
 LOADED_STAY_RECORDS_SQL = _PARSED_LINES + """
 SELECT name, gender, stay AS stay_time, file_name, line_no FROM parsed WHERE stay IS NOT NULL
 """

@@ -113,11 +113,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """A plain filesystem path for ``file:`` URIs, for writing small marker files."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its filesystem (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm
@@ -138,5 +133,4 @@ __all__ = [
     "work_dir",
     "run_dir",
     "exists",
-    "local_path",
 ]

@@ -58,12 +58,6 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     return found
 
 
-def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Newest finished batch id (optionally older than ``before``), or None."""
-    ids = [b for b in committed_batches(spark, path) if before is None or b < before]
-    return max(ids) if ids else None
-
-
 def read_latest(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of the newest finished batch (older than ``before`` if given); empty if none."""
     batches = committed_batches(spark, path)

@@ -35,7 +35,7 @@ def last_tick(plans: DataFrame, tick_s: int) -> int:
 
 
 def burst_stream(spark: SparkSession, plans: DataFrame, tick_s: int, slice_rows: int = generate.ROWS_PER_SLICE,
-                 tasks: int | None = None) -> DataFrame:
+                 tasks: int | None = None, ticks_per_batch: int = 1) -> DataFrame:
     """Session rows of every burst, released at the burst's tick.
 
     The burst slices of all plans form a static table joined to the tick
@@ -47,7 +47,7 @@ def burst_stream(spark: SparkSession, plans: DataFrame, tick_s: int, slice_rows:
     )
     ticks = (
         spark.readStream.format("rate-micro-batch")
-        .option("rowsPerBatch", 1)
+        .option("rowsPerBatch", ticks_per_batch)
         .option("numPartitions", 1)
         .load()
         .select(F.col("value").alias("tick"))
@@ -58,10 +58,20 @@ def burst_stream(spark: SparkSession, plans: DataFrame, tick_s: int, slice_rows:
 
 
 def start_session_stream(spark: SparkSession, plans: DataFrame, sink_path: str, checkpoint: str,
-                         pace: float = 1.0) -> tuple[StreamingQuery, int]:
-    """Start the paced generator writing to a Parquet sink; returns the query and its last tick."""
+                         pace: float = 1.0, ticks_per_batch: int | None = None) -> tuple[StreamingQuery, int]:
+    """Start the paced generator writing to a Parquet sink.
+
+    Returns the query and the id of the micro-batch that releases the last
+    burst; :func:`run_until_batch` stops the query once it is committed.
+
+    A paced stream releases one tick per micro-batch. Unpaced (``pace=0``) it
+    releases ``ticks_per_batch`` ticks per micro-batch (default 32); a burst
+    always lies whole inside one micro-batch. Keep the same value when
+    restarting from a checkpoint.
+    """
     tick_s = tick_seconds(plans)
-    rows = burst_stream(spark, plans, tick_s)
+    per_batch = ticks_per_batch or (1 if pace > 0 else 32)
+    rows = burst_stream(spark, plans, tick_s, ticks_per_batch=per_batch)
     query = (
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -69,25 +79,21 @@ def start_session_stream(spark: SparkSession, plans: DataFrame, sink_path: str,
         .format("parquet")
         .start(sink_path)
     )
-    return query, last_tick(plans, tick_s)
+    return query, last_tick(plans, tick_s) // per_batch
 
 
-def committed_tick(query: StreamingQuery) -> int | None:
-    """The last tick the query has processed.
-
-    The tick source releases exactly one tick per micro-batch, starting with
-    tick 0 in batch 0, so the batch id is the tick.
-    """
+def committed_batch(query: StreamingQuery) -> int | None:
+    """Id of the last micro-batch the query has committed, or None before the first."""
     progress = query.lastProgress
     return None if not progress else int(progress["batchId"])
 
 
-def run_until_tick(query: StreamingQuery, tick: int, poll_s: float = 0.2, timeout_s: float | None = None) -> None:
-    """Wait until the query has processed the micro-batch of ``tick``, then stop it."""
+def run_until_batch(query: StreamingQuery, batch_id: int, poll_s: float = 0.2, timeout_s: float | None = None) -> None:
+    """Wait until the query has committed micro-batch ``batch_id``, then stop it."""
     started = time.monotonic()
     while query.isActive:
-        done = committed_tick(query)
-        if done is not None and done >= tick:
+        done = committed_batch(query)
+        if done is not None and done >= batch_id:
             break
         if timeout_s is not None and time.monotonic() - started > timeout_s:
             break

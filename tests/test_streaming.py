@@ -205,9 +205,9 @@ def test_paced_stream_equals_generated_rows(spark, scratch_dir):
         "plan_id bigint, topic string, partitions int, bursts int, burst_rows int, period_s int, seed bigint, start_at timestamp",
     )
     query, last = generator.start_session_stream(spark, plans, os.path.join(scratch_dir, "s"),
-                                                 os.path.join(scratch_dir, "ck"), pace=0.0)
+                                                 os.path.join(scratch_dir, "ck"), pace=0.0, ticks_per_batch=1)
     assert last == 6
-    generator.run_until_tick(query, last, timeout_s=300)
+    generator.run_until_batch(query, last, timeout_s=300)
     streamed = sorted(spark.read.parquet(os.path.join(scratch_dir, "s")).collect())
     assert streamed == sorted(generate.generate_sessions(plans).collect())
     assert len(streamed) == 2 * 3 * 50 + 4 * 7
@@ -291,11 +291,11 @@ def test_paced_stream_restart_neither_repeats_nor_skips(spark, scratch_dir):
         "plan_id bigint, topic string, partitions int, bursts int, burst_rows int, period_s int, seed bigint, start_at timestamp",
     )
     sink, ck = os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "ck")
-    query, last = generator.start_session_stream(spark, plans, sink, ck, pace=0.0)
-    generator.run_until_tick(query, 1, timeout_s=300)
+    query, last = generator.start_session_stream(spark, plans, sink, ck, pace=0.0, ticks_per_batch=1)
+    generator.run_until_batch(query, 1, timeout_s=300)
     first = spark.read.parquet(sink).select("burst").distinct().count()
     assert first >= 2
-    query, last = generator.start_session_stream(spark, plans, sink, ck, pace=0.0)
-    generator.run_until_tick(query, last, timeout_s=300)
+    query, last = generator.start_session_stream(spark, plans, sink, ck, pace=0.0, ticks_per_batch=1)
+    generator.run_until_batch(query, last, timeout_s=300)
     streamed = sorted(spark.read.parquet(sink).collect())
     assert streamed == sorted(generate.generate_sessions(plans).collect())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions import grammar
 
+
 def parse_sessions(lines: DataFrame, value: str = "value", keep: list[str] | None = None,
                    trimmed: bool = False) -> DataFrame:
     """Strictly parse session lines; any bad line fails the job.

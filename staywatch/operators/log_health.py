@@ -205,7 +205,9 @@ def key_partition_mismatch(log: DataFrame) -> DataFrame:
 
 def payload_error_report(log: DataFrame) -> DataFrame:
     """Per topic: distinct messages and how many are valid, null, not UTF-8 or malformed."""
-    classes = payload_class(distinct_messages(log.select(*IDENTITY, "value")))
+    # Classified where read: only the identity and the class are shuffled to
+    # drop copies, never the payloads.
+    classes = distinct_messages(payload_class(log.select(*IDENTITY, "value")).drop("value"))
 
     def count_of(name: str):
         return F.sum(F.when(F.col("payload_class") == name, 1).otherwise(0)).cast("bigint")

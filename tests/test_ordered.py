@@ -95,3 +95,16 @@ def test_retries_in_dense_bursts_and_late_rows(spark):
             o2, ts2 = max(earlier)
             want[o] = (o2, int((ts - ts2).total_seconds() * 1_000_000))
     assert got == want and got[102] == (100, 1_000_000)
+
+
+def test_partition_coverage_edges(spark):
+    from staywatch.operators import log_health
+
+    log = spark.createDataFrame(
+        [("a", 0, 1), ("a", 0, 2), ("a", 3, 1), ("a", -1, 1), ("a", 7, 1), ("undeclared", 2, 1)],
+        "topic string, partition int, offset long",
+    )
+    catalog = spark.createDataFrame([("a", 4), ("empty", 2)], "topic string, partitions int")
+    got = {r.topic: (r.declared, r.seen, r.out_of_range, r.empty)
+           for r in log_health.partition_coverage(log, catalog).collect()}
+    assert got == {"a": (4, 4, 2, 2), "empty": (2, 0, 0, 2), "undeclared": (None, 1, None, None)}

@@ -118,6 +118,7 @@ def fit_forecast(samples: DataFrame, max_iter: int = 50):
 
 
 def apply_forecast(model, rows: DataFrame) -> DataFrame:
+    """Scored rows with ``p_heavy``, the probability of crossing the threshold."""
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     return model.transform(assembled).withColumn("p_heavy", vector_to_array("probability")[1])
 

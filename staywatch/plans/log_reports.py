@@ -19,14 +19,17 @@ SHARE = 0.9
 
 
 def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored message log."""
     return read_table(spark, data_dir, "message_log")
 
 
 def commits_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored consumer-group commits."""
     return read_table(spark, data_dir, "offset_commits")
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared topics."""
     return read_table(spark, data_dir, "topic_catalog")
 
 
@@ -308,10 +311,12 @@ def consumer_group_summary_table(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dedup_message_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (topic, partition, offset), all columns unchanged."""
     return messages.distinct_messages(log_table(spark, data_dir))
 
 
 def message_values_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message timestamp and payload text, key dropped."""
     return messages.message_values(log_table(spark, data_dir))
 
 
@@ -321,87 +326,108 @@ def decode_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumer's printed line per message; a key that is not 4 bytes fails the job."""
     return messages.dump_messages(messages.decode_messages(log_table(spark, data_dir), strict_keys=True))
 
 
 def compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest value per topic, partition and key; keys last set to null removed."""
     return messages.compact_log(log_table(spark, data_dir))
 
 
 def expire_old_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct messages inside their topic's retention period."""
     return messages.expire_old_messages(log_table(spark, data_dir), catalog_table(spark, data_dir))
 
 
 def payload_error_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and invalid payloads per topic by fault class."""
     return log_health.payload_error_report(log_table(spark, data_dir))
 
 
 def next_offsets_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next offset to read per topic partition."""
     return offsets.next_offsets(log_table(spark, data_dir))
 
 
 def merge_offsets_table(spark: SparkSession, data_dir: str, group_id: str = "stay-alerts") -> DataFrame:
+    """The group's stored positions folded with the log's next offsets, never moving back."""
     stored = offsets.committed_positions(commits_table(spark, data_dir), group_id)
     return offsets.merge_offsets(stored, offsets.next_offsets(log_table(spark, data_dir)))
 
 
 def consumer_lag_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed position, log end, lag and messages behind per group and partition."""
     return offsets.consumer_lag(commits_table(spark, data_dir), log_table(spark, data_dir))
 
 
 def offset_commit_regressions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits below an earlier committed position of the same group and partition."""
     return offsets.offset_commit_regressions(commits_table(spark, data_dir))
 
 
 def offset_gaps_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each topic partition."""
     return log_health.offset_gaps(log_table(spark, data_dir))
 
 
 def partition_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitions with messages per topic."""
     return log_health.partition_counts(log_table(spark, data_dir))
 
 
 def partition_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared partitions against partitions holding messages, per topic."""
     return log_health.partition_coverage(log_table(spark, data_dir), catalog_table(spark, data_dir))
 
 
 def partition_bounds_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset and time bounds and distinct messages per topic partition."""
     return log_health.partition_bounds(log_table(spark, data_dir))
 
 
 def key_partition_mismatch_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose key is not their partition as 4 bytes."""
     return log_health.key_partition_mismatch(log_table(spark, data_dir))
 
 
 def duplicate_deliveries_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message identities stored more than once, with their copies."""
     return log_health.duplicate_deliveries(log_table(spark, data_dir))
 
 
 def retry_duplicates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer retries within 2 seconds and their originals."""
     return log_health.retry_duplicates(log_table(spark, data_dir), 2)
 
 
 def late_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages more than a minute behind earlier offsets of their partition."""
     return log_health.late_messages(log_table(spark, data_dir), 60)
 
 
 def hourly_topic_volume_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, payload bytes and null payloads per topic and UTC hour."""
     return log_health.hourly_topic_volume(log_table(spark, data_dir))
 
 
 def hourly_volume_outliers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic hours more than three standard deviations from the hourly mean."""
     return log_health.hourly_volume_outliers(log_table(spark, data_dir), 3.0)
 
 
 def partition_skew_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each topic's messages spread over its partitions."""
     return log_health.partition_skew(log_table(spark, data_dir))
 
 
 def producer_bursts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's traffic split at idle periods over five minutes."""
     return log_health.producer_bursts(log_table(spark, data_dir), 300)
 
 
 def oversized_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with payloads over 1024 bytes."""
     return log_health.oversized_payloads(log_table(spark, data_dir), 1024)
 
 
@@ -428,8 +454,10 @@ def replay_window_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_names_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per topic and UTC day."""
     return approx.approx_distinct_names(log_table(spark, data_dir))
 
 
 def approx_heavy_hitters_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names sending at least 1 % of valid messages, with their share."""
     return approx.heavy_hitters(log_table(spark, data_dir), 0.01)

@@ -23,6 +23,7 @@ ALERT_TOPIC = "default"
 
 
 def records_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed stay records."""
     return read_table(spark, data_dir, "stay_records").select("name", "gender", "stay_time", "ts")
 
 
@@ -175,84 +176,104 @@ def register_sessions_table(spark: SparkSession, data_dir: str, view: str = "sta
 
 
 def filter_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the 'female' segment, exact match."""
     return S.filter_segment(records_table(spark, data_dir), "gender", SEGMENT)
 
 
 def project_key_measure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and stay of every record."""
     return S.project_key_measure(records_table(spark, data_dir))
 
 
 def above_threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Female-segment per-name totals strictly above 120."""
     totals = S.sum_by_key(S.filter_segment(records_table(spark, data_dir), "gender", SEGMENT))
     return S.above_threshold(totals, 120)
 
 
 def sum_by_key_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-name 64-bit stay totals over all records."""
     return S.sum_by_key(records_table(spark, data_dir))
 
 
 def sum_by_key_sql_table(spark: SparkSession, data_dir: str, view: str = "stay_view") -> DataFrame:
+    """Per-name totals of the female segment through SQL with bound parameters."""
     S.register_sessions(records_table(spark, data_dir), view)
     return S.sum_by_key_sql(spark, view, SEGMENT)
 
 
 def segment_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct names and total stay per exact gender label."""
     return activity.segment_totals(records_table(spark, data_dir))
 
 
 def name_gender_conflicts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names recorded with more than one gender label."""
     return activity.name_gender_conflicts(records_table(spark, data_dir))
 
 
 def unicode_name_variants_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names stored in more than one Unicode form."""
     return activity.unicode_name_variants(records_table(spark, data_dir))
 
 
 def user_first_last_seen_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last report, active days and reports per name."""
     return activity.user_first_last_seen(records_table(spark, data_dir))
 
 
 def hourly_active_names_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct names and reports per UTC hour and gender label."""
     return activity.hourly_active_names(records_table(spark, data_dir))
 
 
 def daily_stay_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and stay total per UTC day and name."""
     return activity.daily_stay_totals(records_table(spark, data_dir))
 
 
 def heavy_users_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Female-segment names above 7200 s of stay within a UTC day."""
     return activity.heavy_users_daily(records_table(spark, data_dir), SEGMENT, 7_200)
 
 
 def top_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten female-segment names with the most stay."""
     return activity.top_users(records_table(spark, data_dir), SEGMENT, 10)
 
 
 def stay_time_histogram_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per gender label and one-minute stay bucket."""
     return activity.stay_time_histogram(records_table(spark, data_dir))
 
 
 def approx_stay_quantiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stay per segment."""
     return approx.approx_stay_quantiles(records_table(spark, data_dir))
 
 
 def continuous_online_sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online sessions per name split by 30-minute silences."""
     return activity.continuous_online_sessions(records_table(spark, data_dir), 1_800)
 
 
 def _segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Female-segment records with a timestamp and a stay."""
     return windows.segment_rows(records_table(spark, data_dir), SEGMENT)
 
 
 def sliding_sum_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-name totals over one-hour windows every ten minutes."""
     return windows.sliding_sum(_segment(spark, data_dir), WINDOW_S, SLIDE_S)
 
 
 def sliding_sum_incremental_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding totals built from per-slide partial sums."""
     return windows.sliding_sum_incremental(_segment(spark, data_dir), WINDOW_S, SLIDE_S)
 
 
 def tumbling_sum_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-name totals per UTC hour."""
     return windows.tumbling_sum(_segment(spark, data_dir), WINDOW_S)
 
 
@@ -263,6 +284,7 @@ def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def above_window_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window totals strictly above 90 % of the window length."""
     return window_alerts(spark, data_dir)
 
 
@@ -281,10 +303,12 @@ def write_alerts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_alert_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerting windows per name with the first and last window end."""
     return windows.window_alert_counts(window_alerts(spark, data_dir))
 
 
 def sustained_heavy_streaks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive alerting windows per name."""
     return windows.sustained_heavy_streaks(window_alerts(spark, data_dir), SLIDE_S)
 
 

@@ -48,6 +48,7 @@ FROM s
 
 
 def plans_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic plans."""
     return read_table(spark, data_dir, "traffic_plans")
 
 

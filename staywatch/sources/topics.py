@@ -23,6 +23,7 @@ def topic_list(topics: str | list[str]) -> list[str]:
 
 
 def kafka_source(servers: str, **options: str) -> dict:
+    """A Kafka subscription source; extra options pass through unchanged."""
     return {"format": "kafka", "options": {"kafka.bootstrap.servers": servers, **options}}
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job in the current (or a new) Spark session."""
     parser = argparse.ArgumentParser(prog="staywatch")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("heavy-users", "heavy-users-sql"):

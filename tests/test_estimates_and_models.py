@@ -113,15 +113,19 @@ def test_clusters_cover_every_active_user(spark, small):
 def test_forecast_beats_yesterday_rule_on_a_held_out_day(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     records = spark.read.parquet(os.path.join(folder, "stay_records.parquet"))
-    threshold = 2_000
+    # A threshold that about one user-day in seven crosses, so the held-out day
+    # has enough of both outcomes to tell the rules apart.
+    threshold = 100
     rows = models.forecast_features(models.daily_history(records, "female"), threshold)
     last = rows.agg({"day_no": "max"}).first()[0] - 1
     model = models.fit_forecast(rows.where(rows.day_no < last))
     test = models.apply_forecast(model, rows.where(rows.day_no == last)).collect()
-    assert test
+    positives = sum(r.label == 1.0 for r in test)
+    assert 0.05 * len(test) < positives < 0.5 * len(test)
     accuracy = sum((r.p_heavy >= 0.5) == (r.label == 1.0) for r in test) / len(test)
     yesterday = sum((r.last_day > threshold) == (r.label == 1.0) for r in test) / len(test)
-    assert accuracy >= yesterday - 0.02
+    majority = 1 - positives / len(test)
+    assert accuracy > yesterday and accuracy > majority
 
 
 def test_forecast_rows_are_recent_users(spark, small):

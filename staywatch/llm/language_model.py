@@ -88,9 +88,12 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 5, common: int = 20
     """
     sc = docs.sparkSession.sparkContext
     words, grams = corpus_counts(docs.where(learn), depth)
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ends = F.max(F.when(F.col("word") == F.lit(bytearray(_END)), F.col("n")))
+    tokens, distinct, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), ends).first()
     often = words.orderBy(F.desc("n"), "word").limit(common).toArrow()
     table = dict(zip(often.column("word").to_pylist(), often.column("n").to_pylist()))
+    if ends:
+        table[_END] = ends
     model = sc.broadcast((learn_tree(grams, depth), table))
     scored = saved(_score_rows(texts(docs), model, tokens, distinct).withColumn("row", F.monotonically_increasing_id()), "scored")
     weight = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (tokens + 0.1 * (distinct + 1)))

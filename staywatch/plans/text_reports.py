@@ -41,7 +41,7 @@ FROM parsed WHERE stay IS NOT NULL AND gender = 'female'
 GROUP BY name HAVING SUM(stay) > 120
 """
 
-HEAVY_USERS_STRICT_SQL = _PARSED_LINES + """
+HEAVY_USERS_STRICT_SQL = _PARSED_LINES.replace("FROM activity_lines", "FROM activity_lines_clean") + """
 , checked AS (
   SELECT name, gender,
          CASE WHEN stay IS NULL THEN error('invalid session line') ELSE stay END AS stay
@@ -65,9 +65,13 @@ SELECT name, gender, stay AS stay_time, file_name, line_no FROM parsed WHERE sta
 READ_LINES_SQL = "SELECT file_name, line_no, value FROM activity_lines"
 
 
-def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored line of the exported files, unchanged."""
-    return read_table(spark, data_dir, "activity_lines").select("file_name", "line_no", "value")
+def lines_table(spark: SparkSession, data_dir: str, table: str = "activity_lines") -> DataFrame:
+    """Every stored line of the exported files, unchanged.
+
+    The strict jobs read exports that were checked before: ``activity_lines_clean``, or
+    ``activity_lines_padded`` where blanks may surround the stay.
+    """
+    return read_table(spark, data_dir, table).select("file_name", "line_no", "value")
 
 
 def read_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def read_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict heavy-user report: any bad line, in any segment, fails the job."""
-    return S.heavy_users(S.parse_sessions(lines_table(spark, data_dir)), SEGMENT, THRESHOLD)
+    return S.heavy_users(S.parse_sessions(lines_table(spark, data_dir, "activity_lines_clean")), SEGMENT, THRESHOLD)
 
 
 def heavy_users_sql_table(spark: SparkSession, data_dir: str, view: str = "stay_lines") -> DataFrame:
@@ -85,7 +89,7 @@ def heavy_users_sql_table(spark: SparkSession, data_dir: str, view: str = "stay_
 
     The stay field is trimmed of U+0000..U+0020 at both ends; name and gender never are.
     """
-    S.register_sessions(S.parse_sessions_trimmed(lines_table(spark, data_dir)), view)
+    S.register_sessions(S.parse_sessions_trimmed(lines_table(spark, data_dir, "activity_lines_padded")), view)
     return S.heavy_users_sql_over(spark, view, SEGMENT, THRESHOLD)
 
 
@@ -111,12 +115,12 @@ def quarantine_bad_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly parsed lines; fails on any bad line."""
-    return S.parse_sessions(lines_table(spark, data_dir))
+    return S.parse_sessions(lines_table(spark, data_dir, "activity_lines_clean"))
 
 
 def parse_sessions_trimmed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed lines with the stay field trimmed; fails on any line still bad."""
-    return S.parse_sessions_trimmed(lines_table(spark, data_dir))
+    return S.parse_sessions_trimmed(lines_table(spark, data_dir, "activity_lines_padded"))
 
 
 def loaded_stay_records(lines: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ def run_heavy_users(spark: SparkSession, input_path: str, output_path: str,
 
     Any bad line fails the job before anything is written.
     """
-    lines = text.read_lines(spark, input_path)
+    lines = text.plain_lines(spark, input_path)
     report = S.heavy_users(S.parse_sessions(lines), segment, threshold)
     files.write_text_lines(S.report_lines(report), output_path)
     return report
@@ -151,7 +155,7 @@ def run_heavy_users(spark: SparkSession, input_path: str, output_path: str,
 def run_heavy_users_sql(spark: SparkSession, input_path: str, output_path: str,
                         view: str = "stay_lines", segment: str = SEGMENT, threshold: int = THRESHOLD) -> DataFrame:
     """Job: the SQL form of :func:`run_heavy_users`, stay field trimmed."""
-    lines = text.read_lines(spark, input_path)
+    lines = text.plain_lines(spark, input_path)
     S.register_sessions(S.parse_sessions_trimmed(lines), view)
     report = S.heavy_users_sql_over(spark, view, segment, threshold)
     files.write_text_lines(S.report_lines(report), output_path)

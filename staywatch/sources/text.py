@@ -3,15 +3,9 @@
 Spark's text source splits large files at byte offsets; each line belongs to
 the split where it starts, and rows of one split keep file order inside their
 task. The line number is therefore the row's position within its split plus
-the number of lines in earlier splits of the same file. Both parts are
-computed in parallel: the position from ``monotonically_increasing_id`` (which
-increases within a task), the offset from a small per-split count table. No
-file is ever read by a single task as a whole.
-
-The per-split table has one row per split (input size over the split size).
-It is checkpointed to the shared checkpoint folder, and after its row count
-is checked it is broadcast, so the lines are numbered where they are read:
-two scans of the files and no shuffle of the lines.
+the number of lines in earlier splits of the same file. How files are split
+can change between two scans, so the lines are stored once with their position
+and numbered from that copy. No file is ever read by a single task as a whole.
 """
 
 from __future__ import annotations
@@ -19,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywatch.sources.tables import work_dir
+from staywatch.sources.tables import run_dir
 
-# Most splits whose line offsets are broadcast; beyond it the offsets are joined.
-BROADCAST_SPLITS = 2_000_000
+
+def plain_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+    """``value`` of every line of every text file under ``path``, in one scan."""
+    return spark.read.option("lineSep", line_sep).text(path).select("value")
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
@@ -37,14 +33,14 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
         F.monotonically_increasing_id().alias("_id"),
         "value",
     )
+    copy = run_dir(spark, "text_lines")
+    raw.write.parquet(copy)
+    raw = spark.read.schema(raw.schema).parquet(copy)
     per_split = raw.groupBy("file_name", "_block").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    work_dir(spark)
-    offsets = per_split.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint()
-    if offsets.count() <= BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
+    offsets = per_split.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return raw.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_id") - F.col("_first_id") + F.col("_before") + 1).cast("bigint").alias("line_no"),

@@ -66,8 +66,10 @@ def main(argv: list[str] | None = None) -> None:
             window_s=args.window, slide_s=args.slide, strict=not args.lenient,
             trigger={"processingTime": f"{args.batch} seconds"},
         )
+        # whichever query ends or fails first ends the job, so none stops unnoticed
+        spark.streams.awaitAnyTermination()
         for query in queries:
-            query.awaitTermination()
+            query.stop()
 
 
 if __name__ == "__main__":

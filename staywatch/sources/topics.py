@@ -32,6 +32,11 @@ def log_source(path: str, **options: str) -> dict:
     return {"format": "parquet", "path": path, "options": options}
 
 
+def from_kafka(messages: DataFrame) -> DataFrame:
+    """Messages with the names of Spark's Kafka source, under the names of the stored log."""
+    return messages.withColumnRenamed("timestampType", "timestamp_type").select(*LOG_COLUMNS)
+
+
 def read_topics(spark: SparkSession, source: dict, topics: str | list[str], start: str = "latest") -> DataFrame:
     """Stream the raw messages of the listed topics.
 
@@ -47,7 +52,7 @@ def read_topics(spark: SparkSession, source: dict, topics: str | list[str], star
             .option("subscribe", ",".join(names))
             .option("startingOffsets", start)
             .load()
-            .select(*LOG_COLUMNS)
+            .transform(from_kafka)
         )
     stream = (
         spark.readStream.schema(MESSAGE_LOG)

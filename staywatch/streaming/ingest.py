@@ -63,7 +63,7 @@ def archive_writer(archive_path: str):
             keys = ["topic", "day", "partition", "offset"]
             if exists(spark, archive_path):
                 touched = fresh.select("topic", "day").distinct().collect()
-                stored = spark.read.parquet(archive_path)
+                stored = spark.read.schema(fresh.schema).parquet(archive_path)
                 if touched:
                     wanted = F.lit(False)
                     for row in touched:
@@ -94,18 +94,38 @@ def start_archive(log: DataFrame, archive_path: str, checkpoint: str, trigger: d
     )
 
 
-def consumed(log: DataFrame, lateness: str = "4 days", strict_keys: bool = True) -> DataFrame:
-    """Each message once, decoded: copies of a message are dropped within ``lateness``."""
-    distinct = log.withWatermark("timestamp", lateness).dropDuplicates([*messages.IDENTITY, "timestamp"])
-    return messages.decode_messages(distinct, strict_keys)
+CONSUMED_SCHEMA = "topic string, partition int, offset bigint, key int, value string"
 
 
-def start_consumer(log: DataFrame, sink_path: str, checkpoint: str, lateness: str = "4 days",
-                   trigger: dict | None = None) -> StreamingQuery:
+def consumer_writer(sink_path: str, strict_keys: bool = True):
+    """``foreachBatch`` function handing each message to a Parquet sink once, however late it comes.
+
+    A message is new if the sink doesn't hold it yet. Of the stored messages only
+    those from the batch's least offset on are read.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = messages.decode_messages(messages.distinct_messages(batch.select(*messages.IDENTITY, "key", "value")), strict_keys)
+        least = batch.agg(F.min("offset")).first()[0]
+        if least is not None and exists(spark, sink_path):
+            stored = spark.read.schema(CONSUMED_SCHEMA).parquet(sink_path).where(F.col("offset") >= least)
+            fresh = fresh.join(stored.select(*messages.IDENTITY), messages.IDENTITY, "left_anti")
+        fresh.write.mode("append").parquet(sink_path)
+
+    return land
+
+
+def start_consumer(log: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Hand each message of the stream to a Parquet sink exactly once across restarts."""
-    return _file_sink(consumed(log, lateness), sink_path, checkpoint, trigger)
+    return (
+        log.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .foreachBatch(consumer_writer(sink_path))
+        .start()
+    )
 
 
 def read_positions_of(spark: SparkSession, sink_path: str) -> DataFrame:
     """Read positions of a consumer: next offset per topic partition of what it processed."""
-    return next_offsets(spark.read.parquet(sink_path))
+    return next_offsets(spark.read.schema(CONSUMED_SCHEMA).parquet(sink_path))

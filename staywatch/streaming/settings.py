@@ -16,14 +16,14 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
 
     A stateful query fixes its shuffle partitions and state store in its
     checkpoint when it first starts (it copies the session settings at
-    ``start()``), so queries started inside this block size their state by the
-    cluster's parallelism instead of a setting meant for batch shuffles, and
-    keep it in RocksDB (off the JVM heap) unless the session names another
-    store. Restarts keep what their checkpoint says. The session settings are
+    ``start()``). Without ``partitions`` the session's own number of shuffle
+    partitions holds. The state is kept in RocksDB (off the JVM heap) unless the
+    session names another store. Restarts keep what their checkpoint says. The session settings are
     restored afterwards.
     """
     saved = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", STATE_PROVIDER)}
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     if "HDFSBackedStateStoreProvider" in (saved[STATE_PROVIDER] or ""):
         spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
     try:

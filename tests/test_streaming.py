@@ -177,11 +177,12 @@ def test_consumer_resumes_and_hands_each_message_once(spark, scratch_dir):
         _drain(ingest.start_consumer(raw, out, ck))
 
     run()
-    _messages(spark, [(2, 11, "b,female,2"), (3, 12, "c,female,3")], src)
+    # Offset 4 is ten days older than what was read before the restart.
+    _messages(spark, [(2, 11, "b,female,2"), (3, 12, "c,female,3"), (4, 10 - 864_000, "d,female,4")], src)
     run()
     got = sorted((r.offset, r.key, r.value) for r in spark.read.parquet(out).collect())
-    assert got == [(1, 0, "a,female,1"), (2, 0, "b,female,2"), (3, 0, "c,female,3")]
-    assert ingest.read_positions_of(spark, out).first().next_offset == 4
+    assert got == [(1, 0, "a,female,1"), (2, 0, "b,female,2"), (3, 0, "c,female,3"), (4, 0, "d,female,4")]
+    assert ingest.read_positions_of(spark, out).first().next_offset == 5
 
 
 def test_read_positions_ignore_order_and_repeats(spark, scratch_dir):

@@ -19,11 +19,11 @@ IDENTITY = ["topic", "partition", "offset"]
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies of a message are identical rows, so keeping any one is exact. The
-    de-duplication is a hash aggregate with a map-side partial step: even a
-    message stored a huge number of times collapses before the shuffle.
+    Copies of a message are identical rows, so they stay identical in any choice
+    of columns. Grouping by all columns is a hash aggregate with a map-side partial
+    step: even a message stored a huge number of times collapses before the shuffle.
     """
-    return log.dropDuplicates(IDENTITY)
+    return log.distinct()
 
 
 def message_values(log: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def distinct_sessions(log: DataFrame, keep: list[str] | None = None, segment: st
     parsed = payload_sessions(log, keep=[*IDENTITY, *[c for c in keep if c not in IDENTITY]])
     if segment is not None:
         parsed = parsed.where(F.col("gender") == segment)
-    return parsed.dropDuplicates(IDENTITY).select(*keep, "name", "gender", "stay_time")
+    return parsed.distinct().select(*keep, "name", "gender", "stay_time")
 
 
 def payload_class(log: DataFrame) -> DataFrame:
@@ -118,21 +118,17 @@ def compact_log(log: DataFrame) -> DataFrame:
     )
 
 
-def expire_old_messages(log: DataFrame, catalog: DataFrame, catalog_limit: int = 10_000) -> DataFrame:
+def expire_old_messages(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Messages inside their topic's retention period.
 
     Now is the greatest timestamp of the log (a scalar subquery, evaluated once).
     A message stays when its topic is not declared, its policy is not
-    ``delete``, or it is at most ``retention_hours`` older than now. The
-    catalog holds one row per declared topic; it is broadcast only after its
-    row count is checked against ``catalog_limit``.
+    ``delete``, or it is at most ``retention_hours`` older than now.
     """
     now = log.select(F.max("timestamp")).scalar()
     policy = catalog.select(
         "topic", F.col("retention_hours").alias("_hours"), F.col("cleanup_policy").alias("_policy")
     )
-    if catalog.count() <= catalog_limit:
-        policy = F.broadcast(policy)
     joined = distinct_messages(log.select(*IDENTITY, "timestamp")).join(policy, "topic", "left")
     horizon = now - F.make_dt_interval(hours=F.col("_hours"))
     keep = F.col("_policy").isNull() | (F.col("_policy") != "delete") | (F.col("timestamp") >= horizon)
@@ -144,7 +140,7 @@ def with_day(log: DataFrame) -> DataFrame:
     return log.withColumn("day", utc_date(F.col("timestamp")))
 
 
-def retention_report(log: DataFrame, catalog: DataFrame, catalog_limit: int = 10_000) -> DataFrame:
+def retention_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per topic and UTC day: distinct messages and payload bytes, and how many of
     them the topic's retention rule would remove now (see :func:`expire_old_messages`).
 
@@ -154,8 +150,6 @@ def retention_report(log: DataFrame, catalog: DataFrame, catalog_limit: int = 10
     policy = catalog.select(
         "topic", F.col("retention_hours").alias("_hours"), F.col("cleanup_policy").alias("_policy")
     )
-    if catalog.count() <= catalog_limit:
-        policy = F.broadcast(policy)
     msgs = distinct_messages(log.select(*IDENTITY, "timestamp", F.octet_length("value").alias("_bytes")))
     joined = msgs.join(policy, "topic", "left")
     horizon = now - F.make_dt_interval(hours=F.col("_hours"))

@@ -30,21 +30,20 @@ NAME_PREFIX = "kafka"
 ROWS_PER_SLICE = 200_000
 
 def burst_slices(plans: DataFrame, slice_rows: int = ROWS_PER_SLICE, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (plan, partition, burst, slice of at most ``slice_rows`` rows)."""
+    """One row per (plan, partition, burst, slice of at most ``slice_rows`` rows); plans without any have none."""
+    count = lambda name: F.greatest(F.col(name), F.lit(0))
+    numbers = lambda n: F.slice(F.sequence(F.lit(0), n), 1, n)  # 0 to n - 1, none for n = 0
     return (
         plans.select(
             "plan_id", "seed", "start_at", "period_s", "burst_rows", *carry,
-            F.explode(F.sequence(F.lit(0), F.col("partitions") - 1)).alias("partition"),
+            F.explode(numbers(count("partitions"))).alias("partition"),
             "bursts",
         )
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("bursts") - 1)).alias("burst"))
+        .select("*", F.explode(numbers(count("bursts"))).alias("burst"))
         .select(
             "*",
-            F.explode(
-                F.sequence(F.lit(0), F.ceil(F.col("burst_rows") / F.lit(slice_rows)).cast("int") - 1)
-            ).alias("slice"),
+            F.explode(numbers(F.ceil(count("burst_rows") / F.lit(slice_rows)).cast("int"))).alias("slice"),
         )
-        .where(F.col("burst_rows") > 0)
     )
 
 

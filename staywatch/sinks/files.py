@@ -26,15 +26,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` into a partitioned table, replacing only the partitions it holds.
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Write the rows of one partition into a partitioned table, in place of what it held.
 
-    Re-running a job for the same partition values replaces that output and
-    leaves every other partition of the table as it was.
+    Without rows the partition becomes empty; every other one stays as it was.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")

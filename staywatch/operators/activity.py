@@ -197,3 +197,17 @@ def file_redeliveries(lines: DataFrame) -> DataFrame:
         .alias("same_as"),
         "lines",
     )
+
+
+def user_retention(records: DataFrame) -> DataFrame:
+    """Of the users first seen on each UTC day, how many are active on each later day.
+
+    ``day_number`` counts days from ``cohort_day``; rows without a time are left out.
+    """
+    days = records.where("ts is not null").select("name", utc_date(F.col("ts")).alias("day")).distinct()
+    cohorts = days.groupBy("name").agg(F.min("day").alias("cohort_day"))
+    active = days.join(cohorts, "name").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(
+        F.count("*").alias("active_users"))
+    sizes = active.where("day_number = 0").select("cohort_day", F.col("active_users").alias("cohort_users"))
+    return active.join(sizes, "cohort_day").select(
+        "cohort_day", "day_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("share"))

@@ -108,3 +108,37 @@ def sustained_heavy_streaks(alerts: DataFrame, slide_s: int = 600) -> DataFrame:
         F.max("window_end").alias("streak_end"),
         F.count(F.lit(1)).alias("windows"),
     ).drop("_run")
+
+
+def alert_latency(messages: DataFrame, sessions: DataFrame, delays_s: tuple[int, ...] = (0, 600, 3_600, 21_600),
+                  window_s: int = 3_600, slide_s: int = 600, share: float = 0.9) -> DataFrame:
+    """When a stream would emit each window alert, and what it would miss, for several watermark delays.
+
+    ``messages`` holds ``timestamp, landed_at`` of every distinct message, ``sessions`` the same and
+    ``name, stay_time`` of those that count. A window is emitted when the first message lands whose timestamp
+    is at or after its end plus the delay; ``total`` sums the stays landed by then, ``full_total`` all of them.
+    Windows that would never be emitted have a null ``emitted_at`` and ``total``. Delays are multiples of ``slide_s``.
+    """
+    check_window(window_s, slide_s)
+    slot = F.floor(F.unix_micros("timestamp") / (slide_s * 1_000_000))
+    # one row for each slide of event time, so the running minimum stays small
+    landed = messages.groupBy(slot.alias("slot")).agg(F.min("landed_at").alias("landed_at"))
+    onwards = Window.orderBy("slot").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    landed = landed.select("slot", F.min("landed_at").over(onwards).alias("emitted_at"))
+    since = Window.orderBy("slot").rowsBetween(-1, -1)
+    reach = landed.select(F.coalesce(F.max("slot").over(since) + 1, F.lit(-(1 << 40))).alias("low"), F.col("slot").alias("high"), "emitted_at")
+    parts = sessions.groupBy("name", slot.alias("slot"), "landed_at").agg(F.sum(F.col("stay_time").cast("bigint")).alias("stay"))
+    parts = parts.select("name", "landed_at", "stay", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + window_s // slide_s)).alias("end"))
+    ends = parts.select("end").distinct().withColumn("delay_s", F.explode(F.array(*[F.lit(d) for d in delays_s])))
+    due = F.col("end") + (F.col("delay_s") / slide_s).cast("bigint")
+    emitted = ends.join(reach, (due >= F.col("low")) & (due <= F.col("high")), "left").select("end", "delay_s", "emitted_at")
+    emitted = emitted.groupBy("end").agg(F.collect_list(F.struct("delay_s", "emitted_at")).alias("runs"))
+    in_time = F.sum(F.when(F.col("landed_at") <= F.col("run.emitted_at"), F.col("stay")))
+    totals = parts.join(emitted, "end").select("name", "landed_at", "stay", "end", F.explode("runs").alias("run")).groupBy(
+        "run.delay_s", "end", "name", "run.emitted_at").agg(in_time.alias("total"), F.sum("stay").alias("full_total"))
+    end = F.timestamp_seconds(F.col("end") * slide_s)
+    least = F.lit(share).cast("decimal(20,6)") * window_s
+    total = F.when(F.col("emitted_at").isNotNull(), F.coalesce("total", F.lit(0)))
+    return totals.withColumn("total", total).where((F.col("total") > least) | (F.col("full_total") > least)).select(
+        "delay_s", (end - F.make_dt_interval(secs=F.lit(window_s))).alias("window_start"), end.alias("window_end"), "name", "total", "full_total",
+        "emitted_at", (F.unix_micros("emitted_at") - F.unix_micros(end)).alias("latency_us"))

@@ -322,7 +322,7 @@ def message_values_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded keys and payloads; a key that is not 4 bytes fails the job."""
-    return messages.decode_messages(log_table(spark, data_dir), strict_keys=True)
+    return messages.decode_messages(read_table(spark, data_dir, "message_log_clean"), strict_keys=True)
 
 
 def dump_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,3 +461,11 @@ def approx_distinct_names_table(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_hitters_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names sending at least 1 % of valid messages, with their share."""
     return approx.heavy_hitters(log_table(spark, data_dir), 0.01)
+
+
+def alert_latency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay and missed stay of the window alerts for several watermark delays."""
+    log = read_table(spark, data_dir, "message_log_clean")
+    times = messages.distinct_messages(log.select(*messages.IDENTITY, "timestamp", "landed_at"))
+    sessions = messages.distinct_sessions(log, keep=["timestamp", "landed_at"], segment="female")
+    return windows.alert_latency(times, sessions, window_s=WINDOW_S, slide_s=SLIDE_S, share=SHARE)

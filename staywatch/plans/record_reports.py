@@ -6,6 +6,8 @@ constants state the same result for DuckDB over the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,5 +330,24 @@ def run_heavy_users_daily(spark: SparkSession, data_dir: str, output_path: str,
         (F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 1 DAY"))
     )
     one_day = activity.heavy_users_daily(records, segment, threshold)
-    files.replace_partitions(one_day, output_path, ["day"])
+    files.replace_partition(one_day, output_path, "day", dt.date.fromisoformat(day).isoformat())
     return one_day
+
+
+USER_RETENTION_SQL = """
+WITH days AS (
+  SELECT DISTINCT name, CAST(timezone('UTC', ts) AS DATE) AS day FROM stay_records WHERE ts IS NOT NULL
+), firsts AS (SELECT name, min(day) AS cohort_day FROM days GROUP BY name),
+active AS (
+  SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, count(*) AS active_users
+  FROM days JOIN firsts USING (name) GROUP BY ALL
+)
+SELECT a.cohort_day, a.day_number, s.active_users AS cohort_users, a.active_users,
+       a.active_users / s.active_users AS share
+FROM active a JOIN active s ON a.cohort_day = s.cohort_day AND s.day_number = 0
+"""
+
+
+def user_retention_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users come back on later days."""
+    return activity.user_retention(records_table(spark, data_dir))

@@ -174,7 +174,7 @@ def test_decoded_messages_brute_force(spark, data_root):
     from staywatch.operators import messages
 
     folder = os.path.join(data_root, "sf0.001")
-    log = _pandas(folder, "message_log")
+    log, clean = _pandas(folder, "message_log"), _pandas(folder, "message_log_clean")
 
     def text(v):
         return None if v is None else v.decode("utf-8", errors="replace")
@@ -182,11 +182,12 @@ def test_decoded_messages_brute_force(spark, data_root):
     def key(k):
         return None if k is None else int.from_bytes(k, "big", signed=True)
 
-    want = Counter(
-        (t, p, o, key(k), text(v)) for t, p, o, k, v in zip(log.topic, log.partition, log.offset, log.key, log.value)
-    )
+    def decoded(log):
+        return Counter((t, p, o, key(k), text(v)) for t, p, o, k, v in zip(log.topic, log.partition, log.offset, log.key, log.value))
+
+    want = decoded(log)
     got = Counter(tuple(r) for r in L.decode_messages_table(spark, folder).collect())
-    assert got == want
+    assert got == decoded(clean)
     dumped = Counter(r.line for r in L.dump_messages_table(spark, folder).collect())
     assert dumped == Counter(
         f"topic={t}, partition={p}, offset={o}, key={'null' if k is None else k}, value={'null' if v is None else v}"

@@ -29,6 +29,8 @@ PAIRS = [
     (R.daily_stay_totals_table, R.DAILY_STAY_TOTALS_SQL),
     (R.heavy_users_daily_table, R.HEAVY_USERS_DAILY_SQL),
     (R.top_users_table, R.TOP_USERS_SQL),
+    (R.user_retention_table, R.USER_RETENTION_SQL),
+    (T.heavy_users_table, T.HEAVY_USERS_STRICT_SQL),
     (R.stay_time_histogram_table, R.STAY_TIME_HISTOGRAM_SQL),
     (R.continuous_online_sessions_table, R.CONTINUOUS_ONLINE_SESSIONS_SQL),
     (R.sliding_sum_table, R.SLIDING_SUM_SQL),

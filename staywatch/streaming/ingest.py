@@ -7,6 +7,8 @@ committed micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,31 +99,36 @@ def start_archive(log: DataFrame, archive_path: str, checkpoint: str, trigger: d
 CONSUMED_SCHEMA = "topic string, partition int, offset bigint, key int, value string"
 
 
-def consumer_writer(sink_path: str, strict_keys: bool = True):
-    """``foreachBatch`` function handing each message to a Parquet sink once, however late it comes.
+def once_writer(sink_path: str, schema: str, prepare: Callable[[DataFrame], DataFrame]):
+    """``foreachBatch`` function adding ``prepare(batch)`` to a Parquet sink, each message once, however late it comes.
 
-    A message is new if the sink doesn't hold it yet. Of the stored messages only
+    A message is new if the sink doesn't hold its identity yet. Of the stored messages only
     those from the batch's least offset on are read.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = messages.decode_messages(messages.distinct_messages(batch.select(*messages.IDENTITY, "key", "value")), strict_keys)
+        fresh = prepare(batch)
         least = batch.agg(F.min("offset")).first()[0]
         if least is not None and exists(spark, sink_path):
-            stored = spark.read.schema(CONSUMED_SCHEMA).parquet(sink_path).where(F.col("offset") >= least)
+            stored = spark.read.schema(schema).parquet(sink_path).where(F.col("offset") >= least)
             fresh = fresh.join(stored.select(*messages.IDENTITY), messages.IDENTITY, "left_anti")
         fresh.write.mode("append").parquet(sink_path)
 
     return land
 
 
+def consumed(batch: DataFrame, strict_keys: bool = True) -> DataFrame:
+    """Each message of a batch once, decoded."""
+    return messages.decode_messages(messages.distinct_messages(batch.select(*messages.IDENTITY, "key", "value")), strict_keys)
+
+
 def start_consumer(log: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Hand each message of the stream to a Parquet sink exactly once across restarts."""
     return (
         log.writeStream.option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .foreachBatch(consumer_writer(sink_path))
+        .foreachBatch(once_writer(sink_path, CONSUMED_SCHEMA, consumed))
         .start()
     )
 

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["message_log", "activity_lines", "stay_records", "offset_commits", "topic_catalog", "traffic_plans"]
+TABLES = ["message_log", "message_log_clean", "activity_lines", "activity_lines_clean", "activity_lines_padded",
+          "stay_records", "offset_commits", "topic_catalog", "traffic_plans"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
+from staywatch.operators import sessions as S
 from staywatch.plans import log_reports as L
 from staywatch.plans import record_reports as R
 from staywatch.plans import text_reports as T
@@ -87,6 +88,6 @@ def test_strict_report_fails_like_its_sql(spark, small):
     import duckdb
 
     with pytest.raises(Exception):
-        T.heavy_users_table(spark, small).collect()
+        S.heavy_users(S.parse_sessions(T.lines_table(spark, small)), "female", 120).collect()
     with pytest.raises(duckdb.Error):
-        duck(small).execute(T.HEAVY_USERS_STRICT_SQL).fetchall()
+        duck(small).execute(T.HEAVY_USERS_STRICT_SQL.replace("activity_lines_clean", "activity_lines")).fetchall()

@@ -96,8 +96,11 @@ def test_quarantine_stream(spark, scratch_dir):
     _messages(spark, [(1, 101, "a,female,5"), (2, 102, "b,male,oops"), (3, 103, None), (3, 103, None)], log)
     out = os.path.join(scratch_dir, "q")
     _drain(alerts.start_quarantine(spark, topic_source.log_source(log), "stay.web", out, os.path.join(scratch_dir, "ck")))
+    # After a restart: a message read before, and one ten days older than all others.
+    _messages(spark, [(3, 103, None), (4, 101 - 864_000, "late")], log)
+    _drain(alerts.start_quarantine(spark, topic_source.log_source(log), "stay.web", out, os.path.join(scratch_dir, "ck")))
     got = sorted((r.offset, r.value) for r in spark.read.parquet(out).collect())
-    assert got == [(2, bytearray(b"b,male,oops")), (3, None)]
+    assert got == [(2, bytearray(b"b,male,oops")), (3, None), (4, bytearray(b"late"))]
 
 
 def _records(spark, rows, folder):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staywatch.llm.chunks import in_groups
-from staywatch.llm.corpus import texts
+from staywatch.llm.corpus import saved, texts
 from staywatch.llm.format_automaton import FormatAutomaton
 
 KINDS = ("assign", "access", "hex", "format")
@@ -78,11 +78,8 @@ def learn_formats(docs: DataFrame, most: int = 3000, longest: int = 200) -> list
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
 
     labelled = texts(docs).select("text").mapInArrow(run, "kind int, value string").distinct().withColumn("hash", F.xxhash64("value"))
-    labelled = labelled.persist()
-    try:
-        chosen = [labelled.where(F.col("kind") == k).orderBy("hash", "value").limit(most).toPandas()["value"] for k in range(3)]
-    finally:
-        labelled.unpersist()
+    labelled = saved(labelled, "credentials")
+    chosen = [labelled.where(F.col("kind") == k).orderBy("hash", "value").limit(most).toPandas()["value"] for k in range(3)]
     return [FormatAutomaton(values) for values in chosen if len(values)]
 
 

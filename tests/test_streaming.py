@@ -13,7 +13,6 @@ from staywatch.operators import generate
 from staywatch.sources import topics as topic_source
 from staywatch.sources.tables import ACTIVITY_LINES, MESSAGE_LOG, STAY_RECORDS
 from staywatch.streaming import alerts, generator, ingest, state
-from staywatch.streaming.snapshots import read_all, read_latest
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -82,6 +81,27 @@ def test_end_of_input_closes_windows_and_copies_count_once(spark, scratch_dir):
     assert got == {(95, "a", 10), (100, "a", 10)}
 
 
+def test_replay_counts_messages_however_late(spark, scratch_dir):
+    log, out, ck, control, sent = (os.path.join(scratch_dir, p) for p in ("log", "alerts", "ck", "control", "sent"))
+    alerts.prepare_control(spark, control)
+    day = 86_400
+
+    def run(checkpoint=ck):
+        _drain(alerts.start_alerts(spark, topic_source.log_source(log), "stay.web", out, checkpoint, window_s=10, slide_s=10,
+                                   lateness=alerts.UNTIL_END, control_dir=control, sink={"format": "parquet", "path": sent}))
+        return sorted((r.name, r.total) for r in alerts.read_alerts(spark, out).collect())
+
+    _messages(spark, [(1, 20 * day, "a,female,9"), (2, 20 * day + 1, "a,female,9")], log)
+    assert run() == []
+    _messages(spark, [(3, 10 * day, "b,female,10")], log)  # ten days older, after a restart
+    assert run() == []
+    alerts.close_windows(spark, control)
+    want = [("a", 18), ("b", 10)]
+    assert run() == want
+    assert run(ck + "2") == want  # a new checkpoint reads everything again and adds nothing
+    assert sorted(bytes(r.value) for r in spark.read.parquet(sent).collect()) == [b"a,18", b"b,10"]
+
+
 def test_strict_alerts_fail_on_a_bad_payload(spark, scratch_dir):
     log = os.path.join(scratch_dir, "log")
     _messages(spark, [(1, 101, "a,female,5"), (2, 102, "b,male,oops")], log)
@@ -109,12 +129,11 @@ def _records(spark, rows, folder):
 
 def test_running_totals_restart_without_double_counting(spark, scratch_dir):
     src, table, ck = (os.path.join(scratch_dir, p) for p in ("src", "t", "ck"))
-    schema = "name string, total bigint"
 
     def run():
         records = spark.readStream.schema(STAY_RECORDS).parquet(src)
         _drain(state.start_running_totals(records, table, ck))
-        return {r.name: r.total for r in read_latest(spark, table, schema).collect()}
+        return {r.name: r.total for r in state.read_running_totals(spark, table).collect()}
 
     _records(spark, [("a", "female", 5, _at(1)), ("a", "female", None, _at(2)), ("b", "male", 9, _at(3))], src)
     assert run() == {"a": 5}
@@ -129,12 +148,11 @@ def _lines(spark, rows, folder):
 
 def test_file_totals_merge_each_file_once(spark, scratch_dir):
     src, totals, ledger, ck = (os.path.join(scratch_dir, p) for p in ("src", "tot", "led", "ck"))
-    schema = "name string, total bigint, lines bigint, files bigint"
 
-    def run():
+    def run(checkpoint=ck):
         lines = spark.readStream.schema(ACTIVITY_LINES).parquet(src)
-        _drain(state.start_file_totals(lines, totals, ledger, ck))
-        return {r.name: (r.total, r.lines, r.files) for r in read_latest(spark, totals, schema).collect()}
+        _drain(state.start_file_totals(lines, totals, ledger, checkpoint))
+        return {r.name: (r.total, r.lines, r.files) for r in state.read_file_totals(spark, totals).collect()}
 
     _lines(spark, [("f1", 1, "a,female,5"), ("f1", 2, "a,male,1"), ("f1", 3, "bad"), ("f1", 3, "bad")], src)
     assert run() == {"a": (6, 2, 1)}
@@ -142,7 +160,18 @@ def test_file_totals_merge_each_file_once(spark, scratch_dir):
     _lines(spark, [("f1", 1, "a,female,500"), ("f2", 1, "a,female,2"), ("f2", 2, "b,x,3"), ("f2", 2, "b,x,3")], src)
     assert run() == {"a": (8, 3, 2), "b": (6, 2, 1)}
     assert run() == {"a": (8, 3, 2), "b": (6, 2, 1)}
-    assert sorted(r.file_name for r in read_all(spark, ledger, "file_name string").collect()) == ["f1", "f2"]
+    assert sorted(r.file_name for r in spark.read.parquet(ledger).collect()) == ["f1", "f2"]
+    # A new checkpoint offers every file again and adds the new one only.
+    _lines(spark, [("f3", 1, "a,female,7")], src)
+    assert run(ck + "2") == {"a": (15, 4, 3), "b": (6, 2, 1)}
+
+
+def test_file_totals_complete_a_batch_that_stopped_midway(spark, scratch_dir):
+    totals, ledger = os.path.join(scratch_dir, "tot"), os.path.join(scratch_dir, "led")
+    lines = spark.createDataFrame([("f1", 1, "a,female,5"), ("f1", 2, "b,male,1")], ACTIVITY_LINES)
+    spark.createDataFrame([("f1", "a", 5, 1)], state.FILE_TOTALS_SCHEMA).write.parquet(totals)
+    state.file_totals_merger(totals, ledger)(lines, 0)
+    assert sorted(tuple(r) for r in state.read_file_totals(spark, totals).collect()) == [("a", 5, 1, 1), ("b", 1, 1, 1)]
 
 
 def test_load_rerun_leaves_tables_unchanged(spark, scratch_dir):
@@ -190,7 +219,6 @@ def test_consumer_resumes_and_hands_each_message_once(spark, scratch_dir):
 
 def test_read_positions_ignore_order_and_repeats(spark, scratch_dir):
     src, table = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "pos")
-    schema = "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp"
     commits = [("g", "t", 0, 10, _at(5), "m"), ("g", "t", 0, 7, _at(9), "m"), ("g", "t", 0, 10, _at(3), "m")]
     for i, row in enumerate([commits[1], commits[0], commits[2], commits[2]]):
         spark.createDataFrame([row], "group_id string, topic string, partition int, next_offset bigint, "
@@ -199,7 +227,7 @@ def test_read_positions_ignore_order_and_repeats(spark, scratch_dir):
             "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp, member_id string"
         ).parquet(src)
         _drain(state.start_read_positions(stream, table, os.path.join(scratch_dir, "ck")))
-    row = read_latest(spark, table, schema).first()
+    row = state.read_positions(spark, table).first()
     assert (row.next_offset, row.committed_at.timestamp()) == (10, _at(3).timestamp())
 
 

@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.llm import byte_bpe, credential_scan, decontamination, quality_rules, simhash
-from staywatch.llm.corpus import in_fold
+from staywatch.llm.corpus import in_fold, saved
 from staywatch.sources.tables import read_table, run_dir
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` isn't among ``ids``.
+
+    The ids are stored first. Spark then knows their size before it chooses the join,
+    and shuffles the texts only if there are too many ids to broadcast.
+    """
+    return docs.join(saved(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.3; learns from four fifths of the labels."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
@@ -23,14 +32,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each SimHash group; rows that share an id stay or go together."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage that copies a benchmark item."""
-    copies = decontamination.copied_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, decontamination.copied_passages(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,11 +106,13 @@ class BytePairs:
                 done.update(zip([p for p, _ in part], self._merge([raw for _, raw in part], width)))
         return done
 
-    def encode(self, parts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        cut = [self.pattern.findall(part) for part in parts]
+    def encode(self, texts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The texts in some order, their ids one after another, and the number of ids of each."""
+        texts = list(texts)
+        cut = [self.pattern.findall(text) for text in texts]
         ids = self.encode_pieces(set().union(*cut))
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+        found = [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+        return texts, np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -138,8 +140,9 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(byte_pairs(ranks, pattern).encode)
-        for part, held in in_groups(batches):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(encoder(held), pa.binary())], ["doc_id", "ids"])
+        for part, held in in_groups(batches, 8_000_000):
+            ids = pa.array([found.tobytes() for found in encoder(held)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return texts(docs).mapInArrow(run, T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())]))
 

@@ -2,46 +2,68 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_UNSAFE = re.compile(r"\s \s")
+_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
 
 
-def cut_at_blanks(text: str) -> list[str]:
-    """Parts of ``text`` that a word-wise byte-pair encoder treats independently.
+class ChunkEncoder:
+    """Turns texts into ids, looking up parts that were seen before.
+
+    ``encode`` takes a set of parts and returns them in an order of its choice, their ids
+    (unsigned 32-bit) one after another, and the number of ids of each. It must be a word-wise
+    byte-pair encoder, whose pieces hold white space only at their start or throughout: a blank
+    beside any other character then starts a piece, so texts can be cut there. A text in
+    which a blank stands between white space isn't cut.
 
-    Such an encoder's pieces hold white space only at their start or throughout, so
-    a blank beside any other character starts a piece. A text in which
-    a blank stands between white space is returned whole.
+    At most about ``keep`` parts are remembered; forgetting them changes no result.
     """
-    if _UNSAFE.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + part for part in rest]]
 
+    def __init__(self, encode: Callable[[set[str]], tuple[list[str], np.ndarray, np.ndarray]], keep: int = 1_000_000):
+        self.encode, self.keep = encode, keep
+        self._forget()
 
-class ChunkEncoder:
-    """Turns texts into packed ids with ``encode`` (a list of strings to a list of bytes).
+    def _forget(self) -> None:
+        self.place, self.ids, self.ends = {}, np.empty(0, "<u4"), np.zeros(1, np.int64)
 
-    At most about ``keep`` parts are remembered; forgetting them changes no result.
-    """
+    def _learn(self, parts: list[str]) -> np.ndarray:
+        """Place of each part among those remembered."""
+        missing = {p for p in parts if p not in self.place}
+        if len(self.place) + len(missing) > self.keep:
+            self._forget()
+            missing = set(parts)
+        if missing:
+            order, ids, sizes = self.encode(missing)
+            self.place.update(zip(order, range(len(self.place), len(self.place) + len(order))))
+            self.ids = np.concatenate((self.ids, ids))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+        return np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 400_000):
-        self.encode, self.keep, self.known = encode, keep, {}
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [cut_at_blanks(t) for t in texts]
-        parts = set().union(*cut)
-        missing = parts - self.known.keys()
-        if len(self.known) + len(missing) > self.keep:
-            self.known, missing = {}, parts
-        missing = list(missing)
-        self.known.update(zip(missing, self.encode(missing)))
-        for parts in cut:
-            yield b"".join(map(self.known.__getitem__, parts))
+    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        held = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(held, f"{_SPACE} {_SPACE}")
+        cut = pc.split_pattern(pc.if_else(whole, "", held), " ")
+        parts, bounds = cut.flatten(), cut.offsets.to_numpy()
+        # the first part of a text has no blank before it, all others have one
+        heads = [t if w else p for t, w, p in zip(texts, whole.to_pylist(), parts.take(pa.array(bounds[:-1])).to_pylist())]
+        first = np.zeros(len(parts), bool)
+        first[bounds[:-1]] = True
+        coded = pc.if_else(pa.array(first), pa.scalar(None, pa.string()), parts).dictionary_encode()
+        words = [" " + w for w in coded.dictionary.to_pylist()]
+        code = coded.indices.fill_null(0).to_numpy().astype(np.int64)
+        code[bounds[:-1]] = len(words) + np.arange(len(texts))
+        part = self._learn(words + heads)[code]
+        start = self.ends[part]
+        size = self.ends[part + 1] - start
+        ends = np.concatenate(([0], np.cumsum(size)))
+        ids = self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[bounds].tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield ids[a:b]
 
 
 def in_groups(batches: Iterable[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

@@ -19,6 +19,7 @@ A stored folder holds Parquet rows, each a shard of consecutive documents:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,16 +33,18 @@ from staywatch.llm.chunks import ChunkEncoder, in_groups
 from staywatch.llm.corpus import texts
 from staywatch.llm.elias_fano import EliasFano
 
+_WORD = re.compile(r" ?\S+")
+
 
 def default_tokenizer() -> str:
     """Byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def text_encoder(tokenizer: str, packed: str = "<u4") -> tuple[ChunkEncoder, int]:
+def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
     """An encoder with the vocabulary file ``tokenizer`` of the tokenizers library, and the vocabulary's size.
 
-    Ids are packed as ``packed`` says; special tokens in a text are ordinary text.
+    Special tokens in a text are ordinary text.
     """
     from tokenizers import Tokenizer
 
@@ -49,8 +52,23 @@ def text_encoder(tokenizer: str, packed: str = "<u4") -> tuple[ChunkEncoder, int
     model = Tokenizer.from_file(tokenizer)
     model.encode_special_tokens = True
 
-    def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, packed).tobytes() for e in model.encode_batch_fast(parts, add_special_tokens=False)]
+    def encode_all(held: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in model.encode_batch_fast(held, add_special_tokens=False)]
+
+    line_end = encode_all(["\n"])[0]
+
+    def encode(parts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        # A line end between words is a piece of its own, so the library gets many words in one string.
+        words = [p for p in parts if _WORD.fullmatch(p)]
+        ids = np.concatenate(encode_all(["\n".join([*words[k : k + 100], ""]) for k in range(0, len(words), 100)] or [""]))
+        ends = np.flatnonzero(ids == line_end[0])
+        if len(line_end) > 1 or len(ends) != len(words):
+            words, ids, ends = [], ids[:0], ends[:0]
+        known = set(words)
+        others = [p for p in parts if p not in known]
+        rest = encode_all(others)
+        sizes = np.concatenate((np.diff(ends, prepend=-1) - 1, np.array([len(r) for r in rest], np.int64)))
+        return words + others, np.concatenate((np.delete(ids, ends), *rest)), sizes
 
     return ChunkEncoder(encode), model.get_vocab_size()
 
@@ -83,13 +101,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = list(to_arrow_schema(schema))
-        for group, found in in_groups(batches):
+        for group, found in in_groups(batches, 8_000_000):
             for name, ids in zip(group.column("doc_id").to_pylist(), encoder(found)):
-                if width == 2:
-                    ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes()
                 names.append(name)
-                held += [ids, end]
-                sizes.append(len(ids) // width + 1)
+                held += [ids.astype(f"<u{width}").tobytes(), end]
+                sizes.append(len(ids) + 1)
                 total += sizes[-1]
                 if total >= shard_ids:
                     yield row()

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
     """An encoder with the vocabulary file ``tokenizer`` of the tokenizers library, and the vocabulary's size.
 
-    Special tokens in a text are ordinary text.
+    Special tokens in a text are ordinary text. A worker keeps the encoder, with the words it
+    remembers, for its next tasks.
     """
     from tokenizers import Tokenizer
 
@@ -70,7 +73,7 @@ def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
         sizes = np.concatenate((np.diff(ends, prepend=-1) - 1, np.array([len(r) for r in rest], np.int64)))
         return words + others, np.concatenate((np.delete(ids, ends), *rest)), sizes
 
-    return ChunkEncoder(encode), model.get_vocab_size()
+    return ChunkEncoder(encode, keep=500_000), model.get_vocab_size()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 0, shard_ids: int = 2_000_000) -> None:

@@ -56,28 +56,24 @@ def _lines(docs: DataFrame, host: str) -> DataFrame:
         "doc_id", "host", "text_hash", F.xxhash64("line").alias("line"), F.size("line").alias("words")).where("words > 0")
 
 
-def frequent_lines(docs: DataFrame, host: str, documents: int, share: float) -> DataFrame:
-    """``host, line`` of line hashes in over ``documents`` different texts and over ``share`` of all of the host.
+def frequent_lines(docs: DataFrame, host: str, documents: int) -> DataFrame:
+    """``host, line`` of line hashes in over ``documents`` different texts of a host, whatever its size.
 
     Equal texts count once, so copies of a document don't turn its lines into boilerplate.
     """
-    lines = _lines(docs, host)
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n"))
-    sizes = docs.where("text is not null").groupBy(F.col(host).alias("host")).agg(F.count("*").alias("of"))
-    return counts.where(F.col("n") > documents).join(sizes, counts["host"].eqNullSafe(sizes["host"])).where(
-        F.col("n") > share * F.col("of")).select(counts["host"], "line")
+    counts = _lines(docs, host).groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n"))
+    return counts.where(F.col("n") > documents).select("host", "line")
 
 
-def check_lines(docs: DataFrame, failed: Column, host: str = "source", documents: int = 10, share: float = 0.01,
-                least_left: float = 0.3) -> DataFrame:
+def check_lines(docs: DataFrame, failed: Column, host: str = "source", documents: int = 10, least_left: float = 0.3) -> DataFrame:
     """Text counts and a verdict for every row of ``docs``.
 
-    Lines above the limits of :func:`frequent_lines` are removed as boilerplate; a document
+    Lines above the limit of :func:`frequent_lines` are removed as boilerplate; a document
     left with less than ``least_left`` of its words is depleted. Returns ``doc_id``, the counts of
     :func:`text_counts`, ``left_share``, ``base_failed`` (``failed`` over the counts) and ``kept``.
     A null host is a host. Rows with the same id, host and text share their verdict.
     """
-    lines, often = _lines(docs, host), frequent_lines(docs, host, documents, share)
+    lines, often = _lines(docs, host), frequent_lines(docs, host, documents)
     same = lines["host"].eqNullSafe(often["host"]) & (lines["line"] == often["line"])
     removed = lines.join(often, same).groupBy(lines["doc_id"], "text_hash", lines["host"]).agg(F.sum("words").alias("removed"))
     copies = removed.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.col("host").alias("at"), "removed")

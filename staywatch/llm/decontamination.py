@@ -46,8 +46,8 @@ class ItemIndex:
             code ^= code >> np.uint64(29)
         return code
 
-    def passages(self, text: str) -> Iterator[tuple[int, int, list[int], list[int]]]:
-        """Item, first word, word numbers and seeds of every stretch of ``text`` that may copy an item."""
+    def passages(self, text: str) -> Iterator[tuple[int, int, list[int]]]:
+        """Item, first word and word numbers of every stretch of ``text`` that may copy an item."""
         words = plain_words(text)
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
         known = np.concatenate(([0], np.cumsum(ids > 0)))
@@ -65,13 +65,13 @@ class ItemIndex:
         seed = np.repeat(first - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
         item, offset = self.item[seed], np.repeat(at, many) - self.at[seed]
         order = np.lexsort((offset, item))
-        item, offset, seed = item[order], offset[order], seed[order]
+        item, offset = item[order], offset[order]
         size = np.array([len(self.items[k]) for k in item.tolist()])
         cuts = np.flatnonzero(np.concatenate(([True], (item[1:] != item[:-1]) | (np.diff(offset) > size[1:] // 2), [True])))
         for a, b in zip(cuts, cuts[1:]):
             slack = int(size[a]) // 3 + 2
             start = max(0, int(offset[a]) - slack)
-            yield int(item[a]), start, ids[start : int(offset[b - 1] + size[a]) + slack].tolist(), np.unique(seed[a:b]).tolist()
+            yield int(item[a]), start, ids[start : int(offset[b - 1] + size[a]) + slack].tolist()
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +95,13 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def copied_passages(docs: DataFrame, items: DataFrame, seed_words: int = 4, least: float = 0.5,
-                    common: float = 1e-4, block_words: int = 500_000) -> DataFrame:
+                    block_words: int = 500_000) -> DataFrame:
     """Passages of ``docs`` that align with a test item of ``items(item_id, text)``.
 
     Returns ``doc_id, item_id, score, first_word, last_word``: the Smith-Waterman score over
     that of an exact copy, from ``least`` to 1, and the passage's words, counted from 0 without
     punctuation. A document may have several rows. Seeds of ``seed_words`` words find the
-    candidates; a single seed found in over a share ``common`` of the documents is no
-    evidence. Items go to the tasks in blocks of ``block_words`` words, so any number of items
+    candidates; equal passages of an item are aligned once for all their documents. Items go to the tasks in blocks of ``block_words`` words, so any number of items
     works with bounded memory; each block reads the corpus once. Items of fewer than
     ``seed_words`` words or with a null text can't be told from ordinary language and are left out.
     """
@@ -110,7 +109,7 @@ def copied_passages(docs: DataFrame, items: DataFrame, seed_words: int = 4, leas
     kind = items.schema["item_id"].dataType
     found = None
     for ids, words in _blocks(items, seed_words, block_words):
-        part = _copies_of(source, spark.sparkContext.broadcast((ItemIndex(words, seed_words), ids)), kind, least, common)
+        part = _copies_of(source, spark.sparkContext.broadcast((ItemIndex(words, seed_words), ids)), kind, least)
         found = part if found is None else found.unionByName(part)
     if found is not None:
         return found
@@ -139,30 +138,28 @@ def _blocks(items: DataFrame, least: int, most: int) -> Iterator[tuple[list, lis
         yield ids, words
 
 
-def _copies_of(source: DataFrame, block, item_kind: T.DataType, least: float, common: float) -> DataFrame:
+def _copies_of(source: DataFrame, block, item_kind: T.DataType, least: float) -> DataFrame:
     """Aligned passages for one block of items."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, _ = block.value
+        held = [item.tolist() for item in index.items]
         for batch in batches:
             rows, found = [], []
             for k, text in enumerate(batch.column("text")):
-                for passage in index.passages(text.as_py()):
-                    rows.append(k)
-                    found.append(passage)
-            columns = list(zip(*found)) or [[], [], [], []]
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))]
+                for item, start, words in index.passages(text.as_py()):
+                    # an alignment matches no more words than the passage shares with the item
+                    if sum(map(set(words).__contains__, held[item])) / len(held[item]) >= least:
+                        rows.append(k)
+                        found.append((item, start, words))
+            columns = list(zip(*found)) or [[], [], []]
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.list_(pa.int32())))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), *arrays],
-                                             ["doc_id", "item", "start", "words", "seeds"])
+                                             ["doc_id", "item", "start", "words"])
 
-    numbers = T.ArrayType(T.IntegerType())
-    schema = T.StructType([source.schema["doc_id"], T.StructField("item", T.IntegerType()), T.StructField("start", T.LongType()),
-                           T.StructField("words", numbers), T.StructField("seeds", numbers)])
+    passage = [T.StructField("item", T.IntegerType()), T.StructField("words", T.ArrayType(T.IntegerType()))]
+    schema = T.StructType([source.schema["doc_id"], passage[0], T.StructField("start", T.LongType()), passage[1]])
     candidates = saved(source.mapInArrow(find, schema), "seeded_passages")
-    frequent = candidates.select(F.explode("seeds").alias("seed")).groupBy("seed").count()
-    frequent = frequent.where(F.col("count") > F.greatest(F.lit(20), F.lit(common * source.count()))).select("seed")
-    alone = F.when(F.size("seeds") == 1, F.col("seeds")[0])
-    candidates = candidates.withColumn("seed", alone).join(frequent, "seed", "left_anti").drop("seed", "seeds")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, ids = block.value
@@ -182,13 +179,17 @@ def _copies_of(source: DataFrame, block, item_kind: T.DataType, least: float, co
                     _, back = align(own[::-1], there[:, ::-1])
                     share = best / (2 * len(own))
                     good = share >= least
-                    kept, start = pa.array(part[good]), batch.column("start").to_numpy()[part][good]
+                    kept = pa.array(part[good])
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(kept), pa.array([ids[item[part[0]]]] * int(good.sum()), to_arrow),
-                         pa.array(share[good]), pa.array(start + there.shape[1] - back[good]), pa.array(start + end[good] - 1)],
-                        ["doc_id", "item_id", "score", "first_word", "last_word"])
+                        [batch.column("item").take(kept), batch.column("words").take(kept), pa.array([ids[item[part[0]]]] * int(good.sum()), to_arrow),
+                         pa.array(share[good]), pa.array(there.shape[1] - back[good]), pa.array(end[good] - 1)],
+                        ["item", "words", "item_id", "score", "first", "last"])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     to_arrow = to_arrow_type(item_kind)
-    return candidates.mapInArrow(score, _result_schema(source.schema["doc_id"], item_kind))
+    aligned = T.StructType([*passage, T.StructField("item_id", item_kind), T.StructField("score", T.DoubleType()),
+                            T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
+    copies = saved(candidates.select("item", "words").distinct().mapInArrow(score, aligned), "aligned_passages")
+    return candidates.join(copies, ["item", "words"]).select(
+        "doc_id", "item_id", "score", (F.col("start") + F.col("first")).alias("first_word"), (F.col("start") + F.col("last")).alias("last_word"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.llm.corpus import words_of
+from staywatch.llm.corpus import bound, saved, words_of
 
 
 def _repeated_window_words(docs: DataFrame, window: int) -> DataFrame:
@@ -50,10 +50,9 @@ def text_counts(docs: DataFrame, window: int = 5) -> DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """Every line with a word: its document's id, host and text hash, the line's hash without case and spacing, its words."""
-    lines = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
-    return lines.select("doc_id", "host", "text_hash", words_of(F.lower("line")).alias("line")).select(
-        "doc_id", "host", "text_hash", F.xxhash64("line").alias("line"), F.size("line").alias("words")).where("words > 0")
+    """Every line with a word: its document's id, host and text hash, its place, its hash without case and spacing."""
+    lines = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.withColumn("line", words_of(F.lower("line"))).where(F.size("line") > 0).withColumn("line", F.xxhash64("line"))
 
 
 def frequent_lines(docs: DataFrame, host: str, documents: int) -> DataFrame:
@@ -65,21 +64,35 @@ def frequent_lines(docs: DataFrame, host: str, documents: int) -> DataFrame:
     return counts.where(F.col("n") > documents).select("host", "line")
 
 
-def check_lines(docs: DataFrame, failed: Column, host: str = "source", documents: int = 10, least_left: float = 0.3) -> DataFrame:
-    """Text counts and a verdict for every row of ``docs``.
+def remove_lines(docs: DataFrame, host: str = "source", documents: int = 10) -> DataFrame:
+    """``doc_id``, ``text`` and ``clean_text`` for every row of ``docs``.
 
-    Lines above the limit of :func:`frequent_lines` are removed as boilerplate; a document
-    left with less than ``least_left`` of its words is depleted. Returns ``doc_id``, the counts of
-    :func:`text_counts`, ``left_share``, ``base_failed`` (``failed`` over the counts) and ``kept``.
-    A null host is a host. Rows with the same id, host and text share their verdict.
+    ``clean_text`` is the text without the lines of :func:`frequent_lines`, the others as they
+    were and in their order. A null host is a host; a null text stays null.
     """
     lines, often = _lines(docs, host), frequent_lines(docs, host, documents)
     same = lines["host"].eqNullSafe(often["host"]) & (lines["line"] == often["line"])
-    removed = lines.join(often, same).groupBy(lines["doc_id"], "text_hash", lines["host"]).agg(F.sum("words").alias("removed"))
-    copies = removed.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.col("host").alias("at"), "removed")
-    counted = text_counts(docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), "text"))
-    joined = counted.join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")) & F.col("host").eqNullSafe(F.col("at")), "left")
-    left = 1 - F.coalesce("removed", F.lit(0)) / F.greatest("n_words", F.lit(1))
-    return joined.select(
+    found = lines.join(often, same).groupBy(lines["doc_id"].alias("id"), lines["host"].alias("at"), F.col("text_hash").alias("hash")).agg(
+        F.collect_set("place").alias("places"))
+    found = saved(found, "frequent_lines")  # if it is small, Spark now broadcasts it and leaves the texts where they are
+    rows = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), "text")
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")) & F.col("host").eqNullSafe(F.col("at")), "left")
+    rest = bound(F.split("text", "\n"), lambda held: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(held) - 1), "places"), lambda k: F.get(held, k)), "\n"))
+    return joined.select("doc_id", "text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest).alias("clean_text"))
+
+
+def check_lines(docs: DataFrame, failed: Column, host: str = "source", documents: int = 10, least_left: float = 0.3) -> DataFrame:
+    """Text counts, a verdict and the cleaned text for every row of ``docs``.
+
+    Frequent lines are removed as boilerplate by :func:`remove_lines`; a document left with less
+    than ``least_left`` of its words is depleted. Returns ``doc_id``, the counts of
+    :func:`text_counts` over the whole text, ``left_share``, ``base_failed`` (``failed`` over the
+    counts), ``kept`` and ``clean_text``. Rows with the same id, host and text share their verdict.
+    """
+    counted = text_counts(remove_lines(docs, host, documents).withColumn(
+        "n_left", F.when(F.col("clean_text") != F.col("text"), F.size(words_of(F.col("clean_text"))))))
+    left = F.coalesce(F.col("n_left") / F.col("n_words"), F.lit(1.0))
+    return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        left.alias("left_share"), failed.alias("base_failed"), (~failed & (left >= least_left)).alias("kept"))
+        left.alias("left_share"), failed.alias("base_failed"), (~failed & (left >= least_left)).alias("kept"), "clean_text")

@@ -11,7 +11,7 @@ from staywatch.sources.tables import read_table, run_dir
 
 
 def line_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict of the line rules for every document.
+    """Counts and verdict of the line rules for every document, and its text without frequent lines.
 
     A text fails the base rules with fewer than 10 words, or when over a fifth of its
     words stand in repeated runs of five.

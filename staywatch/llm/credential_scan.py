@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 
 from staywatch.llm.chunks import in_groups
 from staywatch.llm.corpus import saved, texts
-from staywatch.llm.format_automaton import FormatAutomaton
+from staywatch.llm.format_automaton import FormatAutomaton, Spelling
 
 KINDS = ("assign", "access", "hex", "format")
 """A value assigned to a credential's name, a cloud access key, a long hexadecimal string, and what an inferred format adds."""
@@ -22,17 +23,19 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _RUN = re.compile(r"[A-Za-z0-9+/_.=-]+")
-_LONG = 16
+_LEAST = 12
+"""Length of the shortest credential."""
+_SPELLED = np.array([chr(b).isascii() and (chr(b).isalpha() or chr(b) in "+/_.=-") for b in range(256)])
 
 Span = tuple[int, int, int]
 """Start, number of the kind, end."""
 
 
-def _long_words(text: str) -> Iterator[tuple[int, str]]:
-    """Words of at least 16 characters with their position; shorter ones hold no key or hexadecimal string."""
+def _long_words(text: str, least: int) -> Iterator[tuple[int, str]]:
+    """Words of at least ``least`` characters with their position."""
     at = 0
     for word in text.split():
-        if len(word) >= _LONG:
+        if len(word) >= least:
             at = text.index(word, at)
             yield at, word
             at += len(word)
@@ -46,8 +49,8 @@ def pattern_spans(text: str) -> list[tuple[Span, str]]:
     found = []
     lower = text.lower()
     if any(name in lower for name in _NAMES):
-        found += [((m.start(), 0, m.end()), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
-    for at, word in _long_words(text):
+        found += [((m.start(), 0, m.end()), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= _LEAST]
+    for at, word in _long_words(text, 16):  # shorter ones hold no key or hexadecimal string
         for kind, pattern, least in ((1, _ACCESS, 18), (2, _HEX, 16)):
             found += [((at + m.start(), kind, at + m.end()), m[0]) for m in pattern.finditer(word) if len(m[0]) >= least]
     return sorted(found)
@@ -56,10 +59,10 @@ def pattern_spans(text: str) -> list[tuple[Span, str]]:
 def spans(text: str, formats: list[FormatAutomaton]) -> list[Span]:
     """All spans of a text by start and kind: those of the patterns, and other strings that an automaton accepts."""
     found = [span for span, _ in pattern_spans(text)]
-    for at, word in _long_words(text):
+    for at, word in _long_words(text, _LEAST):
         for m in _RUN.finditer(word):
             start, end = at + m.start(), at + m.end()
-            if end - start >= _LONG and any(c.isdigit() for c in m[0]) and not any(s < end and start < e for s, _, e in found):
+            if end - start >= _LEAST and not any(s < end and start < e for s, _, e in found):
                 if any(f.accepts(m[0]) for f in formats):
                     found.append((start, 3, end))
     return sorted(found)
@@ -68,19 +71,28 @@ def spans(text: str, formats: list[FormatAutomaton]) -> list[Span]:
 def learn_formats(docs: DataFrame, most: int = 3000, longest: int = 200) -> list[FormatAutomaton]:
     """An automaton for each kind of credential that the fixed patterns label in ``docs``.
 
-    Each learns from at most ``most`` distinct credentials, chosen by their hash, of up to ``longest`` characters.
+    Each learns from at most ``most`` distinct credentials, chosen by their hash, of up to ``longest``
+    characters. All texts show how ordinary words are spelled.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {(span[1], value) for text in batch.column("text") for span, value in pattern_spans(text.as_py()) if len(value) <= longest}
-            kinds, values = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
+    def rows(kinds, values, counts) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string()), pa.array(counts, pa.int64())], ["kind", "value", "n"])
 
-    labelled = texts(docs).select("text").mapInArrow(run, "kind int, value string").distinct().withColumn("hash", F.xxhash64("value"))
-    labelled = saved(labelled, "credentials")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(1 << 16, np.int64)
+        for _, held in in_groups(batches):
+            found = {(span[1], value) for text in held for span, value in pattern_spans(text) if len(value) <= longest}
+            yield rows([k for k, _ in found], [v for _, v in found], [1] * len(found))
+            data = np.frombuffer("\n".join(held).encode("utf-8", "replace"), np.uint8)
+            pairs += np.bincount((data[:-1].astype(np.uint16) << 8) | data[1:], minlength=1 << 16)
+        seen = np.flatnonzero(pairs * np.outer(_SPELLED, _SPELLED).ravel())
+        yield rows([3] * len(seen), [chr(c >> 8) + chr(c & 255) for c in seen.tolist()], pairs[seen])
+
+    labelled = texts(docs).select("text").mapInArrow(run, "kind int, value string, n bigint").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    labelled = saved(labelled.withColumn("hash", F.xxhash64("value")), "credentials")
+    spelling = Spelling({r.value: r.n for r in labelled.where("kind = 3").collect()})
     chosen = [labelled.where(F.col("kind") == k).orderBy("hash", "value").limit(most).toPandas()["value"] for k in range(3)]
-    return [FormatAutomaton(values) for values in chosen if len(values)]
+    return [FormatAutomaton(values, spelling=spelling) for values in chosen if len(values)]
 
 
 def find_credentials(docs: DataFrame, formats: list[FormatAutomaton]) -> DataFrame:

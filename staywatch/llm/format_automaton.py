@@ -7,6 +7,9 @@ from math import log, log2, sqrt
 
 _CLASSES = {chr(c): "9" for c in range(48, 58)} | {c: "a" for c in "abcdef"} | {c: "z" for c in "ghijklmnopqrstuvwxyz"}
 _CLASSES |= {c.upper(): k.upper() for c, k in _CLASSES.items() if c.isalpha()}
+_SIZES = {k: log2(sum(c == k for c in _CLASSES.values())) for k in set(_CLASSES.values())}
+_CHARACTERS = 58
+"""Letters and the marks ``+/_.=-``."""
 UNSEEN = log2(1e-4)
 """Log probability of a step that no learned string took."""
 
@@ -16,14 +19,31 @@ def shape(value: str) -> str:
     return "".join(_CLASSES.get(c, c) for c in value)
 
 
+class Spelling:
+    """How ordinary text spells: log2 probabilities of a character after another, from counts of pairs."""
+
+    def __init__(self, pairs: dict[str, int]):
+        first: dict[str, int] = {}
+        for pair, n in pairs.items():
+            first[pair[0]] = first.get(pair[0], 0) + n
+        self.pairs, self.first = pairs, first
+
+    def score(self, value: str) -> float:
+        """Log2 probability of ``value``, each pair counted half a time more than it was seen."""
+        steps = zip(value, value[1:])
+        return -log2(_CHARACTERS) + sum(log2((self.pairs.get(a + b, 0) + 0.5) / (self.first.get(a, 0) + 0.5 * _CHARACTERS)) for a, b in steps)
+
+
 class FormatAutomaton:
     """Automaton of the shapes of ``values``.
 
     States are merged in the order of their first visit when their ends and steps, and
     those of all states below them, differ no more than Hoeffding's bound allows at ``alpha``.
+    With a ``spelling``, strings without a digit that are likelier as ordinary text are no members.
     """
 
-    def __init__(self, values: Iterable[str], alpha: float = 0.01):
+    def __init__(self, values: Iterable[str], alpha: float = 0.01, spelling: Spelling | None = None):
+        self.spelling = spelling
         self.bound = sqrt(0.5 * log(2 / alpha))
         self.next: list[dict[str, int]] = [{}]
         self.took: list[dict[str, int]] = [{}]
@@ -106,5 +126,15 @@ class FormatAutomaton:
         return total / (len(text) + 1)
 
     def accepts(self, value: str) -> bool:
-        """True if ``value`` is as likely, per character, as all but the least likely hundredth of the learned strings."""
-        return self.seen[0] > 0 and self._score(shape(value)) >= self.least
+        """True if ``value`` is as likely, per character, as all but the least likely hundredth of the learned strings.
+
+        A format of mixed letters also fits ordinary words, so a string without a digit must be
+        likelier in this format than in ordinary text.
+        """
+        classes = shape(value)
+        score = self._score(classes)
+        if not self.seen[0] or score < self.least:
+            return False
+        if self.spelling is None or "9" in classes:
+            return True
+        return score * (len(value) + 1) - sum(_SIZES.get(c, 0.0) for c in classes) > self.spelling.score(value)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+_BLANK_IN_SPACE = f"{_SPACE} {_SPACE}"
 
 
 class ChunkEncoder:
@@ -17,14 +18,15 @@ class ChunkEncoder:
     ``encode`` takes a set of parts and returns them in an order of its choice, their ids
     (unsigned 32-bit) one after another, and the number of ids of each. It must be a word-wise
     byte-pair encoder, whose pieces hold white space only at their start or throughout: a blank
-    beside any other character then starts a piece, so texts can be cut there. A text in
-    which a blank stands between white space isn't cut.
+    beside any other character then starts a piece, so texts can be cut there. A text that matches
+    the regular expression ``whole``, by default one in which a blank stands between white space, isn't cut.
 
     At most about ``keep`` parts are remembered; forgetting them changes no result.
     """
 
-    def __init__(self, encode: Callable[[set[str]], tuple[list[str], np.ndarray, np.ndarray]], keep: int = 1_000_000):
-        self.encode, self.keep = encode, keep
+    def __init__(self, encode: Callable[[set[str]], tuple[list[str], np.ndarray, np.ndarray]], keep: int = 1_000_000,
+                 whole: str = _BLANK_IN_SPACE):
+        self.encode, self.keep, self.whole = encode, keep, whole
         self._forget()
 
     def _forget(self) -> None:
@@ -45,7 +47,7 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         held = pa.array(texts, pa.string())
-        whole = pc.match_substring_regex(held, f"{_SPACE} {_SPACE}")
+        whole = pc.match_substring_regex(held, self.whole)
         cut = pc.split_pattern(pc.if_else(whole, "", held), " ")
         parts, bounds = cut.flatten(), cut.offsets.to_numpy()
         # the first part of a text has no blank before it, all others have one

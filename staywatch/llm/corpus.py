@@ -50,3 +50,19 @@ _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 def plain_words(text: str) -> list[bytes]:
     """Lower-case words of a text without ASCII punctuation."""
     return text.lower().encode("utf-8", "replace").translate(_PLAIN).split()
+
+
+def frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The rows of a stored ``counted(n, ...)`` with the greatest ``n``, at most ``most`` of them.
+
+    A count of rows for each size of ``n``, in steps of a 16th of a doubling, tells from which ``n`` on to
+    keep them, so no row has to be sorted or sent anywhere else.
+    """
+    step = F.floor(F.log2("n") * 16)
+    sizes = sorted(((r.step, r.rows) for r in counted.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).collect()), reverse=True)
+    least, total = float("inf"), 0
+    for size, rows in sizes:
+        if total + rows > most:
+            break
+        least, total = size, total + rows
+    return counted.where(step >= F.lit(float(least)))

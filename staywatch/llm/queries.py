@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.llm import byte_bpe, credential_scan, decontamination, language_model, line_frequency, quality_rules, simhash, token_store, toxicity
-from staywatch.llm.corpus import in_fold
+from staywatch.llm import (
+    byte_bpe, credential_scan, decontamination, language_model, line_frequency, quality_rules, simhash, source_mix, token_alignment, token_store, toxicity)
+from staywatch.llm.corpus import in_fold, saved
 from staywatch.sources.tables import read_table, run_dir
 
 
@@ -81,3 +82,16 @@ def language_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 10, 0)
     return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def source_mix_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document; weights 5, 2 and 1 in turn, no source more than three times."""
+    sizes = source_mix.measured(read_table(spark, data_dir, "documents"))
+    targets = saved(source_mix.source_targets(sizes, weights=(5, 2, 1), repeats=3), "source_targets")
+    return source_mix.taken_words(sizes, targets, source_mix.mix_sources(sizes, targets))
+
+
+def token_alignment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignment of two tokenizers on every document: counts, and a digest of the groups."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"))
+    return aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")

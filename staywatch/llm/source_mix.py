@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from staywatch.llm.corpus import saved, words_of
 
-_CHUNKS = 1 << 16
-"""Parts in which the documents of a source are added up, so that none has to hold all of them."""
+_CHUNKS = 1 << 10
+"""Parts in which the documents of a source are added up, so that no task has to hold all of them."""
+_SLOTS = 1 << 12
+"""Slots that are made in one row's place."""
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], repeats: int) -
     return totals.select("number", "source", "source_size", target.alias("target"))
 
 
-def shuffled(index: Column, size: Column, key: Column, rounds: int = 32) -> Column:
+def shuffled(index: Column, size: Column, key: Column, rounds: int = 24) -> Column:
     """``index`` moved by a pseudorandom permutation of the numbers below ``size`` that ``key`` selects.
 
     Each round of the swap-or-not shuffle pairs every number with another one, and a hash of the pair
@@ -74,13 +76,14 @@ def draw_slots(targets: DataFrame, block: int, shard_blocks: int, seed: int) ->
     rest = F.col("aim") - passes * F.col("source_size")
     own = own.withColumns({"passes": passes, "rest": rest, "slots": passes * F.col("in_pass") + F.ceil(rest / block)}).where("slots > 0")
     # a source's slots are made in parts, so that a large one isn't unrolled in one task
-    parts = own.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _CHUNKS)))).repartition("number", "part")
-    last = F.least(F.col("slots"), (F.col("part") + 1) * _CHUNKS) - 1
-    slots = parts.withColumn("slot", F.explode(F.sequence(F.col("part") * _CHUNKS, last)))
+    parts = own.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _SLOTS))))
+    parts = parts.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "part")
+    last = F.least(F.col("slots"), (F.col("part") + 1) * _SLOTS) - 1
+    slots = parts.withColumn("slot", F.explode(F.sequence(F.col("part") * _SLOTS, last)))
     turn, place = F.floor(F.col("slot") / F.col("in_pass")), F.pmod("slot", "in_pass")
     whole = F.floor(F.col("source_size") / block)
-    slots = slots.withColumns({"turn": turn, "place": place, "whole": whole})
-    taken = F.when(F.col("place") < F.col("whole"), shuffled(F.col("place"), F.col("whole"), F.xxhash64(F.lit(seed), "number", "turn"))).otherwise(F.col("place"))
+    slots = slots.withColumns({"turn": turn, "place": place, "whole": whole, "key": F.xxhash64(F.lit(seed), "number", turn)})
+    taken = F.when(F.col("place") < F.col("whole"), shuffled(F.col("place"), F.col("whole"), F.col("key"))).otherwise(F.col("place"))
     words = F.when(F.col("turn") < F.col("passes"), F.lit(block)).otherwise(F.least(F.lit(block), F.col("rest") - F.col("place") * block))
     shard = F.pmod(F.xxhash64(F.lit(seed), "number", "slot", F.lit("shard")), "shards")
     return slots.select(shard.alias("shard"), "slot", "number", taken.alias("block"), words.alias("words"))
@@ -113,7 +116,8 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, block: int = 128, shard_bl
     ``first``, the part's place in its slot; ``row, doc_id, mark`` of its document; ``offset``, the document's word at
     which it starts; and its ``n_words``. The same documents and ``seed`` give the same mix.
     """
-    slots = draw_slots(targets, block, shard_blocks, seed)
+    # there are far more slots than the few rows that Spark sees them made from, so it must not broadcast them
+    slots = draw_slots(targets, block, shard_blocks, seed).hint("merge")
     found = _pieces(sizes, targets, block).join(slots, ["number", "block"])
     n = F.least("last", "words") - F.col("first")
     return found.where(n > 0).select("shard", "number", "slot", "first", "row", "doc_id", "mark", "offset", n.alias("n_words"))

@@ -7,6 +7,7 @@ the tokens up to there form a group; tokens of ``a`` and ``b`` whose bytes overl
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
-from staywatch.llm.chunks import ChunkEncoder, in_groups
+from staywatch.llm.byte_bpe import PATTERN
+from staywatch.llm.chunks import in_groups
 from staywatch.llm.corpus import frequent, saved, texts
-from staywatch.llm.token_store import default_tokenizer, text_encoder
-
-_CHANGED = 0xFFFFFFFF
-"""Stands for a part of a text whose tokens don't spell it."""
-
+from staywatch.llm.token_store import default_tokenizer
 
 def default_pieces() -> str:
     """Piece model in the folder that ``TOKENIZER_DIR`` names."""
@@ -39,52 +39,45 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def token_bytes(tokenizer: str) -> list[bytes]:
-    """The bytes of each id of a byte-level vocabulary."""
-    from tokenizers import Tokenizer
-
-    letters, model = _byte_of_letter(), Tokenizer.from_file(tokenizer)
-    entries = [model.id_to_token(k) or "" for k in range(model.get_vocab_size())]
-    return [bytes(letters[c] for c in e) if all(c in letters for c in e) else e.encode() for e in entries]
+def byte_vocabulary(tokenizer: str) -> tuple[Encoding, list[bytes]]:
+    """An encoder with the vocabulary file ``tokenizer``, in which ids rise with the order of merges, and the bytes of each id."""
+    letters = _byte_of_letter()
+    with open(tokenizer, encoding="utf-8") as file:
+        held = json.load(file)
+    special = {token["id"] for token in held["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, entry)): k for entry, k in held["model"]["vocab"].items() if k not in special}
+    spelled = [b""] * (max(ranks.values()) + 1)
+    for token, k in ranks.items():
+        spelled[k] = token
+    return Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), spelled
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(model: str) -> tuple[ChunkEncoder, list[bytes]]:
-    """An encoder with a piece model for texts after one added blank, and the bytes of each id."""
-    from sentencepiece import SentencePieceProcessor
-
+def piece_vocabulary(model: str) -> tuple[SentencePieceProcessor, list[bytes]]:
+    """The piece model in the file ``model``, and the bytes of each id."""
     pieces = SentencePieceProcessor(model_file=model)
-    spelled = [bytes([int(p[3:5], 16)]) if pieces.is_byte(k) else p.replace("▁", " ").encode()
-               for k, p in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
-    blank = pieces.piece_to_id("▁")
-
-    def encode(parts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        order = list(parts)
-        # the library adds the first blank itself, but not to an empty text
-        found = pieces.encode([part[1:] for part in order], num_threads=1)
-        for k, part in enumerate(order):
-            if part == " ":
-                found[k] = [blank]
-            if b"".join(map(spelled.__getitem__, found[k])) != part.encode("utf-8", "replace"):
-                found[k] = [_CHANGED]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return order, np.fromiter((i for ids in found for i in ids), "<u4", int(sizes.sum())), sizes
-
-    # pieces of several blanks exist, so only single blanks between other characters are places to cut
-    return ChunkEncoder(encode, keep=300_000, whole="  "), spelled
+    return pieces, [bytes([int(p[3:5], 16)]) if pieces.is_byte(k) else p.replace("▁", " ").encode()
+                    for k, p in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
 
 
 def encode_both(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     """``doc_id`` and the ids ``a`` and ``b`` (binary: little-endian unsigned 32-bit) of each text with a blank before it.
 
-    Both are empty for a null or empty text, and where either library's tokens don't spell the text.
+    Both are empty for a null or empty text, and where either's tokens don't spell the text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (left, _), (right, _) = text_encoder(tokenizer), piece_encoder(pieces)
-        for part, held in in_groups(batches, 4_000_000):
-            held = [" " + text if text else "" for text in held]
-            pairs = [(b"", b"") if (b == _CHANGED).any() else (a.tobytes(), b.tobytes()) for a, b in zip(left(held), right(held))]
+        (left, a_bytes), (right, b_bytes) = byte_vocabulary(tokenizer), piece_vocabulary(pieces)
+
+        def both(text: str, b: list[int]) -> tuple[bytes, bytes]:
+            text = f" {text}"
+            a, raw = left.encode_to_numpy(text, disallowed_special=()), text.encode("utf-8", "replace")
+            if not b or b"".join(map(a_bytes.__getitem__, a.tolist())) != raw or b"".join(map(b_bytes.__getitem__, b)) != raw:
+                return b"", b""
+            return a.astype("<u4").tobytes(), np.array(b, "<u4").tobytes()
+
+        for part, held in in_groups(batches):
+            pairs = map(both, held, right.encode(held, num_threads=1))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, pa.binary()) for x in zip(*pairs))], ["doc_id", "a", "b"])
 
     return texts(docs).mapInArrow(run, T.StructType([
@@ -228,7 +221,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, pieces: str | No
     """
     spark = docs.sparkSession
     tokenizer, pieces = tokenizer or default_tokenizer(), pieces or default_pieces()
-    a_sizes, b_sizes = (np.array([len(x) for x in spelled], np.int64) for spelled in (token_bytes(tokenizer), piece_encoder(pieces)[1]))
+    a_sizes, b_sizes = (np.array([len(x) for x in spelled], np.int64) for _, spelled in (byte_vocabulary(tokenizer), piece_vocabulary(pieces)))
     encoded = saved(encode_both(docs, tokenizer, pieces).withColumn("row", F.monotonically_increasing_id()), "both_tokens")
     links = count_links(encoded, a_sizes, b_sizes)
     often = frequent(links, common).toArrow().sort_by("code")

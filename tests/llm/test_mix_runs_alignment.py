@@ -40,9 +40,9 @@ def test_targets_stop_at_their_limit_and_reshare_the_excess(spark):
 
 def test_every_key_permutes_all_indices(spark):
     for n in (1, 2, 7, 64, 1000):
-        rows = spark.range(n).crossJoin(spark.range(3).withColumnRenamed("id", "key"))
+        rows = spark.range(3 * n).selectExpr("id div 3 as id", "id % 3 as key")
         moved = rows.select("key", "id", source_mix.shuffled(F.col("id"), F.lit(n), F.col("key")).alias("to"))
-        assert moved.where("to between 0 and %d" % (n - 1)).groupBy("key").agg(F.count_distinct("to").alias("n")).where(f"n = {n}").count() == 3
+        assert moved.where(f"to between 0 and {n - 1}").groupBy("key").agg(F.count_distinct("to").alias("n")).where(f"n = {n}").count() == 3
     assert moved.where("id = to").count() < 30
 
 
@@ -141,7 +141,7 @@ def test_alignment_equals_plain_comparison_of_all_tokens(spark):
     rng = random.Random(4)
     parts = [" ", " ", "  ", "    ", "\n", "\t", "a", "the", " of", "ß", "日本", "9", "½", "!!", "🎉", "<s>", "<0x41>", "<|endoftext|>", "\0", "▁", "ing", " ि"]
     texts = ["".join(rng.choice(parts[: rng.choice([19, 22])]) for _ in range(rng.randint(0, 30))) for _ in range(300)] + ODD
-    spelled = token_alignment.token_bytes(token_store.default_tokenizer())
+    _, spelled = token_alignment.byte_vocabulary(token_store.default_tokenizer())
     want, counts = [], Counter()
     for text in texts:
         a = library.encode(f" {text}", add_special_tokens=False).ids if text else []

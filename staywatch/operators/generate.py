@@ -14,7 +14,7 @@ number of tasks produces the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions import codec
@@ -31,20 +31,23 @@ ROWS_PER_SLICE = 200_000
 
 def burst_slices(plans: DataFrame, slice_rows: int = ROWS_PER_SLICE, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (plan, partition, burst, slice of at most ``slice_rows`` rows); plans without any have none."""
-    count = lambda name: F.greatest(F.col(name), F.lit(0))
-    numbers = lambda n: F.slice(F.sequence(F.lit(0), n), 1, n)  # 0 to n - 1, none for n = 0
-    return (
-        plans.select(
-            "plan_id", "seed", "start_at", "period_s", "burst_rows", *carry,
-            F.explode(numbers(count("partitions"))).alias("partition"),
-            "bursts",
-        )
-        .select("*", F.explode(numbers(count("bursts"))).alias("burst"))
-        .select(
-            "*",
-            F.explode(numbers(F.ceil(count("burst_rows") / F.lit(slice_rows)).cast("int"))).alias("slice"),
-        )
-    )
+    return slices_of_bursts(plans.select("*", F.explode(_numbers(_count("bursts"))).alias("burst")), slice_rows, carry)
+
+
+def slices_of_bursts(bursts: DataFrame, slice_rows: int = ROWS_PER_SLICE, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The slices, in every partition, of plans with a column ``burst``."""
+    partitions = bursts.select("plan_id", "seed", "start_at", "period_s", "burst_rows", *carry, "burst",
+                               F.explode(_numbers(_count("partitions"))).alias("partition"))
+    return partitions.select("*", F.explode(_numbers(F.ceil(_count("burst_rows") / F.lit(slice_rows)).cast("int"))).alias("slice"))
+
+
+def _count(name: str) -> Column:
+    return F.greatest(F.col(name), F.lit(0))
+
+
+def _numbers(n: Column) -> Column:
+    """Array of 0 to n - 1, empty for n = 0."""
+    return F.slice(F.sequence(F.lit(0), n), 1, n)
 
 
 def rows_of_slices(slices: DataFrame, slice_rows: int = ROWS_PER_SLICE, carry: tuple[str, ...] = ()) -> DataFrame:

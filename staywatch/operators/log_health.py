@@ -29,18 +29,11 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     """Producer retries: the same non-null key and value again at a later offset of
     the same partition, within ``within_s`` seconds in either direction.
 
-    The original is the greatest such earlier offset. Exact steps, none
-    of which forms all pairs of a group of identical messages:
-
-    0. Messages without an identical message nearby in time are set aside by a
-       grouped count of content hashes per time bucket.
-    1. The previous identical message in offset order (found with the chunked
-       ordered helper, so a very common payload is never one window
-       partition). When it lies within the time limit it is the answer, since
-       no earlier offset can be greater.
-    2. The few messages whose previous identical message is further away in
-       time are matched by a band join against identical messages in their own
-       and the two neighbouring time buckets only.
+    The original is the greatest such earlier offset. Messages without an identical message nearby in time are set
+    aside first, by a grouped count of content hashes per time bucket of ``within_s`` seconds. Identical messages of one
+    bucket are all near each other, so the one before in offset order is a candidate. A greater offset can only come
+    from a neighbouring bucket and must lie between these two; every message lies between two such neighbours in either
+    bucket beside its own, so the comparisons grow with the number of messages, not with its square.
     """
     width = within_s * 1_000_000
     content = ["topic", "partition", "key", "value"]
@@ -69,34 +62,19 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     # checkpointed once to the shared checkpoint folder.
     work_dir(log.sparkSession)
     msgs = every.join(around, ["_h", "_bucket"], "left_semi").drop("_h", "_bucket").checkpoint()
-    with_prev = ordered.prefix_max_before(
-        msgs.withColumn("_at", F.struct("offset", "_us")), content, "offset", "_at", "_prev", OFFSET_CHUNK
-    ).drop("_at")
-    has_prev = with_prev.where(F.col("_prev").isNotNull())
-    near = F.abs(F.col("_us") - F.col("_prev._us")) <= F.lit(width)
-    direct = has_prev.where(near).select(
-        *IDENTITY,
-        F.col("_prev.offset").alias("original_offset"),
-        (F.col("_us") - F.col("_prev._us")).alias("gap_us"),
-    )
-    probes = has_prev.where(~near).withColumn("_bucket", ordered.chunk_of(F.col("_us"), width))
-    candidates = msgs.select(
-        *content,
-        F.col("offset").alias("_o_offset"),
-        F.col("_us").alias("_o_us"),
-        F.explode(F.array(*[ordered.chunk_of(F.col("_us"), width) + d for d in (-1, 0, 1)])).alias("_bucket"),
-    )
-    pairs = probes.join(candidates, [*content, "_bucket"]).where(
-        (F.col("_o_offset") < F.col("offset")) & (F.abs(F.col("_us") - F.col("_o_us")) <= F.lit(width))
-    )
-    banded = pairs.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct("_o_offset", "_o_us", "_us"), "_o_offset").alias("_orig")
-    ).select(
-        *IDENTITY,
-        F.col("_orig._o_offset").alias("original_offset"),
-        (F.col("_orig._us") - F.col("_orig._o_us")).alias("gap_us"),
-    )
-    return direct.unionByName(banded)
+    beside = msgs.withColumn("_bucket", ordered.chunk_of(F.col("_us"), width)).select(
+        *content, "offset", "_us", F.explode(F.array(*[F.struct((F.col("_bucket") + d).alias("_bucket"), F.lit(d == 0).alias("_own")) for d in (-1, 0, 1)])).alias("_b")
+    ).select(*content, "offset", "_us", "_b.*")
+    own = F.when(F.col("_own"), F.struct("offset", "_us"))
+    earlier = Window.partitionBy(*content, "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    placed = beside.withColumns({"_prev": F.max(own).over(earlier), "_gap": F.count(own).over(earlier)})
+    between = placed.where(~F.col("_own")).select(*content, "_bucket", "_gap", F.struct("offset", "_us").alias("_other"))
+    near = F.abs(F.col("_us") - F.col("_other._us")) <= width
+    found = placed.where("_own").join(between, [*content, "_bucket", "_gap"], "left").groupBy("topic", "partition", "offset", "_us", "_prev").agg(
+        F.max(F.when(near, F.col("_other"))).alias("_other"))
+    original = F.greatest("_prev", "_other")
+    return found.where(original.isNotNull()).select(
+        *IDENTITY, original["offset"].alias("original_offset"), (F.col("_us") - original["_us"]).alias("gap_us"))
 
 
 def late_messages(log: DataFrame, max_delay_s: int = 60) -> DataFrame:

@@ -99,3 +99,36 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_s: int,
         )
         .drop("_session")
     )
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str, width: int) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``keys`` up to this row's ``order``, ties included.
+
+    ``width`` bounds the order range handled by one window partition, as in :func:`prefix_max_before`.
+    """
+    chunked = df.withColumn("_chunk", chunk_of(F.col(order), width))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunked.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_sum")).withColumn("_carry", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in [*keys, "_chunk"]], "_carry")
+    condition = [chunked[k].eqNullSafe(carry[f"_c_{k}"]) for k in [*keys, "_chunk"]]
+    local = Window.partitionBy(*keys, "_chunk").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    return chunked.join(carry, condition).withColumn(out, F.col("_carry") + F.sum(value).over(local)).drop(
+        "_chunk", "_carry", *[f"_c_{k}" for k in [*keys, "_chunk"]])
+
+
+def exact_percentile(df: DataFrame, keys: list[str], value: str, percent: int, out: str) -> DataFrame:
+    """``keys`` and ``out``: the least ``value`` (a long, not null) of the group that at least ``percent`` % of its rows don't exceed.
+
+    Values are counted in ranges of 2^24, then 2^12 inside the range that holds the wanted rank, then one
+    by one, so a group of any size is never sorted or held in one task. ``df`` is read three times.
+    """
+    found = df.groupBy(*keys).agg(F.expr(f"(count(*) * {percent} + 99) div 100").alias("_rank")).withColumn("_in", F.lit(0).cast("long"))
+    narrower = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    for shift, last in ((24, 63), (12, 24), (0, 12)):
+        inside = F.lit(0).cast("long") if last == 63 else F.shiftright(value, last)
+        counts = df.withColumn("_in", inside).join(found, [*keys, "_in"]).groupBy(
+            *keys, "_rank", F.shiftright(value, shift).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+        counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(narrower), F.lit(0)))
+        found = counts.where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_n"))).select(
+            *keys, (F.col("_rank") - F.col("_before")).alias("_rank"), F.col("_part").alias("_in"))
+    return found.select(*keys, F.col("_in").alias(out))

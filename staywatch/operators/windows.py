@@ -121,17 +121,16 @@ def alert_latency(messages: DataFrame, sessions: DataFrame, delays_s: tuple[int,
     """
     check_window(window_s, slide_s)
     slot = F.floor(F.unix_micros("timestamp") / (slide_s * 1_000_000))
-    # one row for each slide of event time, so the running minimum stays small
     landed = messages.groupBy(slot.alias("slot")).agg(F.min("landed_at").alias("landed_at"))
-    onwards = Window.orderBy("slot").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    landed = landed.select("slot", F.min("landed_at").over(onwards).alias("emitted_at"))
-    since = Window.orderBy("slot").rowsBetween(-1, -1)
-    reach = landed.select(F.coalesce(F.max("slot").over(since) + 1, F.lit(-(1 << 40))).alias("low"), F.col("slot").alias("high"), "emitted_at")
     parts = sessions.groupBy("name", slot.alias("slot"), "landed_at").agg(F.sum(F.col("stay_time").cast("bigint")).alias("stay"))
     parts = parts.select("name", "landed_at", "stay", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + window_s // slide_s)).alias("end"))
     ends = parts.select("end").distinct().withColumn("delay_s", F.explode(F.array(*[F.lit(d) for d in delays_s])))
+    # Due times and landing times in one order, in which the first message to land from a slot on is a running minimum.
+    # There is one row for each slide of event time, and one for each window end and delay.
     due = F.col("end") + (F.col("delay_s") / slide_s).cast("bigint")
-    emitted = ends.join(reach, (due >= F.col("low")) & (due <= F.col("high")), "left").select("end", "delay_s", "emitted_at")
+    onwards = Window.orderBy("slot").rangeBetween(0, Window.unboundedFollowing)
+    both = landed.unionByName(ends.select(due.alias("slot"), "end", "delay_s"), allowMissingColumns=True)
+    emitted = both.select("end", "delay_s", F.min("landed_at").over(onwards).alias("emitted_at")).where(F.col("end").isNotNull())
     emitted = emitted.groupBy("end").agg(F.collect_list(F.struct("delay_s", "emitted_at")).alias("runs"))
     in_time = F.sum(F.when(F.col("landed_at") <= F.col("run.emitted_at"), F.col("stay")))
     totals = parts.join(emitted, "end").select("name", "landed_at", "stay", "end", F.explode("runs").alias("run")).groupBy(

@@ -38,13 +38,12 @@ def burst_stream(spark: SparkSession, plans: DataFrame, tick_s: int, slice_rows:
                  tasks: int | None = None, ticks_per_batch: int = 1) -> DataFrame:
     """Session rows of every burst, released at the burst's tick.
 
-    The burst slices of all plans form a static table joined to the tick
-    stream; each tick's slices are spread over ``tasks`` tasks before their
-    rows are generated.
+    A plan's burst is due at every ``period_s / tick_s``-th tick until its last one. The plans join the ticks by
+    that step, a number that few plans share, so a micro-batch makes only the bursts that are due; their
+    slices are spread over ``tasks`` tasks before the rows are generated.
     """
-    slices = generate.burst_slices(plans, slice_rows).withColumn(
-        "tick", (F.col("burst") * F.col("period_s") / F.lit(tick_s)).cast("bigint")
-    )
+    plans = plans.withColumn("step", (F.col("period_s") / F.lit(tick_s)).cast("bigint"))
+    steps = sorted(row[0] for row in plans.select("step").distinct().collect())
     ticks = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", ticks_per_batch)
@@ -53,7 +52,9 @@ def burst_stream(spark: SparkSession, plans: DataFrame, tick_s: int, slice_rows:
         .select(F.col("value").alias("tick"))
     )
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    due = ticks.join(slices, "tick").drop("tick").repartition(n)
+    due = ticks.withColumn("step", F.explode(F.array(*[F.lit(step).cast("bigint") for step in steps]))).where("tick % step = 0")
+    bursts = due.join(plans, "step").withColumn("burst", (F.col("tick") / F.col("step")).cast("int")).where("burst < bursts")
+    due = generate.slices_of_bursts(bursts, slice_rows).repartition(n)
     return generate.rows_of_slices(due, slice_rows)
 
 

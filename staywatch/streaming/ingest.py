@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staywatch.operators import messages
 from staywatch.operators.offsets import next_offsets
 from staywatch.operators import sessions as S
-from staywatch.sources.tables import exists
+from staywatch.streaming.batches import add_new, landed
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None,
@@ -53,35 +53,13 @@ def start_load_stay_records(lines: DataFrame, records_path: str, quarantine_path
 def archive_writer(archive_path: str):
     """``foreachBatch`` function landing messages in the archive, one row per identity.
 
-    The batch is de-duplicated, then anti-joined against the archive
-    partitions (topic, day) it touches; only new messages are appended. Replays
-    and reruns therefore add nothing, and every row keeps its input columns.
+    The archive has a folder for each topic and day. Of the stored messages only those in the
+    folders of the batch are looked at. Replays and reruns add nothing, and every row keeps its input columns.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = messages.with_day(messages.distinct_messages(batch)).persist()
-        try:
-            keys = ["topic", "day", "partition", "offset"]
-            if exists(spark, archive_path):
-                touched = fresh.select("topic", "day").distinct().collect()
-                stored = spark.read.schema(fresh.schema).parquet(archive_path)
-                if touched:
-                    wanted = F.lit(False)
-                    for row in touched:
-                        wanted = wanted | ((F.col("topic") == row.topic) & (F.col("day") == row.day))
-                    stored = stored.where(wanted)
-                else:
-                    stored = stored.limit(0)
-                new = fresh.join(stored.select(*keys), keys, "left_anti")
-            else:
-                new = fresh
-            # Rebalance by the table's partition columns: each (topic, day) is
-            # written by few tasks (a large one is split by adaptive execution),
-            # instead of every task writing a small file into every folder.
-            new.hint("rebalance", "topic", "day").write.mode("append").partitionBy("topic", "day").parquet(archive_path)
-        finally:
-            fresh.unpersist()
+        with landed(messages.with_day(messages.distinct_messages(batch))) as fresh:
+            add_new(fresh, archive_path, messages.IDENTITY, ["topic", "day"])
 
     return land
 
@@ -99,21 +77,21 @@ def start_archive(log: DataFrame, archive_path: str, checkpoint: str, trigger: d
 CONSUMED_SCHEMA = "topic string, partition int, offset bigint, key int, value string"
 
 
-def once_writer(sink_path: str, schema: str, prepare: Callable[[DataFrame], DataFrame]):
+OFFSET_BLOCK = 1_000_000
+"""Offsets of a partition in one folder of a consumer's output."""
+
+
+def once_writer(sink_path: str, prepare: Callable[[DataFrame], DataFrame]):
     """``foreachBatch`` function adding ``prepare(batch)`` to a Parquet sink, each message once, however late it comes.
 
-    A message is new if the sink doesn't hold its identity yet. Of the stored messages only
-    those from the batch's least offset on are read.
+    A message is new if the sink doesn't hold its identity yet. The sink has a folder for each topic, partition and
+    block of offsets, and only the folders of the batch are looked at: a partition that lags far behind the others
+    costs no more than its own messages.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = prepare(batch)
-        least = batch.agg(F.min("offset")).first()[0]
-        if least is not None and exists(spark, sink_path):
-            stored = spark.read.schema(schema).parquet(sink_path).where(F.col("offset") >= least)
-            fresh = fresh.join(stored.select(*messages.IDENTITY), messages.IDENTITY, "left_anti")
-        fresh.write.mode("append").parquet(sink_path)
+        with landed(prepare(batch).withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK))) as fresh:
+            add_new(fresh, sink_path, messages.IDENTITY, ["topic", "partition", "block"])
 
     return land
 
@@ -128,11 +106,16 @@ def start_consumer(log: DataFrame, sink_path: str, checkpoint: str, trigger: dic
     return (
         log.writeStream.option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .foreachBatch(once_writer(sink_path, CONSUMED_SCHEMA, consumed))
+        .foreachBatch(once_writer(sink_path, consumed))
         .start()
     )
 
 
+def read_consumed(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Every message that a consumer handed on."""
+    return spark.read.schema(CONSUMED_SCHEMA).parquet(sink_path).select("topic", "partition", "offset", "key", "value")
+
+
 def read_positions_of(spark: SparkSession, sink_path: str) -> DataFrame:
     """Read positions of a consumer: next offset per topic partition of what it processed."""
-    return next_offsets(spark.read.schema(CONSUMED_SCHEMA).parquet(sink_path))
+    return next_offsets(read_consumed(spark, sink_path))

@@ -7,6 +7,7 @@ import pytest
 
 from compare import assert_same, duck
 from staywatch.operators import sessions as S
+from staywatch.plans import delivery_reports as V
 from staywatch.plans import log_reports as L
 from staywatch.plans import record_reports as R
 from staywatch.plans import text_reports as T
@@ -67,6 +68,9 @@ PAIRS = [
     (L.key_partition_mismatch_table, L.KEY_PARTITION_MISMATCH_SQL),
     (L.topic_retention_report_table, L.TOPIC_RETENTION_REPORT_SQL),
     (L.consumer_group_summary_table, L.CONSUMER_GROUP_SUMMARY_SQL),
+    (V.consumption_delay_table, V.CONSUMPTION_DELAY_SQL),
+    (V.lost_unread_messages_table, V.LOST_UNREAD_MESSAGES_SQL),
+    (V.daily_peak_online_table, V.DAILY_PEAK_ONLINE_SQL),
 ]
 
 

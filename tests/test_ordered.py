@@ -108,3 +108,35 @@ def test_partition_coverage_edges(spark):
     got = {r.topic: (r.declared, r.seen, r.out_of_range, r.empty)
            for r in log_health.partition_coverage(log, catalog).collect()}
     assert got == {"a": (4, 4, 2, 2), "empty": (2, 0, 0, 2), "undeclared": (None, 1, None, None)}
+
+
+def test_retries_of_producers_with_different_clocks(spark):
+    from staywatch.operators import log_health
+
+    rng, base = random.Random(7), dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    # Made-up identical messages whose times jump between three clocks, in offset order.
+    rows = [(k, base + dt.timedelta(milliseconds=100 * k + rng.choice([0, 1900, 9000]) + rng.randint(0, 1500)), rng.choice([b"a,female,1", b"b,male,2"])) for k in range(300)]
+    df = spark.createDataFrame(
+        [("t", 0, o, ts, 0, bytearray(b"\0\0\0\0"), bytearray(v)) for o, ts, v in rows],
+        "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary")
+    got = {r.offset: (r.original_offset, r.gap_us) for r in log_health.retry_duplicates(df).collect()}
+    want = {}
+    for o, ts, v in rows:
+        near = [(p, ts - t) for p, t, w in rows if w == v and p < o and abs(ts - t) <= dt.timedelta(seconds=2)]
+        if near:
+            want[o] = (max(near)[0], max(near)[1] // dt.timedelta(microseconds=1))
+    assert got == want and len(want) > 200
+
+
+def test_running_totals_and_percentiles_match_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice("ab"), rng.randrange(-50, 50), rng.choice([1, -3, 7, 10**9, -(2**40), 2**40 + rng.randrange(9000)])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, at long, v long")
+    for width in (1, 7, 1000):
+        got = ordered.running_total(df, ["k"], "at", "v", "total", width).collect()
+        assert sorted(map(tuple, got)) == sorted((k, at, v, sum(w for j, b, w in rows if j == k and b <= at)) for k, at, v in rows)
+    for percent in (1, 50, 95, 100):
+        got = {r.k: r.p for r in ordered.exact_percentile(df, ["k"], "v", percent, "p").collect()}
+        for key in "ab":
+            values = sorted(v for k, _, v in rows if k == key)
+            assert got[key] == values[-(-len(values) * percent // 100) - 1]

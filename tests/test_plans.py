@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from staywatch.operators import sessions as S
 from staywatch.plans import log_reports as L
 from staywatch.plans import record_reports as R
 from staywatch.plans import text_reports as T
@@ -63,7 +64,7 @@ def test_daily_job_pushes_the_day_into_the_scan(spark, small, scratch_dir):
 
 def test_strict_parse_is_not_pruned_by_a_count(spark, small):
     with pytest.raises(Exception):
-        T.parse_sessions_table(spark, small).count()
+        S.parse_sessions(T.lines_table(spark, small)).count()
 
 
 def test_ordered_reports_never_window_a_whole_hot_key(spark, small):

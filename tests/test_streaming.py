@@ -217,6 +217,26 @@ def test_consumer_resumes_and_hands_each_message_once(spark, scratch_dir):
     assert ingest.read_positions_of(spark, out).first().next_offset == 5
 
 
+def test_consumer_reads_only_the_folders_of_its_batch(spark, scratch_dir):
+    import shutil
+
+    out = os.path.join(scratch_dir, "out")
+    land = ingest.once_writer(out, ingest.consumed)
+    message = lambda partition, offset: ("stay.web", partition, offset, _at(offset), 0, None, bytearray(b"a,female,1"))
+    batch = lambda *rows: spark.createDataFrame([message(*r) for r in rows], MESSAGE_LOG)
+    land(batch((0, 5), (1, 7_000_000)), 0)
+    # made unreadable for this test: a partition's earlier block must not be opened for later offsets
+    folder = os.path.join(out, "topic=stay.web", "partition=1", "block=7")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(folder, name), os.path.join(scratch_dir, name))
+            with open(os.path.join(folder, name), "wb") as file:
+                file.write(b"not parquet")
+    land(batch((0, 5), (0, 6), (1, 8_000_000)), 1)
+    with pytest.raises(Exception):
+        land(batch((1, 7_000_001)), 2)
+
+
 def test_read_positions_ignore_order_and_repeats(spark, scratch_dir):
     src, table = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "pos")
     commits = [("g", "t", 0, 10, _at(5), "m"), ("g", "t", 0, 7, _at(9), "m"), ("g", "t", 0, 10, _at(3), "m")]
@@ -245,6 +265,20 @@ def test_paced_stream_equals_generated_rows(spark, scratch_dir):
     assert len(streamed) == 2 * 3 * 50 + 4 * 7
 
 
+def test_generator_keeps_its_pace(spark, scratch_dir):
+    import time
+
+    plans = spark.createDataFrame(
+        [(1, "stay.web", 1, 4, 5, 2, 42, _at(0)), (2, "stay.tv", 2, 2, 3, 4, 9, _at(100))],
+        "plan_id bigint, topic string, partitions int, bursts int, burst_rows int, period_s int, seed bigint, start_at timestamp",
+    )
+    sink, started = os.path.join(scratch_dir, "s"), time.monotonic()
+    query, last = generator.start_session_stream(spark, plans, sink, os.path.join(scratch_dir, "ck"), pace=1.0)
+    generator.run_until_batch(query, last, timeout_s=120)
+    assert last == 3 and time.monotonic() - started >= 3 * 2 - 2  # the first trigger may start within its interval
+    assert sorted(spark.read.parquet(sink).collect()) == sorted(generate.generate_sessions(plans).collect())
+
+
 def test_publish_alert_messages(spark, scratch_dir):
     rows = [(_at(0), _at(3600), "a", 4000)]
     src = os.path.join(scratch_dir, "alerts")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywatch.operators import delivery, presence
+from staywatch.operators import delivery, names, presence
 from staywatch.operators.messages import distinct_sessions
 from staywatch.plans.log_reports import catalog_table, commits_table, log_table
 from staywatch.sinks import messages as message_sink
@@ -67,18 +67,15 @@ def lost_unread_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored messages to a topic keyed by user, in a message log of their own; returns what was published where."""
-    path = run_dir(spark, "republish_by_user")
-    delivery.keyed_by_user(log_table(spark, data_dir), USER_TOPIC, USER_PARTITIONS).write.parquet(f"{path}/numbered")
-    numbered = spark.read.parquet(f"{path}/numbered")
-    publish_by_user(numbered, message_sink.log_sink(f"{path}/published"))
-    return numbered
+    """Write the stored messages to the log of a topic keyed by user, each with its partition and offset."""
+    path = run_dir(spark, f"republished/{USER_TOPIC}")
+    delivery.keyed_by_user(log_table(spark, data_dir), USER_TOPIC, USER_PARTITIONS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def publish_by_user(numbered: DataFrame, sink: dict) -> None:
-    """Send numbered messages to their partitions in the order of their offsets."""
-    ordered = numbered.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-    message_sink.write_messages(ordered, sink)
+def send_by_user(log: DataFrame, sink: dict, partitions: int = USER_PARTITIONS) -> None:
+    """Send a log written by :func:`republish_by_user_job` to a cluster; one writer for each partition keeps its order."""
+    message_sink.write_messages(log.repartition(partitions, "partition").sortWithinPartitions("partition", "offset"), sink)
 
 
 def daily_peak_online_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +86,13 @@ def daily_peak_online_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users online on several topics at once, per day."""
     return presence.shared_accounts(distinct_sessions(log_table(spark, data_dir), keep=["topic", "timestamp"]))
+
+
+def user_profiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user with its segment, and the stay that exact segment filters miss."""
+    return names.user_profiles(distinct_sessions(log_table(spark, data_dir)))
+
+
+def similar_user_names_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names one typing error apart, with the messages and stay of both."""
+    return names.similar_names(distinct_sessions(read_table(spark, data_dir, "message_log_clean")))

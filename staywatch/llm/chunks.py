@@ -20,28 +20,39 @@ class ChunkEncoder:
     beside any other character then starts a piece, so texts can be cut there. A text in
     which a blank stands between white space isn't cut.
 
-    At most about ``keep`` parts are remembered; forgetting them changes no result.
+    At most about ``keep`` parts are remembered. When they are too many, those that came only once are forgotten,
+    then those that came twice, and so on until half are left. Forgetting changes no result.
     """
 
     def __init__(self, encode: Callable[[set[str]], tuple[list[str], np.ndarray, np.ndarray]], keep: int = 1_000_000):
         self.encode, self.keep = encode, keep
-        self._forget()
+        self.place, self.ids, self.ends, self.times = {}, np.empty(0, "<u4"), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
-    def _forget(self) -> None:
-        self.place, self.ids, self.ends = {}, np.empty(0, "<u4"), np.zeros(1, np.int64)
+    def _forget(self, room: int) -> None:
+        """Forget the rarest parts, so that at most ``room`` are left."""
+        often = np.sort(self.times)[::-1]
+        kept = self.times > max(1, often[room] if room < len(often) else 1)
+        sizes, number = np.diff(self.ends), np.cumsum(kept) - 1
+        self.ids = self.ids[np.repeat(kept, sizes)]
+        self.ends = np.concatenate(([0], np.cumsum(sizes[kept])))
+        self.place = {part: new for (part, old), new in zip(self.place.items(), number[list(self.place.values())].tolist()) if kept[old]}
+        self.times = self.times[kept] // 2
 
     def _learn(self, parts: list[str]) -> np.ndarray:
         """Place of each part among those remembered."""
         missing = {p for p in parts if p not in self.place}
-        if len(self.place) + len(missing) > self.keep:
-            self._forget()
-            missing = set(parts)
+        if self.place and len(self.place) + len(missing) > self.keep:
+            self._forget(max(0, min(self.keep // 2, self.keep - len(missing))))
+            missing = {p for p in parts if p not in self.place}
         if missing:
             order, ids, sizes = self.encode(missing)
             self.place.update(zip(order, range(len(self.place), len(self.place) + len(order))))
             self.ids = np.concatenate((self.ids, ids))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-        return np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))
+            self.times = np.concatenate((self.times, np.zeros(len(order), np.int64)))
+        found = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))
+        self.times[found] += 1
+        return found
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         held = pa.array(texts, pa.string())

@@ -58,14 +58,17 @@ def pattern_spans(text: str) -> list[tuple[Span, str]]:
 
 def spans(text: str, formats: list[FormatAutomaton]) -> list[Span]:
     """All spans of a text by start and kind: those of the patterns, and other strings that an automaton accepts."""
-    found = [span for span, _ in pattern_spans(text)]
+    base = [span for span, _ in pattern_spans(text)]
+    found, k, reached = [], 0, 0  # spans before number k start before the run; they reach up to this character
     for at, word in _long_words(text, _LEAST):
         for m in _RUN.finditer(word):
             start, end = at + m.start(), at + m.end()
-            if end - start >= _LEAST and not any(s < end and start < e for s, _, e in found):
-                if any(f.accepts(m[0]) for f in formats):
-                    found.append((start, 3, end))
-    return sorted(found)
+            while k < len(base) and base[k][0] < end:
+                reached = max(reached, base[k][2])
+                k += 1
+            if end - start >= _LEAST and reached <= start and any(f.accepts(m[0]) for f in formats):
+                found.append((start, 3, end))
+    return sorted(base + found)
 
 
 def learn_formats(docs: DataFrame, most: int = 3000, longest: int = 200) -> list[FormatAutomaton]:

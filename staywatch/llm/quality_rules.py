@@ -115,6 +115,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, learn: Column, most: int =
 
     ``most`` bounds the labelled rows, chosen by the hash of their id; null labels are left out.
     """
-    chosen = labels.where(learn & F.col("label").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    stats = docs.select("doc_id", statistics(docs["text"]).alias("stats"))
-    return fit_rules(saved(stats.join(chosen, "doc_id").select("stats", "label").coalesce(8), "labelled_statistics"))
+    chosen = saved(labels.where(learn & F.col("label").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "chosen_labels")
+    # at most ``most`` labels go to every task, and statistics are computed for their documents only
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return fit_rules(saved(rows.select(statistics(F.col("text")).alias("stats"), "label").coalesce(8), "labelled_statistics"))

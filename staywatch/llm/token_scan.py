@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.llm.corpus import saved
 
 
+def _read(path: str, start: int, size: int) -> bytes:
+    """Up to ``size`` bytes of a file from byte ``start`` on."""
+    local = path.removeprefix("file:")
+    files, name = (LocalFileSystem(), re.sub("^/+", "/", local)) if local != path or "://" not in path else FileSystem.from_uri(path)
+    with files.open_input_file(name) as file:
+        return file.read_at(size, start)
+
+
 def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2, block_ids: int = 1 << 20) -> DataFrame:
     """``document`` and ``n_tokens`` for every document in the files at ``path``.
 
@@ -22,19 +32,19 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
 
     Each block is searched alone. It reports its separators, the ids before the first and after the
     last, and the lengths between; running sums of the separators then number the
-    documents, and the parts of a document that was cut are added up. A file may have up
-    to 2 GB and passes through a task whole, its blocks one by one.
+    documents, and the parts of a document that was cut are added up. Tasks share the blocks and read only their
+    bytes, so a file may have any size. ``path`` must lie where all machines and the Arrow library can open it:
+    a shared folder, HDFS or an object store.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
     size = block_ids * width
-    last = F.floor((F.length("content") - 1) / size)
-    blocks = files.select("path", "content", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")).select(
-        "path", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("ids"))
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
+    blocks = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block"))
+    tasks = max(spark.sparkContext.defaultParallelism, blocks.count() // 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                ids = np.frombuffer(batch.column("ids")[k].as_buffer(), f"<u{width}")
+                ids = np.frombuffer(_read(batch.column("path")[k].as_py(), batch.column("block")[k].as_py() * size, size), f"<u{width}")
                 at = np.flatnonzero(ids == separator)
                 head, tail = (at[0], len(ids) - 1 - at[-1]) if len(at) else (len(ids), 0)
                 yield pa.RecordBatch.from_arrays(
@@ -42,7 +52,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
                      pa.array([tail], pa.int64()), pa.array([np.diff(at) - 1], pa.list_(pa.int64()))],
                     ["path", "block", "separators", "head", "tail", "between"])
 
-    found = saved(blocks.mapInArrow(
+    found = saved(blocks.repartition(tasks).mapInArrow(
         run, "path string, block bigint, separators bigint, head bigint, tail bigint, between array<bigint>"), "separators")
     earlier = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
     # one row for each file

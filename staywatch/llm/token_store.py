@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staywatch.llm.chunks import ChunkEncoder, in_groups
-from staywatch.llm.corpus import texts
+from staywatch.llm.corpus import saved, texts
 from staywatch.llm.elias_fano import EliasFano
 
 _WORD = re.compile(r" ?\S+")
@@ -73,7 +73,7 @@ def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
         sizes = np.concatenate((np.diff(ends, prepend=-1) - 1, np.array([len(r) for r in rest], np.int64)))
         return words + others, np.concatenate((np.delete(ids, ends), *rest)), sizes
 
-    return ChunkEncoder(encode, keep=500_000), model.get_vocab_size()
+    return ChunkEncoder(encode), model.get_vocab_size()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 0, shard_ids: int = 2_000_000) -> None:
@@ -126,9 +126,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` (binary: little-endian unsigned 32-bit, the end id included)."""
     shards = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row for each written part
-    parts = shards.groupBy("part").agg(F.sum(F.length("ids") / F.col("width")).cast("long").alias("n")).select(
-        F.col("part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # One row for each written part, stored: Spark then sees how small this is and leaves the ids where they are.
+    parts = saved(shards.groupBy("part").agg(F.sum(F.length("ids") / F.col("width")).cast("long").alias("n")).select(
+        F.col("part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "parts")
     placed = shards.join(parts, "part").select(
         (F.col("before") + F.col("start")).alias("start"), "doc_ids", "width", "ids", "ends")
     kind = shards.schema["doc_ids"].dataType.elementType

@@ -14,13 +14,24 @@ from staywatch.llm.corpus import in_fold, saved
 from staywatch.sources.tables import read_table, run_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't among ``ids``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number ``row`` for each row, by which rows can be dropped whatever their ids."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
-    The ids are stored first. Spark then knows their size before it chooses the join,
-    and shuffles the texts only if there are too many ids to broadcast.
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    """The texts with their row number in place of the id, as the operators take them."""
+    return numbered.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row number isn't a ``doc_id`` of ``rows``.
+
+    The numbers are stored first. Spark then knows their size before it chooses the join,
+    and shuffles the texts only if there are too many to broadcast.
     """
-    return docs.join(saved(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    dropped = saved(rows.select(F.col("doc_id").alias("row")).distinct(), "dropped")
+    return numbered.join(dropped, "row", "left_anti").drop("row")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +42,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each SimHash group; rows that share an id stay or go together."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """One document of each SimHash group. Every row counts as a document, also with a repeated or null id."""
+    rows = _numbered(docs)
+    return _without(rows, simhash.near_duplicates(_texts(rows)).where("doc_id <> component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage that copies a benchmark item."""
-    return _without(docs, decontamination.copied_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    """Documents without a passage that copies a benchmark item, whatever their ids."""
+    rows = _numbered(docs)
+    return _without(rows, decontamination.copied_passages(_texts(rows), read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staywatch.llm import suffix_tree
 from staywatch.llm.chunks import in_groups
-from staywatch.llm.corpus import saved, texts
-from staywatch.llm.suffix_tree import SuffixTree, gram_counts, grow
+from staywatch.llm.corpus import frequent, saved, texts
+from staywatch.llm.suffix_tree import TreePart
 
 _END = b"\n"
 """Stands for the end of a text among the words, none of which holds it."""
@@ -25,7 +26,7 @@ def _words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
-def corpus_counts(docs: DataFrame, depth: int, most: int = 400_000) -> tuple[DataFrame, DataFrame]:
+def corpus_counts(docs: DataFrame, most: int = 400_000) -> tuple[DataFrame, DataFrame]:
     """Counts over all of ``docs``: ``word, n`` with an end for each text, and ``gram, n`` of byte runs.
 
     Each task counts on its own and hands its counts on whenever it holds over ``most`` words.
@@ -44,9 +45,9 @@ def corpus_counts(docs: DataFrame, depth: int, most: int = 400_000) -> tuple[Dat
             for own in cut:
                 words.update(own)
             words[_END] += len(cut)
-            more = gram_counts([b" ".join(own) for own in cut], depth)
+            more = np.unique(suffix_tree.grams([b" ".join(own) for own in cut])[0], return_counts=True)
             codes, place = np.unique(np.concatenate((grams[0], more[0])), return_inverse=True)
-            grams = codes, np.bincount(place, np.concatenate((grams[1], more[1]))).astype(np.int64)
+            grams = codes, np.bincount(place, np.concatenate((grams[1], more[1])), len(codes)).astype(np.int64)
             if len(words) > most:
                 yield from rows(words, None)
                 words = Counter()
@@ -58,44 +59,39 @@ def corpus_counts(docs: DataFrame, depth: int, most: int = 400_000) -> tuple[Dat
     found = saved(texts(docs).select("text").mapInArrow(run, "word binary, gram bigint, n bigint"), "partial_counts")
     words = found.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
     grams = found.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"))
-    return saved(words, "word_counts"), grams
+    return saved(words, "word_counts"), saved(grams, "gram_counts")
 
 
-def learn_tree(grams: DataFrame, depth: int, least: float = 1e-5) -> SuffixTree:
-    """Suffix tree of the contexts that precede at least a share ``least`` of all bytes.
-
-    There are at most ``1 / least`` such contexts of each length, whatever the size of the corpus.
-    """
-    levels = grams.select("n", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("level"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram")) for k in range(depth + 1)])).alias("part"))
-    counted = saved(levels.groupBy("part.level", "part.gram").agg(F.sum("n").alias("n")), "contexts")
-    total = counted.where("level = 0").agg(F.sum("n")).first()[0] or 0
-    counted = counted.select("level", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-    often = F.sum("n").over(Window.partitionBy("level", "context"))
-    kept = counted.withColumn("often", often).where(F.col("often") >= least * total).drop("often").toArrow()
-    return grow(*(kept.column(c).to_numpy().astype(np.int64) for c in ("level", "context", "symbol", "n")), depth)
-
-
-def score_texts(docs: DataFrame, learn: Column, depth: int = 5, common: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, common: int = 200_000, least: int = 100, part_rows: int = 4_000_000) -> DataFrame:
     """Score every row of ``docs`` with models of those for which ``learn`` (over ``doc_id``) holds.
 
     Texts are compared without case (A-Z) and spacing. Returns ``doc_id``; ``n_tokens``, words and an end;
     ``n_known``, tokens that were learned; ``train_tokens``; ``base_score``, the sum of log10 smoothed
     frequencies of the tokens; ``score``, the suffix tree's log10 probability of the text and its end.
 
-    The ``common`` most frequent words are looked up in a broadcast table of that size, all
+    The tree holds every telling context that occurs ``least`` times, so it grows with the corpus. It is a stored table; texts
+    are read once for each ``part_rows`` rows of it, and each reading scores the bytes whose contexts lie in
+    that part. The ``common`` most frequent words are looked up in a broadcast table of that size, all
     others by a join, so neither the vocabulary nor a frequent word has to fit or meet in one task.
     """
     sc = docs.sparkSession.sparkContext
-    words, grams = corpus_counts(docs.where(learn), depth)
+    words, grams = corpus_counts(docs.where(learn))
     ends = F.max(F.when(F.col("word") == F.lit(bytearray(_END)), F.col("n")))
     tokens, distinct, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), ends).first()
-    often = words.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    often = frequent(words, common).toArrow()
     table = dict(zip(often.column("word").to_pylist(), often.column("n").to_pylist()))
     if ends:
         table[_END] = ends
-    model = sc.broadcast((learn_tree(grams, depth), table))
-    scored = saved(_score_rows(texts(docs), model, tokens, distinct).withColumn("row", F.monotonically_increasing_id()), "scored")
+    tree = suffix_tree.grow(grams, least)
+    first, *others = suffix_tree.parts(tree, part_rows)
+    numbered = texts(docs).withColumn("row", F.monotonically_increasing_id())
+    if others:
+        numbered = saved(numbered, "numbered")
+    model = sc.broadcast((suffix_tree.load(tree, *first), table))
+    scored = saved(_score_rows(numbered, model, tokens, distinct), "scored")
+    for part in others:
+        more = _score_part(numbered, sc.broadcast(suffix_tree.load(tree, *part))).withColumnRenamed("score", "more")
+        scored = saved(scored.join(more, "row").withColumn("score", F.col("score") + F.col("more")).drop("more"), "scored")
     weight = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (tokens + 0.1 * (distinct + 1)))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(weight).alias("rare_score"))
@@ -105,6 +101,23 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 5, common: int = 20
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
 
 
+def _tree_scores(tree: TreePart, cut: list[list[bytes]]) -> np.ndarray:
+    """The part's log10 probability of each text, given as words."""
+    codes, cuts = suffix_tree.grams([b" ".join(own) for own in cut])
+    codes, place = np.unique(codes, return_inverse=True)
+    return np.diff(np.append(0, np.cumsum(tree.log10(codes)[place]))[cuts])
+
+
+def _score_part(numbered: DataFrame, model: Broadcast) -> DataFrame:
+    """``row`` and ``score`` of every text under one part of the tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, held in in_groups(batches, 4_000_000):
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(_tree_scores(model.value, [_words(text) for text in held]))], ["row", "score"])
+
+    return numbered.mapInArrow(run, "row bigint, score double")
+
+
 def _score_rows(docs: DataFrame, model: Broadcast, tokens: int, distinct: int) -> DataFrame:
     """Scores over common words and the end, the suffix tree's score, and the words left to look up."""
 
@@ -113,7 +126,7 @@ def _score_rows(docs: DataFrame, model: Broadcast, tokens: int, distinct: int) -
         spread = tokens + 0.1 * (distinct + 1)
         logs = {word: float(np.log10((n + 0.1) / spread)) for word, n in table.items()}
         logs.setdefault(_END, float(np.log10(0.1 / spread)))
-        for part, held in in_groups(batches):
+        for part, held in in_groups(batches, 4_000_000):
             cut = [_words(text) for text in held]
             known, base, rare = [], [], []
             for own in cut:
@@ -122,12 +135,12 @@ def _score_rows(docs: DataFrame, model: Broadcast, tokens: int, distinct: int) -
                 rare.append(left)
                 known.append(len(own) - len(left) + (_END in table))
                 base.append(sum(filter(None, found), logs[_END]))
-            score = tree.score([b" ".join(own) for own in cut])
+            score = _tree_scores(tree, cut)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(own) + 1 for own in cut], pa.int64()), pa.array(known, pa.int64()),
+                [part.column("doc_id"), part.column("row"), pa.array([len(own) + 1 for own in cut], pa.int64()), pa.array(known, pa.int64()),
                  pa.array(base, pa.float64()), pa.array(score, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     return docs.mapInArrow(run, T.StructType([
-        docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+        docs.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
         T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.BinaryType()))]))

@@ -1,113 +1,119 @@
-"""Probabilistic suffix tree over bytes: contexts of different lengths that predict the next byte."""
+"""Probabilistic suffix tree over bytes: contexts of different lengths that predict the next byte.
+
+A context and the byte after it are one integer: the byte in its lowest eight bits, the last byte of the context in
+the highest eight of the rest, the one before below that, and so on. A shorter context is a longer one with its
+lower bytes cleared, so numbers in order keep all contexts with the same end together.
+"""
 
 from __future__ import annotations
 
-from collections import deque
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from staywatch.llm.corpus import saved
 
+DEPTH = 6
+"""Bytes of the longest context."""
 END = 10
 """Byte of a line feed. It stands before and after every text and never within one."""
+MASKS = [(1 << 8 * (DEPTH + 1)) - (1 << 8 * (DEPTH + 1 - k)) for k in range(DEPTH + 1)]
+"""The bits of a context of each length."""
 
 
-def streamed(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts, each after ``depth`` ends and before one, and where each text's own bytes start."""
-    data = np.frombuffer(b"".join(b"\n" * depth + t + b"\n" for t in texts), np.uint8)
-    sizes = np.array([len(t) for t in texts]) + depth + 1
-    return data, np.cumsum(sizes) - sizes + depth
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The integer of every byte of all texts and their ends, and how many there are before each text, and of all."""
+    data = np.frombuffer(b"".join(b"\n" * DEPTH + t + b"\n" for t in texts), np.uint8)
+    sizes = np.array([len(t) for t in texts], np.int64) + 1
+    code = np.zeros(max(0, len(data) - DEPTH), np.int64)
+    for k in range(DEPTH):
+        code |= data[DEPTH - 1 - k : len(data) - 1 - k].astype(np.int64) << 8 * (DEPTH - k)
+    code |= data[DEPTH:]
+    cuts = np.concatenate(([0], np.cumsum(sizes)))
+    # the line feeds before a text are context only
+    starts = cuts[:-1] + DEPTH * np.arange(len(texts))
+    return code[np.repeat(starts - cuts[:-1], sizes) + np.arange(cuts[-1])], cuts
 
 
-def gram_counts(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of ``depth`` bytes and the next one, as integers with that one lowest, and their counts."""
-    data, starts = streamed(texts, depth)
-    code = np.zeros(max(0, len(data) - depth), np.int64)
-    for k in range(depth + 1):
-        code = (code << 8) | data[k : k + len(code)]
-    own = np.ones(len(data), bool)
-    for k in range(depth):
-        own[starts - depth + k] = False
-    return np.unique(code[own[depth:]], return_counts=True)
+def grow(counted: DataFrame, least: int = 100, divergence: float = 10.0) -> DataFrame:
+    """The tree for the counts ``gram, n`` of a corpus, as a stored table.
 
+    A context is looked at if it occurs ``least`` times, however large the corpus is. It is kept if its next bytes
+    differ from those of its longest kept suffix: its count times the Kullback-Leibler divergence must reach
+    ``divergence`` nats. Its distribution is smoothed with that suffix's, weighted by the number of its different next bytes.
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The tree as an automaton: a state is the longest kept context of what was read."""
-
-    step: np.ndarray
-    log10: np.ndarray
-    column: np.ndarray
-    depth: int
-
-    def score(self, texts: list[bytes], segment: int = 512) -> np.ndarray:
-        """Log10 probability of each text and its end.
-
-        All texts are read side by side in segments; a state depends on the last
-        ``depth`` bytes only, so each segment starts that much earlier.
-        """
-        data, starts = streamed(texts, self.depth)
-        rows = -(-len(data) // segment)
-        padded = np.full(self.depth + rows * segment, self.column[END])
-        padded[self.depth : self.depth + len(data)] = self.column[data]
-        columns = int(self.column.max()) + 1
-        state = np.zeros(rows, np.int32)
-        found = np.zeros((segment, rows), np.float32)
-        first = np.arange(rows) * segment
-        for k in range(self.depth + segment):
-            at = state * columns + padded[first + k]
-            if k >= self.depth:
-                found[k - self.depth] = self.log10[at]
-            state = self.step[at]
-        total = np.concatenate(([0.0], np.cumsum(found.T.ravel(), dtype=np.float64)))
-        return total[starts + np.array([len(t) for t in texts]) + 1] - total[starts]
-
-
-def grow(level: np.ndarray, context: np.ndarray, symbol: np.ndarray, count: np.ndarray, depth: int, divergence: float = 10.0) -> SuffixTree:
-    """Build the tree from counts of ``symbol`` after each ``context`` (of ``level`` bytes, the last one lowest).
-
-    A context is kept if its next bytes differ from those of its longest kept suffix: its count times
-    the Kullback-Leibler divergence must reach ``divergence`` nats. Its distribution is smoothed
-    with that suffix's, weighted by the number of its different next bytes.
+    Returns ``level`` (the context's length), ``gram``, and ``p``, the probability of its last byte after its context. A row
+    without a byte (``whole``) holds the context's weight of its suffix, for bytes that never followed.
     """
-    kept: dict[bytes, np.ndarray] = {b"": np.full(256, 1 / 256)}
-    order = np.lexsort((context, level))
-    level, context, symbol, count = (x[order] for x in (level, context, symbol, count))
-    cuts = np.flatnonzero(np.concatenate(([True], (np.diff(level) != 0) | (np.diff(context) != 0), [True]))) if len(level) else []
-    for a, b in zip(cuts, cuts[1:]):
-        name = int(context[a]).to_bytes(int(level[a]), "big")
-        suffix = name[1:]
-        while suffix not in kept:
-            suffix = suffix[1:]
-        n, base = count[a:b].sum(), kept[suffix]
-        share = count[a:b] / n
-        if not name or n * (share * np.log(share / base[symbol[a:b]])).sum() >= divergence:
-            mixed = base * (b - a)
-            mixed[symbol[a:b]] += count[a:b]
-            kept[name] = mixed / (n + b - a)
-    # prefixes of kept contexts are states too, so that each state follows from the one before
-    states = {name[:k] for name in kept for k in range(len(name) + 1)}
-    names = sorted(states, key=lambda s: (len(s), s))
-    number = {name: k for k, name in enumerate(names)}
-    used = np.union1d(symbol, [END]).astype(np.int64)
-    shown = np.append(used, np.setdiff1d(np.arange(256), used)[:1])  # one column stands for all bytes that never occur
-    column = np.full(256, len(shown) - 1, np.int32)
-    column[used] = np.arange(len(used))
-    step, log10 = np.zeros((len(names), len(shown)), np.int32), np.zeros((len(names), len(shown)), np.float32)
-    children: dict[bytes, list[bytes]] = {}
-    for name in names[1:]:
-        children.setdefault(name[:-1], []).append(name)
-    back, todo = {b"": b""}, deque([b""])
-    while todo:
-        name = todo.popleft()
-        k, shorter = number[name], number[back[name]]
-        if name:
-            step[k] = step[shorter]
-            log10[k] = log10[shorter]
-        if name in kept:
-            log10[k] = np.log10(kept[name][shown])
-        for child in children.get(name, ()):
-            back[child] = names[step[shorter][column[child[-1]]]] if name else b""
-            todo.append(child)
-        for child in children.get(name, ()):
-            step[k, column[child[-1]]] = number[child]
-    return SuffixTree(step.ravel(), log10.ravel(), column, depth)
+    levels = [counted]
+    for mask in MASKS[-2::-1]:
+        shorter = levels[-1].groupBy(F.col("gram").bitwiseAND(F.lit(mask | 255)).alias("gram")).agg(F.sum("n").alias("n"))
+        levels.append(saved(shorter, "context_counts"))
+    known, tree = None, []
+    for level, (mask, counts) in enumerate(zip(MASKS, reversed(levels))):
+        own = Window.partitionBy("context")
+        rows = counts.withColumn("context", F.col("gram").bitwiseAND(F.lit(mask))).withColumns(
+            {"total": F.sum("n").over(own), "next": F.count(F.lit(1)).over(own)}).where(F.col("total") >= (least if level else 1))
+        if level:
+            # what follows a context also follows its suffix, which occurs at least as often
+            suffix = F.col("gram").bitwiseAND(F.lit(MASKS[level - 1] | 255))
+            rows = rows.withColumn("suffix", suffix).join(known.select(F.col("gram").alias("suffix"), F.col("p").alias("base")), "suffix")
+        else:
+            rows = rows.withColumn("base", F.lit(1 / 256))
+        share = F.col("n") / F.col("total")
+        kept = F.lit(True) if not level else F.sum(F.col("n") * F.log(share / F.col("base"))).over(own) >= divergence
+        p = (F.col("n") + F.col("next") * F.col("base")) / (F.col("total") + F.col("next"))
+        rows = rows.withColumn("kept", kept).select(
+            "gram", "context", "kept", F.when(F.col("kept"), p).otherwise(F.col("base")).alias("p"), (F.col("next") / (F.col("total") + F.col("next"))).alias("rest"))
+        known = saved(rows, "contexts")
+        held = known.where("kept").withColumn("level", F.lit(level))
+        tree += [held.select("level", "gram", F.lit(False).alias("whole"), "p"),
+                 held.select("level", F.col("context").alias("gram"), F.lit(True).alias("whole"), F.col("rest").alias("p")).distinct()]
+    for rows in tree[1:]:
+        tree[0] = tree[0].union(rows)
+    return saved(tree[0], "suffix_tree")
+
+
+@dataclass(frozen=True)
+class TreePart:
+    """All rows of a tree that texts need whose contexts, as integers, lie from ``low`` to ``high`` (exclusive)."""
+
+    low: int
+    high: int
+    contexts: list[tuple[np.ndarray, np.ndarray]]
+    entries: list[tuple[np.ndarray, np.ndarray]]
+
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """Log10 probability of each of the ascending ``codes`` under its longest kept context; 0 for codes of other parts."""
+        found, (a, b) = np.zeros(len(codes)), np.searchsorted(codes, (self.low, self.high))
+        codes = codes[a:b]
+        p = np.full(len(codes), 1 / 256)
+        for mask, contexts, entries in zip(MASKS, self.contexts, self.entries):
+            for (names, values), wanted, shrinks in ((contexts, codes & mask, True), (entries, codes & (mask | 255), False)):
+                if len(names):
+                    place = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+                    hit = names[place] == wanted
+                    p[hit] = values[place[hit]] * (p[hit] if shrinks else 1)
+        found[a:b] = np.log10(p)
+        return found
+
+
+def parts(tree: DataFrame, most: int = 4_000_000) -> list[tuple[int, int]]:
+    """Ranges of contexts, each with about ``most`` rows of the stored ``tree`` or fewer; one range if the tree is small."""
+    n = ceil(tree.count() / most) or 1
+    cuts = sorted({int(c) for c in tree.approxQuantile("gram", [k / n for k in range(1, n)], 0.1 / n)} - {0}) if n > 1 else []
+    return list(zip([0, *cuts], [*cuts, 1 << 8 * (DEPTH + 1)]))
+
+
+def load(tree: DataFrame, low: int, high: int) -> TreePart:
+    """The part of a stored ``tree`` for one range of :func:`parts`: its own rows, and the contexts that ``low`` ends with."""
+    shared = F.lit(False)
+    for level, mask in enumerate(MASKS):
+        shared = shared | ((F.col("level") == level) & (F.col("gram").bitwiseAND(F.lit(mask)) == low & mask))
+    held = tree.where(((F.col("gram") >= low) & (F.col("gram") < high)) | shared).toArrow().sort_by("gram")
+    level, gram, whole, p = (held.column(c).to_numpy() for c in ("level", "gram", "whole", "p"))
+    pick = lambda chosen: (gram[chosen], p[chosen].astype(np.float32))
+    return TreePart(low, high, *([pick((level == k) & (whole == w)) for k in range(DEPTH + 1)] for w in (True, False)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +67,12 @@ def frequent(counted: DataFrame, most: int) -> DataFrame:
             break
         least, total = size, total + rows
     return counted.where(step >= F.lit(float(least)))
+
+
+def add_counts(a: np.ndarray, n: np.ndarray, b: np.ndarray, m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts ``n`` of ``a`` and ``m`` of ``b``, both ascending and without repeats."""
+    both = np.union1d(a, b)
+    total = np.zeros(len(both), np.int64)
+    total[np.searchsorted(both, a)] = n
+    total[np.searchsorted(both, b)] += m
+    return both, total

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from staywatch.llm import suffix_tree
 from staywatch.llm.chunks import in_groups
-from staywatch.llm.corpus import frequent, saved, texts
+from staywatch.llm.corpus import add_counts, frequent, saved, texts
 from staywatch.llm.suffix_tree import TreePart
 
 _END = b"\n"
@@ -46,12 +46,11 @@ def corpus_counts(docs: DataFrame, most: int = 400_000) -> tuple[DataFrame, Data
                 words.update(own)
             words[_END] += len(cut)
             more = np.unique(suffix_tree.grams([b" ".join(own) for own in cut])[0], return_counts=True)
-            codes, place = np.unique(np.concatenate((grams[0], more[0])), return_inverse=True)
-            grams = codes, np.bincount(place, np.concatenate((grams[1], more[1])), len(codes)).astype(np.int64)
+            grams = add_counts(*grams, *more)
             if len(words) > most:
                 yield from rows(words, None)
                 words = Counter()
-            if len(codes) > 8 * most:
+            if len(grams[0]) > 8 * most:
                 yield from rows(None, grams)
                 grams = grams[0][:0], grams[1][:0]
         yield from rows(words, grams)
@@ -104,8 +103,12 @@ def score_texts(docs: DataFrame, learn: Column, common: int = 200_000, least: in
 def _tree_scores(tree: TreePart, cut: list[list[bytes]]) -> np.ndarray:
     """The part's log10 probability of each text, given as words."""
     codes, cuts = suffix_tree.grams([b" ".join(own) for own in cut])
-    codes, place = np.unique(codes, return_inverse=True)
-    return np.diff(np.append(0, np.cumsum(tree.log10(codes)[place]))[cuts])
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+    score = np.empty(len(codes))
+    score[order] = tree.log10(codes[new])[np.cumsum(new) - 1]
+    return np.diff(np.append(0, np.cumsum(score))[cuts])
 
 
 def _score_part(numbered: DataFrame, model: Broadcast) -> DataFrame:

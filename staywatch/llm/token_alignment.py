@@ -23,7 +23,7 @@ from tiktoken import Encoding
 
 from staywatch.llm.byte_bpe import PATTERN
 from staywatch.llm.chunks import in_groups
-from staywatch.llm.corpus import frequent, saved, texts
+from staywatch.llm.corpus import add_counts, frequent, saved, texts
 from staywatch.llm.token_store import default_tokenizer
 
 def default_pieces() -> str:
@@ -63,18 +63,17 @@ def piece_vocabulary(model: str) -> tuple[SentencePieceProcessor, list[bytes]]:
 def encode_both(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     """``doc_id`` and the ids ``a`` and ``b`` (binary: little-endian unsigned 32-bit) of each text with a blank before it.
 
-    Both are empty for a null or empty text, and where either's tokens don't spell the text.
+    Both are empty for a null or empty text, and where the pieces don't spell the text; byte-level tokens always do.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (left, a_bytes), (right, b_bytes) = byte_vocabulary(tokenizer), piece_vocabulary(pieces)
+        (left, _), (right, spelled) = byte_vocabulary(tokenizer), piece_vocabulary(pieces)
 
         def both(text: str, b: list[int]) -> tuple[bytes, bytes]:
             text = f" {text}"
-            a, raw = left.encode_to_numpy(text, disallowed_special=()), text.encode("utf-8", "replace")
-            if not b or b"".join(map(a_bytes.__getitem__, a.tolist())) != raw or b"".join(map(b_bytes.__getitem__, b)) != raw:
+            if not b or b"".join(map(spelled.__getitem__, b)) != text.encode("utf-8", "replace"):
                 return b"", b""
-            return a.astype("<u4").tobytes(), np.array(b, "<u4").tobytes()
+            return np.array(left.encode_ordinary(text), "<u4").tobytes(), np.array(b, "<u4").tobytes()
 
         for part, held in in_groups(batches):
             pairs = map(both, held, right.encode(held, num_threads=1))
@@ -111,24 +110,35 @@ def merge_ends(a: np.ndarray, b: np.ndarray, piece: int = 128) -> Merged:
         open_ = low < high
         later = a[np.minimum(middle, len(a) - 1)] > b[np.clip(diagonal - middle - 1, 0, len(b) - 1)]
         low, high = np.where(open_ & ~later, middle + 1, low), np.where(open_ & later, middle, high)
-    i, j = low, diagonal - low
-    a, b = np.append(a, np.iinfo(np.int64).max), np.append(b, np.iinfo(np.int64).max)  # nothing comes after the last end
+    i, j = low.astype(np.int32), (diagonal - low).astype(np.int32)
+    last = np.iinfo(np.int32).max  # nothing comes after the last end
+    a, b = np.append(a, last).astype(np.int32), np.append(b, last).astype(np.int32)
     done = np.maximum(np.where(i > 0, a[i - 1], 0), np.where(j > 0, b[j - 1], 0))
     steps = min(piece, total)
-    left, right = np.zeros((steps, len(i)), np.int64), np.zeros((steps, len(i)), np.int64)
+    left = np.zeros((steps, len(i)), np.int32)
     linked, ends = np.zeros((steps, len(i)), bool), np.zeros((steps, len(i)), bool)
     for step in range(steps):
         x, y = a[i], b[j]
         end = np.minimum(x, y)
-        live = diagonal + step < total
-        left[step], right[step] = i, j
-        linked[step], ends[step] = live & (end > done), live & (x == y)
-        first = x <= y
-        i, j, done = i + (first & live), j + (~first & live), end
+        left[step] = i
+        np.greater(end, done, out=linked[step])
+        np.equal(x, y, out=ends[step])
+        first = (x <= y) & (x < last)
+        i += first
+        j += ~first & (y < last)
+        done = end
+    if total % piece and total > piece:  # the last piece has fewer ends
+        linked[total % piece :, -1] = ends[total % piece :, -1] = False
     before = np.cumsum(ends.sum(axis=0)) - ends.sum(axis=0)
-    group = (np.cumsum(ends, axis=0) - ends + before).T[linked.T]
-    pairs = np.stack((left.T, right.T), axis=-1)
-    return Merged(pairs[linked.T], group, pairs[ends.T])
+    group = np.cumsum(ends, axis=0, dtype=np.int32) - ends + before
+
+    def places(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In text order: the places in both rows, which add up to the number of the step; and the numbers of groups."""
+        column, row = np.nonzero(chosen.T)
+        i = left[row, column]
+        return np.stack((i, diagonal[column] + row - i), axis=1), group[row, column]
+
+    return Merged(*places(linked), places(ends)[0])
 
 
 @dataclass(frozen=True)
@@ -198,8 +208,7 @@ def count_links(encoded: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray, mo
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in _slices(batches):
             more, n = np.unique(align(batch, a_sizes, b_sizes).link_codes(), return_counts=True)
-            codes, place = np.unique(np.concatenate((codes, more)), return_inverse=True)
-            counts = np.bincount(place, np.concatenate((counts, n)), len(codes)).astype(np.int64)
+            codes, counts = add_counts(codes, counts, more, n)
             if len(codes) > most:
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
                 codes, counts = codes[:0], counts[:0]

@@ -128,7 +128,7 @@ def fit(rows: Iterator[tuple[str, int]], least: int = 10, lasso: float = 3e-4, s
     return SentenceModel(float(bias), dict(zip(names, w.tolist())))
 
 
-def learn_sentences(docs: DataFrame, labels: DataFrame, learn: Column, most: int = 10_000) -> SentenceModel:
+def learn_sentences(docs: DataFrame, labels: DataFrame, learn: Column, most: int = 5_000) -> SentenceModel:
     """Learn ``labels(doc_id, label)`` of those rows for which ``learn`` (over ``doc_id``) holds.
 
     ``most`` bounds the labelled documents, chosen by the hash of their id; null labels are left out.

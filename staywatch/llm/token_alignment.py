@@ -24,24 +24,18 @@ from tiktoken import Encoding
 from staywatch.llm.byte_bpe import PATTERN
 from staywatch.llm.chunks import in_groups
 from staywatch.llm.corpus import add_counts, frequent, saved, texts
-from staywatch.llm.token_store import default_tokenizer
+from staywatch.llm.token_store import byte_letters, default_tokenizer
+
 
 def default_pieces() -> str:
     """Piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The letter that a byte-level vocabulary writes for each byte: itself if it is visible, else one from U+0100 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 @lru_cache(maxsize=1)
 def byte_vocabulary(tokenizer: str) -> tuple[Encoding, list[bytes]]:
     """An encoder with the vocabulary file ``tokenizer``, in which ids rise with the order of merges, and the bytes of each id."""
-    letters = _byte_of_letter()
+    letters = byte_letters()
     with open(tokenizer, encoding="utf-8") as file:
         held = json.load(file)
     special = {token["id"] for token in held["added_tokens"]}

@@ -22,19 +22,23 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staywatch.llm.byte_bpe import PATTERN
 from staywatch.llm.chunks import ChunkEncoder, in_groups
 from staywatch.llm.corpus import saved, texts
 from staywatch.llm.elias_fano import EliasFano
 
-_WORD = re.compile(r" ?\S+")
+_COMMON = re.compile(r"[\t-\r -~\u00a1-\u024f\u2010-\u2027]*")
+"""Text in characters that every version of Unicode classes alike."""
 
 
 def default_tokenizer() -> str:
@@ -42,9 +46,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that a byte-level vocabulary writes for each byte: itself if it is visible, else one from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
-    """An encoder with the vocabulary file ``tokenizer`` of the tokenizers library, and the vocabulary's size.
+    """An encoder with the byte-level vocabulary file ``tokenizer`` of the tokenizers library, and the vocabulary's size.
 
     Special tokens in a text are ordinary text. A worker keeps the encoder, with the words it
     remembers, for its next tasks.
@@ -55,23 +66,24 @@ def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
     model = Tokenizer.from_file(tokenizer)
     model.encode_special_tokens = True
 
-    def encode_all(held: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in model.encode_batch_fast(held, add_special_tokens=False)]
-
-    line_end = encode_all(["\n"])[0]
+    split, letters = regex.compile(PATTERN).findall, {b: letter for letter, b in byte_letters().items()}
 
     def encode(parts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        # A line end between words is a piece of its own, so the library gets many words in one string.
-        words = [p for p in parts if _WORD.fullmatch(p)]
-        ids = np.concatenate(encode_all(["\n".join([*words[k : k + 100], ""]) for k in range(0, len(words), 100)] or [""]))
-        ends = np.flatnonzero(ids == line_end[0])
-        if len(line_end) > 1 or len(ends) != len(words):
-            words, ids, ends = [], ids[:0], ends[:0]
-        known = set(words)
-        others = [p for p in parts if p not in known]
-        rest = encode_all(others)
-        sizes = np.concatenate((np.diff(ends, prepend=-1) - 1, np.array([len(r) for r in rest], np.int64)))
-        return words + others, np.concatenate((np.delete(ids, ends), *rest)), sizes
+        # The library spends most of its time on splitting, so common text is split here and each different piece merged once.
+        common, others = [], []
+        for part in parts:
+            (common if _COMMON.fullmatch(part) else others).append(part)
+        cut = list(map(split, common))
+        number = {piece: k for k, piece in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
+        merged = [[token.id for token in model.model.tokenize(piece.encode().decode("latin-1").translate(letters))] for piece in number]
+        merged += [e.ids for e in model.encode_batch_fast(others, add_special_tokens=False)]
+        ids, sizes = np.fromiter(chain.from_iterable(merged), "<u4"), np.fromiter(map(len, merged), np.int64, len(merged))
+        piece = np.fromiter(chain(map(number.__getitem__, chain.from_iterable(cut)), range(len(number), len(merged))), np.int64)
+        own = sizes[piece]
+        before = np.concatenate(([0], np.cumsum(own)))
+        start = np.cumsum(sizes) - sizes
+        ids = ids[np.repeat(start[piece] - before[:-1], own) + np.arange(before[-1])]
+        return common + others, ids, np.diff(before[np.cumsum([0, *map(len, cut), *[1] * len(others)])])
 
     return ChunkEncoder(encode), model.get_vocab_size()
 

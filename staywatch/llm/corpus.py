@@ -71,7 +71,8 @@ def frequent(counted: DataFrame, most: int) -> DataFrame:
 
 def add_counts(a: np.ndarray, n: np.ndarray, b: np.ndarray, m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Add up the counts ``n`` of ``a`` and ``m`` of ``b``, both ascending and without repeats."""
-    both = np.union1d(a, b)
+    both = np.sort(np.concatenate((a, b)))  # np.union1d hashes integers first, which takes many times as long
+    both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
     total = np.zeros(len(both), np.int64)
     total[np.searchsorted(both, a)] = n
     total[np.searchsorted(both, b)] += m

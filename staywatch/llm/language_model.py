@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -103,11 +104,12 @@ def score_texts(docs: DataFrame, learn: Column, common: int = 200_000, least: in
 def _tree_scores(tree: TreePart, cut: list[list[bytes]]) -> np.ndarray:
     """The part's log10 probability of each text, given as words."""
     codes, cuts = suffix_tree.grams([b" ".join(own) for own in cut])
-    order = np.argsort(codes)
-    codes = codes[order]
-    new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
-    score = np.empty(len(codes))
-    score[order] = tree.log10(codes[new])[np.cumsum(new) - 1]
+    coded = pa.array(codes).dictionary_encode()  # so each different context is looked up once, in order
+    different = coded.dictionary.to_numpy()
+    order = np.argsort(different)
+    found = np.empty(len(different))
+    found[order] = tree.log10(different[order])
+    score = found[coded.indices.to_numpy()]
     return np.diff(np.append(0, np.cumsum(score))[cuts])
 
 
@@ -127,8 +129,8 @@ def _score_rows(docs: DataFrame, model: Broadcast, tokens: int, distinct: int) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, table = model.value
         spread = tokens + 0.1 * (distinct + 1)
-        logs = {word: float(np.log10((n + 0.1) / spread)) for word, n in table.items()}
-        logs.setdefault(_END, float(np.log10(0.1 / spread)))
+        logs = {word: log10((n + 0.1) / spread) for word, n in table.items()}
+        logs.setdefault(_END, log10(0.1 / spread))
         for part, held in in_groups(batches, 4_000_000):
             cut = [_words(text) for text in held]
             known, base, rare = [], [], []

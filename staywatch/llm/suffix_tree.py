@@ -55,8 +55,9 @@ def grow(counted: DataFrame, least: int = 100, divergence: float = 10.0) -> Data
     known, tree = None, []
     for level, (mask, counts) in enumerate(zip(MASKS, reversed(levels))):
         own = Window.partitionBy("context")
-        rows = counts.withColumn("context", F.col("gram").bitwiseAND(F.lit(mask))).withColumns(
-            {"total": F.sum("n").over(own), "next": F.count(F.lit(1)).over(own)}).where(F.col("total") >= (least if level else 1))
+        rows = counts.withColumn("context", F.col("gram").bitwiseAND(F.lit(mask)))
+        often = rows.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("next")).where(F.col("total") >= (least if level else 1))
+        rows = rows.join(saved(often, "frequent_contexts"), "context")  # most contexts are rare: only rows of the others are sorted
         if level:
             # what follows a context also follows its suffix, which occurs at least as often
             suffix = F.col("gram").bitwiseAND(F.lit(MASKS[level - 1] | 255))

@@ -22,7 +22,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,20 +69,29 @@ def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
 
     def encode(parts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         # The library spends most of its time on splitting, so common text is split here and each different piece merged once.
-        common, others = [], []
+        common, others, pieces, many = [], [], [], []
         for part in parts:
-            (common if _COMMON.fullmatch(part) else others).append(part)
-        cut = list(map(split, common))
-        number = {piece: k for k, piece in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
-        merged = [[token.id for token in model.model.tokenize(piece.encode().decode("latin-1").translate(letters))] for piece in number]
-        merged += [e.ids for e in model.encode_batch_fast(others, add_special_tokens=False)]
-        ids, sizes = np.fromiter(chain.from_iterable(merged), "<u4"), np.fromiter(map(len, merged), np.int64, len(merged))
-        piece = np.fromiter(chain(map(number.__getitem__, chain.from_iterable(cut)), range(len(number), len(merged))), np.int64)
-        own = sizes[piece]
-        before = np.concatenate(([0], np.cumsum(own)))
-        start = np.cumsum(sizes) - sizes
-        ids = ids[np.repeat(start[piece] - before[:-1], own) + np.arange(before[-1])]
-        return common + others, ids, np.diff(before[np.cumsum([0, *map(len, cut), *[1] * len(others)])])
+            if _COMMON.fullmatch(part):
+                common.append(part)
+                cut = split(part)
+                pieces += cut
+                many.append(len(cut))
+            else:
+                others.append(part)
+        number = {piece: k for k, piece in enumerate(dict.fromkeys(pieces))}
+        ids, sizes = [], []
+        for piece in number:
+            merged = model.model.tokenize(piece.encode().decode("latin-1").translate(letters))
+            ids += [token.id for token in merged]
+            sizes.append(len(merged))
+        for whole in model.encode_batch_fast(others, add_special_tokens=False):
+            ids += whole.ids
+            sizes.append(len(whole.ids))
+        place = np.concatenate((np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces)), np.arange(len(number), len(sizes))))
+        ids, sizes = np.array(ids, "<u4"), np.array(sizes, np.int64)
+        before = np.concatenate(([0], np.cumsum(sizes[place])))
+        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[place] - before[:-1], sizes[place]) + np.arange(before[-1])]
+        return common + others, ids, np.diff(before[np.cumsum([0, *many, *[1] * len(others)])])
 
     return ChunkEncoder(encode), model.get_vocab_size()
 

@@ -185,9 +185,9 @@ def test_decoded_messages_brute_force(spark, data_root):
     def decoded(log):
         return Counter((t, p, o, key(k), text(v)) for t, p, o, k, v in zip(log.topic, log.partition, log.offset, log.key, log.value))
 
-    want = decoded(log)
+    want = decoded(clean)
     got = Counter(tuple(r) for r in L.decode_messages_table(spark, folder).collect())
-    assert got == decoded(clean)
+    assert got == want
     dumped = Counter(r.line for r in L.dump_messages_table(spark, folder).collect())
     assert dumped == Counter(
         f"topic={t}, partition={p}, offset={o}, key={'null' if k is None else k}, value={'null' if v is None else v}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from staywatch.operators import log_health, messages, offsets
+from staywatch.plans import log_reports as L
 
 T0 = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
 LOG = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
@@ -66,3 +67,12 @@ def test_regressions_ignore_commits_at_the_same_time(spark):
 def test_no_outliers_without_deviation(spark):
     log = _log(spark, [("t", 0, i, i, b"\x00\x00\x00\x00", b"x") for i in range(30)])
     assert log_health.hourly_volume_outliers(log).count() == 0
+
+
+def test_dump_reads_the_checked_log(spark, scratch_dir):
+    """Made-up messages: the raw log has a key of 2 bytes, which the checked log leaves out."""
+    rows = [("t", 0, 1, bytearray(b"\x00\x00\x01\x02"), bytearray(b"a,b,1")), ("t", 0, 2, bytearray(b"\x00\x01"), bytearray(b"a,b,2"))]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    log.write.parquet(f"{scratch_dir}/message_log.parquet")
+    log.where("offset = 1").write.parquet(f"{scratch_dir}/message_log_clean.parquet")
+    assert [r.line for r in L.dump_messages_table(spark, scratch_dir).collect()] == ["topic=t, partition=0, offset=1, key=258, value=a,b,1"]

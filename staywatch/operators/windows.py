@@ -48,15 +48,17 @@ def sliding_sum_incremental(df: DataFrame, window_s: int = 3_600, slide_s: int =
     """The same totals built from per-slide partial sums.
 
     Rows are first summed per (slide, key), which shrinks the data to at most
-    one row per key and slide; only those partial sums are copied into the
-    ``window / slide`` windows that contain them. Both steps are event-time
-    windows chained through ``window_time``, so the operator also runs on a
-    stream (append mode after a watermark on ``ts``). Equals :func:`sliding_sum`.
+    one row per key and slide. In a batch, a key's windows are then a running sum over its slides (see
+    :func:`slide_windows`). On a stream the partial sums are copied into the ``window / slide`` windows that contain
+    them, by event-time windows chained through ``window_time`` (append mode after a watermark on ``ts``).
+    Equals :func:`sliding_sum`.
     """
     check_window(window_s, slide_s)
     partial = df.groupBy(F.window(F.col(ts), f"{slide_s} seconds").alias("_slide"), F.col(key).alias("name")).agg(
         F.sum(F.col(measure).cast("bigint")).alias("_part")
     )
+    if not df.isStreaming:
+        return slide_windows(partial.select("name", F.unix_seconds("_slide.start").alias("start"), F.col("_part").alias("part")), window_s, slide_s)
     win = F.window(F.window_time("_slide"), f"{window_s} seconds", f"{slide_s} seconds")
     return (
         partial.groupBy(win.alias("w"), "name")
@@ -65,6 +67,30 @@ def sliding_sum_incremental(df: DataFrame, window_s: int = 3_600, slide_s: int =
     )
 
 
+def slide_windows(slides: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """Window totals from ``name, start, part``: one sum for each name and slide, ``start`` in seconds since 1970.
+
+    A slide enters the totals at the first window end after it and leaves them one window later, so a running sum
+    over both changes gives each total. Only names and slides are shuffled and sorted, not their copies in every
+    window, and a filter on ``total`` applies before the windows are listed. A name has at most one row per slide.
+    """
+    first = F.col("start") + slide_s
+    part, known = F.col("part"), F.col("part").isNotNull().cast("int")
+    changes = slides.repartition("name").select("name", F.explode(F.array(
+        F.struct(first.alias("end"), part.alias("part"), known.alias("known"), F.lit(1).alias("slides")),
+        F.struct((first + window_s).alias("end"), (-part).alias("part"), (-known).alias("known"), F.lit(-1).alias("slides")),
+    )).alias("_c")).select("name", "_c.*")
+    order = Window.partitionBy("name").orderBy("end")
+    so_far = order.rangeBetween(Window.unboundedPreceding, 0)
+    held = changes.select(
+        "name", "end", F.lead("end").over(order).alias("_next"), F.sum("slides").over(so_far).alias("_slides"),
+        F.when(F.sum("known").over(so_far) > 0, F.sum("part").over(so_far)).alias("total"),
+    ).where((F.col("_slides") > 0) & (F.col("_next") > F.col("end")))
+    ends = F.sequence("end", F.col("_next") - slide_s, F.lit(slide_s).cast("bigint"))
+    return held.select("name", "total", F.explode(ends).alias("_end")).select(
+        F.timestamp_seconds(F.col("_end") - window_s).alias("window_start"), F.timestamp_seconds("_end").alias("window_end"), "name", "total")
+
+
 def tumbling_sum(df: DataFrame, window_s: int = 3_600, key: str = "name", measure: str = "stay_time",
                  ts: str = "ts") -> DataFrame:
     """Per-key sums in fixed, non-overlapping windows."""

@@ -140,3 +140,18 @@ def test_running_totals_and_percentiles_match_brute_force(spark):
         for key in "ab":
             values = sorted(v for k, _, v in rows if k == key)
             assert got[key] == values[-(-len(values) * percent // 100) - 1]
+
+
+def test_slide_windows_match_brute_force(spark):
+    from staywatch.operators import windows
+
+    rng = random.Random(6)
+    slides = {(n, 10 * rng.randrange(-30, 60)): rng.choice([None, -5, 0, 7]) for n in ("a", None) for _ in range(25)}
+    df = spark.createDataFrame([(n, s, v) for (n, s), v in slides.items()], "name string, start long, part long")
+    got = {(r.name, int(r.end)): r.total for r in windows.slide_windows(df, 40, 10).selectExpr("name", "unix_seconds(window_end) as end", "total").collect()}
+    want = {}
+    for n, s in slides:
+        for end in range(s + 10, s + 50, 10):
+            held = [v for (m, t), v in slides.items() if m == n and end - 40 <= t < end and v is not None]
+            want[n, end] = sum(held) if held else None
+    assert got == want

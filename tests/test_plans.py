@@ -25,9 +25,9 @@ def test_heavy_user_report_shuffles_once_after_a_partial_aggregate(spark, small)
 
 def test_incremental_windows_shrink_before_copying(spark, small):
     plan = plan_of(R.sliding_sum_incremental_table(spark, small))
-    # Partial sums per slide are shuffled, then copied into windows and summed again.
+    # Partial sums per slide are shuffled, and windows are running sums over them: no copy is shuffled or summed.
     assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.count("HashAggregate") == 4
+    assert plan.count("HashAggregate") == 2 and "Expand" not in plan
 
 
 @pytest.mark.parametrize(

@@ -144,13 +144,23 @@ def alert_latency(messages: DataFrame, sessions: DataFrame, delays_s: tuple[int,
     ``name, stay_time`` of those that count. A window is emitted when the first message lands whose timestamp
     is at or after its end plus the delay; ``total`` sums the stays landed by then, ``full_total`` all of them.
     Windows that would never be emitted have a null ``emitted_at`` and ``total``. Delays are multiples of ``slide_s``.
+
+    No total exceeds the sum of the positive stays of its window. That sum is formed first, and only stays in
+    windows where it is above the share are compared with the times of emission.
     """
     check_window(window_s, slide_s)
+    least = F.lit(share).cast("decimal(20,6)") * window_s
     slot = F.floor(F.unix_micros("timestamp") / (slide_s * 1_000_000))
     landed = messages.groupBy(slot.alias("slot")).agg(F.min("landed_at").alias("landed_at"))
-    parts = sessions.groupBy("name", slot.alias("slot"), "landed_at").agg(F.sum(F.col("stay_time").cast("bigint")).alias("stay"))
-    parts = parts.select("name", "landed_at", "stay", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + window_s // slide_s)).alias("end"))
-    ends = parts.select("end").distinct().withColumn("delay_s", F.explode(F.array(*[F.lit(d) for d in delays_s])))
+    stays = sessions.select("name", slot.alias("slot"), "landed_at", F.col("stay_time").cast("bigint").alias("stay"))
+    slides = stays.groupBy("name", "slot").agg(F.sum(F.greatest("stay", F.lit(0))).alias("part"))
+    high = slide_windows(slides.select("name", (F.col("slot") * slide_s).alias("start"), "part"), window_s, slide_s).where(F.col("total") > least)
+    end = F.floor(F.unix_seconds("window_end") / slide_s)
+    high = high.select(F.col("name").alias("_name"), end.alias("end")).select(
+        "_name", "end", F.explode(F.sequence(F.col("end") - window_s // slide_s, F.col("end") - 1)).alias("_slot"))
+    parts = stays.join(high, F.col("name").eqNullSafe(F.col("_name")) & F.col("slot").eqNullSafe(F.col("_slot"))).select("name", "landed_at", "stay", "end")
+    ends = landed.select(F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + window_s // slide_s)).alias("end")).distinct()
+    ends = ends.withColumn("delay_s", F.explode(F.array(*[F.lit(d) for d in delays_s])))
     # Due times and landing times in one order, in which the first message to land from a slot on is a running minimum.
     # There is one row for each slide of event time, and one for each window end and delay.
     due = F.col("end") + (F.col("delay_s") / slide_s).cast("bigint")
@@ -159,10 +169,9 @@ def alert_latency(messages: DataFrame, sessions: DataFrame, delays_s: tuple[int,
     emitted = both.select("end", "delay_s", F.min("landed_at").over(onwards).alias("emitted_at")).where(F.col("end").isNotNull())
     emitted = emitted.groupBy("end").agg(F.collect_list(F.struct("delay_s", "emitted_at")).alias("runs"))
     in_time = F.sum(F.when(F.col("landed_at") <= F.col("run.emitted_at"), F.col("stay")))
-    totals = parts.join(emitted, "end").select("name", "landed_at", "stay", "end", F.explode("runs").alias("run")).groupBy(
+    totals = parts.join(F.broadcast(emitted), "end").select("name", "landed_at", "stay", "end", F.explode("runs").alias("run")).groupBy(
         "run.delay_s", "end", "name", "run.emitted_at").agg(in_time.alias("total"), F.sum("stay").alias("full_total"))
     end = F.timestamp_seconds(F.col("end") * slide_s)
-    least = F.lit(share).cast("decimal(20,6)") * window_s
     total = F.when(F.col("emitted_at").isNotNull(), F.coalesce("total", F.lit(0)))
     return totals.withColumn("total", total).where((F.col("total") > least) | (F.col("full_total") > least)).select(
         "delay_s", (end - F.make_dt_interval(secs=F.lit(window_s))).alias("window_start"), end.alias("window_end"), "name", "total", "full_total",

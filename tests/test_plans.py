@@ -77,3 +77,10 @@ def test_ordered_reports_never_window_a_whole_hot_key(spark, small):
     plan = plan_of(L.late_messages_table(spark, small))
     windows = [line for line in plan.splitlines() if "Window [max(_us" in line]
     assert windows and all("_chunk" in line.split("windowspecdefinition(")[1] for line in windows)
+
+
+def test_alert_latency_compares_only_stays_of_high_windows(spark, small):
+    plan = plan_of(L.alert_latency_table(spark, small))
+    # The times of emission are sent to the stays, never the stays to the one task that orders the times.
+    assert [line for line in plan.splitlines() if "BroadcastHashJoin [end" in line and "BuildRight" in line]
+    assert "_slot" in plan

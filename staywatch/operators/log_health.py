@@ -14,6 +14,8 @@ from staywatch.sources.tables import work_dir
 
 # Offsets handled by one window partition in the order-dependent reports.
 OFFSET_CHUNK = 1 << 17
+# Length of the spans in which retries are looked for, in times the greatest distance of a retry.
+NEAR_SPAN = 64
 
 
 def duplicate_deliveries(log: DataFrame) -> DataFrame:
@@ -30,7 +32,9 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     the same partition, within ``within_s`` seconds in either direction.
 
     The original is the greatest such earlier offset. Messages without an identical message nearby in time are set
-    aside first, by a grouped count of content hashes per time bucket of ``within_s`` seconds. Identical messages of one
+    aside first: messages of one content hash are put in order of time, within spans of ``NEAR_SPAN`` times ``within_s``
+    seconds, and compared with the next one on both sides. Those close to the end of a span are looked at in
+    the next one too. The others are cut into time buckets of ``within_s`` seconds. Identical messages of one
     bucket are all near each other, so the one before in offset order is a candidate. A greater offset can only come
     from a neighbouring bucket and must lie between these two; every message lies between two such neighbours in either
     bucket beside its own, so the comparisons grow with the number of messages, not with its square.
@@ -39,29 +43,16 @@ def retry_duplicates(log: DataFrame, within_s: int = 2) -> DataFrame:
     content = ["topic", "partition", "key", "value"]
     every = distinct_messages(
         log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*IDENTITY, "timestamp", "key", "value")
-    ).withColumns(
-        {
-            "_us": micros(F.col("timestamp")),
-            "_h": F.xxhash64(*content),
-        }
-    ).withColumn("_bucket", ordered.chunk_of(F.col("_us"), width))
-    # Only messages with an identical message (same content hash) in their own
-    # or a neighbouring time bucket can be a retry or an original. Counting per
-    # (hash, bucket) moves a few bytes per message; the exact steps below then
-    # see that small part of the log only.
-    around = (
-        every.groupBy("_h", "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("_h", "_n", F.explode(F.array(*[F.col("_bucket") + d for d in (-1, 0, 1)])).alias("_bucket"))
-        .groupBy("_h", "_bucket")
-        .agg(F.sum("_n").alias("_around"))
-        .where(F.col("_around") > 1)
-        .drop("_around")
-    )
+    ).select(*IDENTITY, "key", "value", micros(F.col("timestamp")).alias("_us"), F.xxhash64(*content).alias("_h"))
+    # the span of a message, and those that hold the times up to ``width`` before and after it
+    span, before, after = (ordered.chunk_of(F.col("_us") + d, NEAR_SPAN * width) for d in (0, -width, width))
+    spread = every.withColumn("_own", span).withColumn("_span", F.explode(F.array_distinct(F.array("_own", before, after))))
+    by_time = Window.partitionBy("_h", "_span").orderBy("_us")
+    apart = F.least(F.col("_us") - F.lag("_us").over(by_time), F.lead("_us").over(by_time) - F.col("_us"))
     # The nearby part is small and read by every step below, so it is
     # checkpointed once to the shared checkpoint folder.
     work_dir(log.sparkSession)
-    msgs = every.join(around, ["_h", "_bucket"], "left_semi").drop("_h", "_bucket").checkpoint()
+    msgs = spread.withColumn("_apart", apart).where((F.col("_apart") <= width) & (F.col("_span") == F.col("_own"))).select(*IDENTITY, "key", "value", "_us").checkpoint()
     beside = msgs.withColumn("_bucket", ordered.chunk_of(F.col("_us"), width)).select(
         *content, "offset", "_us", F.explode(F.array(*[F.struct((F.col("_bucket") + d).alias("_bucket"), F.lit(d == 0).alias("_own")) for d in (-1, 0, 1)])).alias("_b")
     ).select(*content, "offset", "_us", "_b.*")

@@ -142,6 +142,26 @@ def test_running_totals_and_percentiles_match_brute_force(spark):
             assert got[key] == values[-(-len(values) * percent // 100) - 1]
 
 
+def test_retries_across_spans_match_brute_force(spark):
+    from staywatch.operators import log_health
+
+    rng = random.Random(4)
+    base = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    # made-up messages around the ends of the spans in which retries are looked for
+    rows = [(k, 128_000 * rng.randrange(1, 4) + rng.randrange(-4_000, 4_000), rng.choice("abc")) for k in range(150)]
+    df = spark.createDataFrame(
+        [("t", 0, o, base + dt.timedelta(milliseconds=ms), 0, bytearray(b"k"), bytearray(v.encode())) for o, ms, v in rows],
+        "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary",
+    )
+    want = {}
+    for o, ms, v in rows:
+        near = [(p, ms - t) for p, t, w in rows if p < o and w == v and abs(ms - t) <= 2_000]
+        if near:
+            want[o] = (max(near)[0], max(near)[1] * 1_000)
+    got = {r.offset: (r.original_offset, r.gap_us) for r in log_health.retry_duplicates(df).collect()}
+    assert want and got == want
+
+
 def test_slide_windows_match_brute_force(spark):
     from staywatch.operators import windows
 

@@ -84,3 +84,11 @@ def test_alert_latency_compares_only_stays_of_high_windows(spark, small):
     # The times of emission are sent to the stays, never the stays to the one task that orders the times.
     assert [line for line in plan.splitlines() if "BroadcastHashJoin [end" in line and "BuildRight" in line]
     assert "_slot" in plan
+
+
+def test_retries_are_found_in_one_pass_over_the_log(spark, small, monkeypatch):
+    plans, kind = [], type(spark.range(1))
+    stored = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **b: plans.append(plan_of(self)) or stored(self, *a, **b))
+    L.retry_duplicates_table(spark, small)
+    assert len(plans) == 1 and plans[0].count("FileScan parquet") == 1 and "Join" not in plans[0]

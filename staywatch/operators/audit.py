@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.operators import ordered
-from staywatch.operators.messages import IDENTITY, distinct_messages
+from staywatch.operators.messages import IDENTITY
 from staywatch.operators.offsets import POSITION_KEY
 
 BLOCK = ["topic", "partition", "block"]
@@ -15,35 +15,30 @@ BLOCK = ["topic", "partition", "block"]
 def archive_audit(log: DataFrame, archive: DataFrame, width: int = 1 << 14) -> DataFrame:
     """Runs of log messages that the archive lacks (``missing``) or holds otherwise (``changed``).
 
-    Both tables are first summed up in a count and a hash for every ``width`` offsets of a partition; only
-    messages of blocks that differ are compared one by one. Returns ``topic, partition, first_offset, last_offset, status,
-    messages`` of each longest run of one fault. Absent offsets don't end a run, a sound message does. Messages only in
-    the archive are no fault. Runs are formed within blocks, and only those at the edge of a block are joined up, so a
+    Messages of both tables meet once, each as its identity and a 64-bit hash of its other columns, nulls told apart.
+    Returns ``topic, partition, first_offset, last_offset, status, messages`` of each longest run of one fault.
+    Absent offsets don't end a run, a sound message does. Messages only in the archive are no fault. Runs are
+    formed within blocks of ``width`` offsets, and only those at the edge of a block are joined up, so a
     partition that is missing as a whole is never one task.
     """
     columns = [c for c in log.columns if c not in IDENTITY]
-    blocked = lambda df: distinct_messages(df.select(*IDENTITY, *columns)).withColumn("block", ordered.chunk_of(F.col("offset"), width))
-    log, archive = blocked(log), blocked(archive)
-    digest = lambda df: df.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("offset", *columns)).alias("digest"))
-    rank = F.row_number().over(Window.partitionBy(*POSITION_KEY).orderBy("block"))  # one row for each block
-    differing = digest(log).withColumn("rank", rank).join(
-        digest(archive).select(*BLOCK, F.col("n").alias("stored"), F.col("digest").alias("stored_digest")), BLOCK, "left").where(
-        ~(F.col("n").eqNullSafe(F.col("stored")) & F.col("digest").eqNullSafe(F.col("stored_digest")))).select(*BLOCK, "rank", "n")
-    copies = archive.join(differing.select(*BLOCK), BLOCK, "left_semi").select(*IDENTITY, F.struct(*columns).alias("copy"))
-    rows = log.join(differing, BLOCK).select(*IDENTITY, "block", "rank", "n", F.struct(*columns).alias("own")).join(copies, IDENTITY, "left")
-    status = F.when(F.col("copy").isNull(), "missing").when(~F.col("own").eqNullSafe(F.col("copy")), "changed")
-    rows = rows.select(*IDENTITY, "block", "rank", "n", status.alias("status"))
-    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("offset"))
-    among = F.row_number().over(Window.partitionBy(*BLOCK, "status").orderBy("offset"))
-    runs = rows.withColumn("place", place).withColumn("run", F.col("place") - among).where("status is not null").groupBy(
-        *BLOCK, "rank", "n", "status", "run").agg(
+    content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    both = log.select(*IDENTITY, content.alias("own")).unionByName(archive.select(*IDENTITY, content.alias("copy")), allowMissingColumns=True)
+    # copies of a message have the same hash, so any of them will do
+    held = both.groupBy(*IDENTITY).agg(F.max("own").alias("own"), F.max("copy").alias("copy")).where("own is not null")
+    status = F.when(F.col("copy").isNull(), "missing").when(F.col("own") != F.col("copy"), "changed").otherwise("sound")
+    rows = held.select(*IDENTITY, ordered.chunk_of(F.col("offset"), width).alias("block"), status.alias("status"))
+    order = Window.partitionBy(*BLOCK).orderBy("offset")
+    rows = rows.withColumns({"new": F.coalesce(F.lag("status").over(order) != F.col("status"), F.lit(True)).cast("int"), "last": F.lead("offset").over(order).isNull()})
+    runs = rows.withColumn("run", F.sum("new").over(order)).groupBy(*BLOCK, "run", "status").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"),
-        (F.min("place") == 1).alias("opens"), (F.max("place") == F.col("n")).alias("closes"))
+        F.max("last").alias("closes")).withColumn("opens", F.col("run") == 1)
     result = [*POSITION_KEY, "first_offset", "last_offset", "status", "messages"]
-    order = Window.partitionBy(*POSITION_KEY).orderBy("first_offset")  # at most two rows for each block
+    order = Window.partitionBy(*POSITION_KEY).orderBy("first_offset")  # one or two rows for each block, sound runs too
     before = lambda name: F.lag(name).over(order)
-    goes_on = before("closes") & F.col("opens") & (before("rank") + 1 == F.col("rank")) & (before("status") == F.col("status"))
+    goes_on = before("closes") & F.col("opens") & (before("status") == F.col("status"))
     edges = runs.where("opens or closes").withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
     edges = edges.withColumn("run", F.sum("new").over(order)).groupBy(*POSITION_KEY, "status", "run").agg(
         F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("messages").alias("messages"))
-    return runs.where("not opens and not closes").select(result).unionByName(edges.select(result))
+    inner = runs.where("not opens and not closes")
+    return inner.select(result).unionByName(edges.select(result)).where("status <> 'sound'")

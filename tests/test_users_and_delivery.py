@@ -147,3 +147,10 @@ def test_long_sessions_are_found_once_in_any_order(spark, scratch_dir):
     alerts.close_windows(spark, control)
     assert run() == run() == want
     assert sorted(bytes(r.value) for r in spark.read.parquet(sent).collect()) == [b"a,260", b"d,241"]
+
+
+def test_audit_tells_a_moved_value_from_a_sound_message(spark):
+    """Made-up messages: the archive holds the payload as the key."""
+    stored = spark.createDataFrame([("web", 0, 1, START, 0, None, bytearray(b"x"))], MESSAGE_LOG)
+    damaged = spark.createDataFrame([("web", 0, 1, START, 0, bytearray(b"x"), None)], MESSAGE_LOG)
+    assert [(r.first_offset, r.status, r.messages) for r in audit.archive_audit(stored, damaged).collect()] == [(1, "changed", 1)]

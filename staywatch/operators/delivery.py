@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywatch.functions import codec
+from staywatch.functions import codec, grammar
 from staywatch.functions.timeutil import MICROS_PER_SECOND, micros, utc_date
 from staywatch.operators import ordered
 from staywatch.operators.messages import IDENTITY, distinct_messages, payload_sessions
@@ -73,14 +73,18 @@ def keyed_by_user(log: DataFrame, topic: str, partitions: int) -> DataFrame:
     ``key`` (the name), ``value`` and ``timestamp``. A partition is ordered by time; it is numbered minute by
     minute with the number of messages in earlier minutes added, so a very active user doesn't fill one task.
     """
-    source = [F.col(name).alias(f"source_{name}") for name in IDENTITY]
-    valid = payload_sessions(log, keep=[*IDENTITY, "timestamp", "value"]).select(
-        *source, "name", "value", "timestamp", F.pmod(F.xxhash64("name"), F.lit(partitions)).cast("int").alias("partition")).distinct()
+    places = [f"source_{name}" for name in IDENTITY]
+    source = [F.col(name).alias(place) for name, place in zip(IDENTITY, places)]
+    target = F.pmod(F.xxhash64("name"), F.lit(partitions)).cast("int")
+    valid = payload_sessions(log, keep=[*IDENTITY, "timestamp", "value"]).select(*source, "value", "timestamp", target.alias("partition")).distinct()
     valid = valid.withColumn("_minute", ordered.chunk_of(micros(F.col("timestamp")), MINUTE))
     earlier = Window.partitionBy("partition").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = valid.groupBy("partition", "_minute").agg(F.count(F.lit(1)).alias("_n")).select(
-        "partition", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("partition", "_minute").orderBy("timestamp", *[f"source_{name}" for name in IDENTITY]))
-    return valid.join(minutes, ["partition", "_minute"]).select(
-        *[f"source_{name}" for name in IDENTITY], F.lit(topic).alias("topic"), "partition", (F.col("_before") + place - 1).alias("offset"),
-        codec.text_bytes(F.col("name")).alias("key"), "value", "timestamp")
+        F.col("partition").alias("_p"), F.col("_minute").alias("_m"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("partition", "_minute").orderBy("timestamp", *places))
+    # null-safe, so that no filter is added to one side only and both share one scan and one shuffle of the messages
+    same = F.col("partition").eqNullSafe(F.col("_p")) & F.col("_minute").eqNullSafe(F.col("_m"))
+    # the name is read from the payload again, which is less to shuffle
+    return valid.join(minutes, same).select(
+        *places, F.lit(topic).alias("topic"), "partition", (F.col("_before") + place - 1).alias("offset"),
+        codec.text_bytes(grammar.name_text(codec.utf8_text(F.col("value")))).alias("key"), "value", "timestamp")

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from staywatch.operators import delivery
 from staywatch.operators import sessions as S
 from staywatch.plans import log_reports as L
 from staywatch.plans import record_reports as R
@@ -92,3 +93,13 @@ def test_retries_are_found_in_one_pass_over_the_log(spark, small, monkeypatch):
     monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **b: plans.append(plan_of(self)) or stored(self, *a, **b))
     L.retry_duplicates_table(spark, small)
     assert len(plans) == 1 and plans[0].count("FileScan parquet") == 1 and "Join" not in plans[0]
+
+
+def test_republishing_shuffles_payloads_once_to_drop_copies(spark, small):
+    log = L.log_table(spark, small)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse is decided while running
+    try:
+        plan = plan_of(delivery.keyed_by_user(log, "by_user", 4))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -54,22 +54,28 @@ def piece_vocabulary(model: str) -> tuple[SentencePieceProcessor, list[bytes]]:
                     for k, p in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
 
 
+def id_type(vocabulary: Sized) -> np.dtype:
+    """The smallest unsigned integers, little-endian, that hold every id of a vocabulary."""
+    return np.min_scalar_type(len(vocabulary) - 1).newbyteorder("<")
+
+
 def encode_both(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
-    """``doc_id`` and the ids ``a`` and ``b`` (binary: little-endian unsigned 32-bit) of each text with a blank before it.
+    """``doc_id`` and the ids ``a`` and ``b`` (binary, as :func:`id_type` says) of each text with a blank before it.
 
     Both are empty for a null or empty text, and where the pieces don't spell the text; byte-level tokens always do.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (left, _), (right, spelled) = byte_vocabulary(tokenizer), piece_vocabulary(pieces)
+        (left, left_spelled), (right, spelled) = byte_vocabulary(tokenizer), piece_vocabulary(pieces)
+        kinds = id_type(left_spelled), id_type(spelled)
 
         def both(text: str, b: list[int]) -> tuple[bytes, bytes]:
             text = f" {text}"
             if not b or b"".join(map(spelled.__getitem__, b)) != text.encode("utf-8", "replace"):
                 return b"", b""
-            return np.array(left.encode_ordinary(text), "<u4").tobytes(), np.array(b, "<u4").tobytes()
+            return np.array(left.encode_ordinary(text), kinds[0]).tobytes(), np.array(b, kinds[1]).tobytes()
 
-        for part, held in in_groups(batches):
+        for part, held in in_groups(batches, 500_000):
             pairs = map(both, held, right.encode(held, num_threads=1))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, pa.binary()) for x in zip(*pairs))], ["doc_id", "a", "b"])
 
@@ -176,18 +182,18 @@ def _numerals(marks: str, most: int) -> np.ndarray:
 def align(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
     """Align the ids in the columns ``a`` and ``b``, given the number of bytes of each id."""
     rows = []
-    for name in "ab":
+    for name, kind in ("a", id_type(a_sizes)), ("b", id_type(b_sizes)):
         held = batch.column(name).to_pylist()
-        rows += [np.frombuffer(b"".join(held), "<u4").astype(np.int64), np.cumsum([0, *(len(ids) // 4 for ids in held)])]
+        rows += [np.frombuffer(b"".join(held), kind).astype(np.int64), np.cumsum([0, *(len(ids) // kind.itemsize for ids in held)])]
     a, a_cuts, b, b_cuts = rows
     return Aligned(a, b, merge_ends(np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])), a_cuts, b_cuts)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], ids: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batches`` with about ``ids`` tokens of ``a``."""
+def _slices(batches: Iterator[pa.RecordBatch], most: int = 400_000) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with about ``most`` bytes of ids in ``a``, which bounds the memory that aligning them takes."""
     for batch in batches:
-        sizes = np.array([len(x.as_buffer() or b"") // 4 for x in batch.column("a")], np.int64)
-        of = (np.cumsum(sizes) - sizes) // ids
+        sizes = np.array([len(x.as_buffer() or b"") for x in batch.column("a")], np.int64)
+        of = (np.cumsum(sizes) - sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(x, y - x) for x, y in zip(cuts, cuts[1:]) if y > x)
 

@@ -166,3 +166,9 @@ def test_alignment_equals_plain_comparison_of_all_tokens(spark):
             assert (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups) == (n_a, n_b, groups.count("|"), len(links), groups)
             assert (r.n_best, r.count_sum) == (sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links))
     assert token_alignment.align_tokens(table(spark, [])).count() == 0
+
+
+def test_stored_ids_take_as_few_bytes_as_the_vocabulary_needs(spark):
+    row = token_alignment.encode_both(table(spark, ["one two three"]), token_store.default_tokenizer(), token_alignment.default_pieces()).first()
+    counted = token_alignment.align_tokens(table(spark, ["one two three"])).first()
+    assert (len(row.a), len(row.b)) == (2 * counted.n_a, 2 * counted.n_b)

@@ -77,14 +77,13 @@ def keyed_by_user(log: DataFrame, topic: str, partitions: int) -> DataFrame:
     source = [F.col(name).alias(place) for name, place in zip(IDENTITY, places)]
     target = F.pmod(F.xxhash64("name"), F.lit(partitions)).cast("int")
     valid = payload_sessions(log, keep=[*IDENTITY, "timestamp", "value"]).select(*source, "value", "timestamp", target.alias("partition")).distinct()
-    valid = valid.withColumn("_minute", ordered.chunk_of(micros(F.col("timestamp")), MINUTE))
+    # The join needs keys that are not null. Said here, it holds for both sides, which then share one scan and one shuffle.
+    valid = valid.withColumn("_minute", ordered.chunk_of(micros(F.col("timestamp")), MINUTE)).where("partition is not null and _minute is not null")
     earlier = Window.partitionBy("partition").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = valid.groupBy("partition", "_minute").agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col("partition").alias("_p"), F.col("_minute").alias("_m"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        "partition", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("partition", "_minute").orderBy("timestamp", *places))
-    # null-safe, so that no filter is added to one side only and both share one scan and one shuffle of the messages
-    same = F.col("partition").eqNullSafe(F.col("_p")) & F.col("_minute").eqNullSafe(F.col("_m"))
     # the name is read from the payload again, which is less to shuffle
-    return valid.join(minutes, same).select(
+    return valid.join(minutes, ["partition", "_minute"]).select(
         *places, F.lit(topic).alias("topic"), "partition", (F.col("_before") + place - 1).alias("offset"),
         codec.text_bytes(grammar.name_text(codec.utf8_text(F.col("value")))).alias("key"), "value", "timestamp")

@@ -67,6 +67,28 @@ def sliding_sum_incremental(df: DataFrame, window_s: int = 3_600, slide_s: int =
     )
 
 
+def sliding_sum_grouped(df: DataFrame, window_s: int = 3_600, slide_s: int = 600, key: str = "name",
+                        measure: str = "stay_time", ts: str = "ts", together: int = 12) -> DataFrame:
+    """The same totals, with ``together`` consecutive windows of a name held in one row.
+
+    A row is copied into one or two such groups (more if a window is longer than a group), not into all of its
+    ``window / slide`` windows, so a stream keeps far less state. In return it emits a window only when the last one
+    of its group closes: this suits replays, whose windows all close at the end of input. Windows without any
+    ``measure`` are left out.
+    """
+    held = check_window(window_s, slide_s)
+    group = F.window(F.col(ts), f"{together * slide_s + window_s - slide_s} seconds", f"{together * slide_s} seconds")
+    rows = df.select(group.alias("_group"), F.col(key).alias("name"), F.col(ts).alias("_ts"), F.col(measure).cast("bigint").alias("_part"))
+    slide = F.floor((micros(F.col("_ts")) - micros(F.col("_group.start"))) / (slide_s * MICROS_PER_SECOND))
+    totals = rows.withColumn("_slide", slide).groupBy("_group", "name").agg(
+        *[F.sum(F.when(F.col("_slide").between(i, i + held - 1), F.col("_part"))).alias(f"_{i}") for i in range(together)])
+    start = F.unix_seconds("_group.start")
+    windows = F.array(*[F.struct((start + i * slide_s).alias("start"), F.col(f"_{i}").alias("total")) for i in range(together)])
+    return totals.select("name", F.explode(windows).alias("_w")).where(F.col("_w.total").isNotNull()).select(
+        F.timestamp_seconds("_w.start").alias("window_start"), F.timestamp_seconds(F.col("_w.start") + window_s).alias("window_end"),
+        "name", F.col("_w.total").alias("total"))
+
+
 def slide_windows(slides: DataFrame, window_s: int, slide_s: int) -> DataFrame:
     """Window totals from ``name, start, part``: one sum for each name and slide, ``start`` in seconds since 1970.
 

@@ -312,6 +312,43 @@ def test_incremental_windows_on_a_stream_equal_batch(spark, scratch_dir):
     assert streamed == {(r.window_start, r.name, r.total) for r in batch}
 
 
+def test_replay_holds_few_rows_of_state(spark, scratch_dir):
+    log, out, ck, control = (os.path.join(scratch_dir, p) for p in ("log", "alerts", "ck", "control"))
+    alerts.prepare_control(spark, control)
+    _messages(spark, [(i, 600 * i, f"n{i},{'female' if i % 2 else 'male'},4000") for i in range(40)], log)
+
+    def run():
+        query = alerts.start_alerts(spark, topic_source.log_source(log), "stay.web", out, ck, lateness=alerts.UNTIL_END, control_dir=control)
+        _drain(query)
+        return sum(state["numRowsUpdated"] for p in query.recentProgress for state in p["stateOperators"])
+
+    # 20 messages count; each is remembered once and held in at most two groups of windows, not in six windows.
+    assert 0 < run() <= 20 * 3
+    alerts.close_windows(spark, control)
+    run()
+    got = {(r.name, r.window_start.timestamp()) for r in alerts.read_alerts(spark, out).collect()}
+    assert got == {(f"n{i}", 600.0 * (i - back)) for i in range(1, 40, 2) for back in range(6)}
+
+
+def test_other_segments_move_the_watermark(spark, scratch_dir):
+    log, out, ck = (os.path.join(scratch_dir, p) for p in ("log", "alerts", "ck"))
+    _messages(spark, [(1, 101, "a,female,10"), (2, 130, "b,male,1")], log)
+    _drain(alerts.start_alerts(spark, topic_source.log_source(log), "stay.web", out, ck, window_s=10, slide_s=10, lateness="0 seconds"))
+    assert [(r.name, r.total) for r in alerts.read_alerts(spark, out).collect()] == [("a", 10)]
+
+
+@pytest.mark.parametrize("window_s, slide_s, together", [(10, 5, 12), (10, 10, 3), (30, 5, 2), (30, 5, 1)])
+def test_grouped_windows_equal_sliding_sum(spark, window_s, slide_s, together):
+    from staywatch.operators import windows
+
+    rows = [(f"n{i % 3}", "female", i % 7 - 2, _at(i * i % 211 - 50)) for i in range(60)] + [(None, "female", 5, _at(3))]
+    records = spark.createDataFrame(rows, STAY_RECORDS)
+    grouped = windows.sliding_sum_grouped(records, window_s, slide_s, together=together)
+    want = windows.sliding_sum(records, window_s, slide_s)
+    assert grouped.columns == want.columns
+    assert Counter(grouped.collect()) == Counter(want.collect())
+
+
 def test_stream_alerts_equal_batch_replay(spark, data_root):
     from staywatch.plans import log_reports
     from staywatch.streaming import jobs

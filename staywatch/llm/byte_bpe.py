@@ -106,9 +106,8 @@ class BytePairs:
                 done.update(zip([p for p, _ in part], self._merge([raw for _, raw in part], width)))
         return done
 
-    def encode(self, texts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The texts in some order, their ids one after another, and the number of ids of each."""
-        texts = list(texts)
         cut = [self.pattern.findall(text) for text in texts]
         ids = self.encode_pieces(set().union(*cut))
         found = [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]

@@ -3,80 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
 
 
 class ChunkEncoder:
     """Turns texts into ids, looking up parts that were seen before.
 
-    ``encode`` takes a set of parts and returns them in an order of its choice, their ids
+    ``encode`` takes different parts and returns them in an order of its choice, their ids
     (unsigned 32-bit) one after another, and the number of ids of each. It must be a word-wise
     byte-pair encoder, whose pieces hold white space only at their start or throughout: a blank
     beside any other character then starts a piece, so texts can be cut there. A text in
     which a blank stands between white space isn't cut.
 
-    At most about ``keep`` parts are remembered. When they are too many, those that came only once are forgotten,
-    then those that came twice, and so on until half are left. Forgetting changes no result.
+    When over ``keep`` parts are remembered, those that were used last stay, half of them at most. Forgetting changes no result.
     """
 
-    def __init__(self, encode: Callable[[set[str]], tuple[list[str], np.ndarray, np.ndarray]], keep: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]], keep: int = 600_000):
         self.encode, self.keep = encode, keep
-        self.place, self.ids, self.ends, self.times = {}, np.empty(0, "<u4"), np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.parts, self.ids, self.used, self.calls = pa.array([], pa.large_string()), pa.array([], pa.large_binary()), np.zeros(0, np.int64), 0
 
-    def _forget(self, room: int) -> None:
-        """Forget the rarest parts, so that at most ``room`` are left."""
-        often = np.sort(self.times)[::-1]
-        kept = self.times > max(1, often[room] if room < len(often) else 1)
-        sizes, number = np.diff(self.ends), np.cumsum(kept) - 1
-        self.ids = self.ids[np.repeat(kept, sizes)]
-        self.ends = np.concatenate(([0], np.cumsum(sizes[kept])))
-        self.place = {part: new for (part, old), new in zip(self.place.items(), number[list(self.place.values())].tolist()) if kept[old]}
-        self.times = self.times[kept] // 2
-
-    def _learn(self, parts: list[str]) -> np.ndarray:
-        """Place of each part among those remembered."""
-        missing = {p for p in parts if p not in self.place}
-        if self.place and len(self.place) + len(missing) > self.keep:
-            self._forget(max(0, min(self.keep // 2, self.keep - len(missing))))
-            missing = {p for p in parts if p not in self.place}
-        if missing:
-            order, ids, sizes = self.encode(missing)
-            self.place.update(zip(order, range(len(self.place), len(self.place) + len(order))))
-            self.ids = np.concatenate((self.ids, ids))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-            self.times = np.concatenate((self.times, np.zeros(len(order), np.int64)))
-        found = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))
-        self.times[found] += 1
-        return found
+    def _learn(self, parts: pa.Array) -> pa.Array:
+        """Packed ids of each part."""
+        if len(self.parts) > self.keep:
+            kept = pa.array(self.used > np.sort(self.used)[-(self.keep // 2) - 1])
+            self.parts, self.ids, self.used = self.parts.filter(kept), self.ids.filter(kept), self.used[kept.to_numpy(zero_copy_only=False)]
+        place = pc.index_in(parts, self.parts)
+        missing = parts.filter(place.is_null())
+        if len(missing):
+            order, ids, sizes = self.encode(strings(missing.unique()))
+            order, ends = pa.array(order, pa.large_string()), np.concatenate(([0], 4 * np.cumsum(sizes, dtype=np.int64)))
+            packed = pa.Array.from_buffers(pa.large_binary(), len(order), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids))])
+            place = pc.replace_with_mask(place, place.is_null(), pc.add(pc.index_in(missing, order), pa.scalar(len(self.parts), pa.int32())))
+            self.parts, self.ids = pa.concat_arrays([self.parts, order]), pa.concat_arrays([self.ids, packed])
+            self.used = np.append(self.used, np.zeros(len(order), np.int64))
+        self.calls += 1
+        self.used[place.to_numpy()] = self.calls
+        return self.ids.take(place)
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        held = pa.array(texts, pa.string())
-        whole = pc.match_substring_regex(held, f"{_SPACE} {_SPACE}")
+        held = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(held, f"{SPACE} {SPACE}")
         cut = pc.split_pattern(pc.if_else(whole, "", held), " ")
         parts, bounds = cut.flatten(), cut.offsets.to_numpy()
         # the first part of a text has no blank before it, all others have one
-        heads = [t if w else p for t, w, p in zip(texts, whole.to_pylist(), parts.take(pa.array(bounds[:-1])).to_pylist())]
+        heads = pc.if_else(whole, held, parts.take(pa.array(bounds[:-1])))
         first = np.zeros(len(parts), bool)
         first[bounds[:-1]] = True
-        coded = pc.if_else(pa.array(first), pa.scalar(None, pa.string()), parts).dictionary_encode()
-        words = [" " + w for w in coded.dictionary.to_pylist()]
+        coded = pc.if_else(pa.array(first), pa.scalar(None, pa.large_string()), parts).dictionary_encode()
+        words = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), coded.dictionary, pa.scalar(" ", pa.large_string()))
         code = coded.indices.fill_null(0).to_numpy().astype(np.int64)
         code[bounds[:-1]] = len(words) + np.arange(len(texts))
-        part = self._learn(words + heads)[code]
-        start = self.ends[part]
-        size = self.ends[part + 1] - start
-        ends = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
-        bounds = ends[bounds].tolist()
-        for a, b in zip(bounds, bounds[1:]):
+        found = self._learn(pa.concat_arrays([words, heads])).take(pa.array(code))
+        _, ends, ids = found.buffers()
+        ids = np.frombuffer(ids or b"", "<u4")
+        for a, b in pairwise((np.frombuffer(ends, np.int64)[bounds] // 4).tolist()):
             yield ids[a:b]
 
 
+def strings(array: pa.Array) -> list[str]:
+    """The values of an array of strings, many times as fast as ``to_pylist``."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 def in_groups(batches: Iterable[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of ``batches`` of about ``chars`` characters, each with its ``text`` column as strings."""
     for batch in batches:

@@ -19,25 +19,23 @@ A stored folder holds Parquet rows, each a shard of consecutive documents:
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staywatch.llm.byte_bpe import PATTERN
-from staywatch.llm.chunks import ChunkEncoder, in_groups
+from staywatch.llm.chunks import SPACE, ChunkEncoder, in_groups, strings
 from staywatch.llm.corpus import saved, texts
 from staywatch.llm.elias_fano import EliasFano
 
-_COMMON = re.compile(r"[\t-\r -~\u00a1-\u024f\u2010-\u2027]*")
-"""Text in characters that every version of Unicode classes alike."""
+_WORD = f"^ [^{SPACE[1:]}[^ ]*$"
+"""A blank, any character but white space, and no other blank."""
 
 
 def default_tokenizer() -> str:
@@ -65,33 +63,23 @@ def text_encoder(tokenizer: str) -> tuple[ChunkEncoder, int]:
     model = Tokenizer.from_file(tokenizer)
     model.encode_special_tokens = True
 
-    split, letters = regex.compile(PATTERN).findall, {b: letter for letter, b in byte_letters().items()}
-
-    def encode(parts: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        # The library spends most of its time on splitting, so common text is split here and each different piece merged once.
-        common, others, pieces, many = [], [], [], []
-        for part in parts:
-            if _COMMON.fullmatch(part):
-                common.append(part)
-                cut = split(part)
-                pieces += cut
-                many.append(len(cut))
-            else:
-                others.append(part)
-        number = {piece: k for k, piece in enumerate(dict.fromkeys(pieces))}
-        ids, sizes = [], []
-        for piece in number:
-            merged = model.model.tokenize(piece.encode().decode("latin-1").translate(letters))
-            ids += [token.id for token in merged]
-            sizes.append(len(merged))
-        for whole in model.encode_batch_fast(others, add_special_tokens=False):
-            ids += whole.ids
-            sizes.append(len(whole.ids))
-        place = np.concatenate((np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces)), np.arange(len(number), len(sizes))))
-        ids, sizes = np.array(ids, "<u4"), np.array(sizes, np.int64)
-        before = np.concatenate(([0], np.cumsum(sizes[place])))
-        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[place] - before[:-1], sizes[place]) + np.arange(before[-1])]
-        return common + others, ids, np.diff(before[np.cumsum([0, *many, *[1] * len(others)])])
+    blank = next(letter for letter, b in byte_letters().items() if b == 32)
+    opens = np.zeros(max(model.get_vocab().values()) + 1, bool)
+    opens[[number for token, number in model.get_vocab().items() if token.startswith(blank)]] = True
+
+    def encode(parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        # The library is fastest on texts of some length. Words that each start with their only blank make up such texts,
+        # and an id whose token starts with a blank is then the first one of its word.
+        held = pa.array(parts, pa.large_string())
+        word = pc.match_substring_regex(held, _WORD)
+        words, others = held.filter(word), strings(held.filter(pc.invert(word)))
+        cuts = np.append(np.arange(0, len(words), 100), len(words))
+        lines = strings(pc.binary_join(pa.LargeListArray.from_arrays(pa.array(cuts), words), pa.scalar("", pa.large_string())))
+        ids = [np.array(line.ids, "<u4") for line in model.encode_batch_fast(lines, add_special_tokens=False)]
+        whole = [np.array(text.ids, "<u4") for text in model.encode_batch_fast(others, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *ids])
+        sizes = np.diff(np.append(np.flatnonzero(opens[ids]), len(ids)))
+        return strings(words) + others, np.concatenate([ids, *whole]), np.concatenate([sizes, np.array([len(w) for w in whole], np.int64)])
 
     return ChunkEncoder(encode), model.get_vocab_size()
 

@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staywatch.llm import suffix_tree
-from staywatch.llm.chunks import in_groups
+from staywatch.llm.chunks import in_groups, strings
 from staywatch.llm.corpus import add_counts, frequent, saved, texts
-from staywatch.llm.suffix_tree import TreePart
+from staywatch.llm.suffix_tree import Remembered
 
 _END = b"\n"
 """Stands for the end of a text among the words, none of which holds it."""
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode("utf-8", "replace").lower().split()
+_FOLD = bytes(range(256)).lower().translate(bytes(32 if 9 <= b <= 13 else b for b in range(256)))
+"""Small letters for A-Z, and a blank for all white space."""
+
+
+def _plain(text: str) -> bytes:
+    plain = text.encode("utf-8", "replace").translate(_FOLD).strip(b" ")
+    return b" ".join(plain.split()) if b"  " in plain else plain
+
+
+def _cut(texts: list[str]) -> tuple[list[bytes], pa.DictionaryArray, np.ndarray]:
+    """Texts without case and spacing, the words of all of them, and how many there are before each text, and in all."""
+    plain = [_plain(text) for text in texts]
+    cut = pc.split_pattern(pa.array([t for t in plain if t], pa.large_binary()), b" ")
+    sizes = np.zeros(len(plain), np.int64)
+    sizes[np.array([t != b"" for t in plain], bool)] = np.diff(cut.offsets.to_numpy())
+    return plain, cut.flatten().dictionary_encode(), np.concatenate(([0], np.cumsum(sizes)))
 
 
 def corpus_counts(docs: DataFrame, most: int = 400_000) -> tuple[DataFrame, DataFrame]:
@@ -33,24 +47,25 @@ def corpus_counts(docs: DataFrame, most: int = 400_000) -> tuple[DataFrame, Data
     Each task counts on its own and hands its counts on whenever it holds over ``most`` words.
     """
 
-    def rows(words: Counter | None, grams: dict | None) -> Iterator[pa.RecordBatch]:
-        if words:
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(words.values(), pa.int64())], ["word", "gram", "n"])
+    def rows(words: tuple | None, grams: tuple | None) -> Iterator[pa.RecordBatch]:
+        if words is not None and len(words[0]):
+            yield pa.RecordBatch.from_arrays([words[0].cast(pa.binary()), pa.nulls(len(words[0]), pa.int64()), pa.array(words[1])], ["word", "gram", "n"])
         if grams is not None and len(grams[0]):
             yield pa.RecordBatch.from_arrays([pa.nulls(len(grams[0]), pa.binary()), pa.array(grams[0]), pa.array(grams[1])], ["word", "gram", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, grams = Counter(), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        none = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+        words, grams = none, (np.zeros(0, np.int64), np.zeros(0, np.int64))
         for _, held in in_groups(batches, 4_000_000):
-            cut = [_words(text) for text in held]
-            for own in cut:
-                words.update(own)
-            words[_END] += len(cut)
-            more = np.unique(suffix_tree.grams([b" ".join(own) for own in cut])[0], return_counts=True)
+            plain, found, _ = _cut(held)
+            both = pa.concat_arrays([words[0], found.dictionary, pa.array([_END], pa.large_binary())]).dictionary_encode()
+            own = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+            words = both.dictionary, np.bincount(both.indices.to_numpy(), np.concatenate((words[1], own, [len(plain)]))).astype(np.int64)
+            more = np.unique(suffix_tree.grams(plain)[0], return_counts=True)
             grams = add_counts(*grams, *more)
-            if len(words) > most:
+            if len(words[0]) > most:
                 yield from rows(words, None)
-                words = Counter()
+                words = none
             if len(grams[0]) > 8 * most:
                 yield from rows(None, grams)
                 grams = grams[0][:0], grams[1][:0]
@@ -87,10 +102,10 @@ def score_texts(docs: DataFrame, learn: Column, common: int = 200_000, least: in
     numbered = texts(docs).withColumn("row", F.monotonically_increasing_id())
     if others:
         numbered = saved(numbered, "numbered")
-    model = sc.broadcast((suffix_tree.load(tree, *first), table))
+    model = sc.broadcast((Remembered(suffix_tree.load(tree, *first)), table))
     scored = saved(_score_rows(numbered, model, tokens, distinct), "scored")
     for part in others:
-        more = _score_part(numbered, sc.broadcast(suffix_tree.load(tree, *part))).withColumnRenamed("score", "more")
+        more = _score_part(numbered, sc.broadcast(Remembered(suffix_tree.load(tree, *part)))).withColumnRenamed("score", "more")
         scored = saved(scored.join(more, "row").withColumn("score", F.col("score") + F.col("more")).drop("more"), "scored")
     weight = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (tokens + 0.1 * (distinct + 1)))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
@@ -101,24 +116,18 @@ def score_texts(docs: DataFrame, learn: Column, common: int = 200_000, least: in
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
 
 
-def _tree_scores(tree: TreePart, cut: list[list[bytes]]) -> np.ndarray:
-    """The part's log10 probability of each text, given as words."""
-    codes, cuts = suffix_tree.grams([b" ".join(own) for own in cut])
-    coded = pa.array(codes).dictionary_encode()  # so each different context is looked up once, in order
-    different = coded.dictionary.to_numpy()
-    order = np.argsort(different)
-    found = np.empty(len(different))
-    found[order] = tree.log10(different[order])
-    score = found[coded.indices.to_numpy()]
-    return np.diff(np.append(0, np.cumsum(score))[cuts])
+def _tree_scores(tree: Remembered, plain: list[bytes]) -> np.ndarray:
+    """The part's log10 probability of each text."""
+    codes, cuts = suffix_tree.grams(plain)
+    return np.diff(np.append(0, np.cumsum(tree.log10(codes)))[cuts])
 
 
 def _score_part(numbered: DataFrame, model: Broadcast) -> DataFrame:
     """``row`` and ``score`` of every text under one part of the tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, held in in_groups(batches, 4_000_000):
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(_tree_scores(model.value, [_words(text) for text in held]))], ["row", "score"])
+        for part, held in in_groups(batches, 1_000_000):
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(_tree_scores(model.value, [_plain(text) for text in held]))], ["row", "score"])
 
     return numbered.mapInArrow(run, "row bigint, score double")
 
@@ -130,20 +139,17 @@ def _score_rows(docs: DataFrame, model: Broadcast, tokens: int, distinct: int) -
         tree, table = model.value
         spread = tokens + 0.1 * (distinct + 1)
         logs = {word: log10((n + 0.1) / spread) for word, n in table.items()}
-        logs.setdefault(_END, log10(0.1 / spread))
-        for part, held in in_groups(batches, 4_000_000):
-            cut = [_words(text) for text in held]
-            known, base, rare = [], [], []
-            for own in cut:
-                found = list(map(logs.get, own, repeat(None)))
-                left = [word for word, value in zip(own, found) if value is None]
-                rare.append(left)
-                known.append(len(own) - len(left) + (_END in table))
-                base.append(sum(filter(None, found), logs[_END]))
-            score = _tree_scores(tree, cut)
+        end = logs.get(_END, log10(0.1 / spread))
+        for part, held in in_groups(batches, 1_000_000):
+            plain, found, cuts = _cut(held)
+            weights = np.array(list(map(logs.get, strings(found.dictionary), repeat(np.nan))), np.float64)[found.indices.to_numpy()]
+            left = np.isnan(weights)
+            text, before = np.repeat(np.arange(len(plain)), np.diff(cuts)), np.append(0, np.cumsum(left))[cuts]
+            base = end + np.bincount(text, np.where(left, 0, weights), len(plain))
+            rare = pa.ListArray.from_arrays(pa.array(before, pa.int32()), found.filter(pa.array(left)).dictionary_decode().cast(pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("row"), pa.array([len(own) + 1 for own in cut], pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(score, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
+                [part.column("doc_id"), part.column("row"), pa.array(np.diff(cuts) + 1), pa.array(np.diff(cuts) - np.diff(before) + (_END in table)),
+                 pa.array(base), pa.array(_tree_scores(tree, plain)), rare],
                 ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     return docs.mapInArrow(run, T.StructType([

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +27,17 @@ MASKS = [(1 << 8 * (DEPTH + 1)) - (1 << 8 * (DEPTH + 1 - k)) for k in range(DEPT
 
 def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The integer of every byte of all texts and their ends, and how many there are before each text, and of all."""
-    data = np.frombuffer(b"".join(b"\n" * DEPTH + t + b"\n" for t in texts), np.uint8)
+    data = b"\n" + b"".join(b"\n" * DEPTH + t + b"\n" for t in texts)
     sizes = np.array([len(t) for t in texts], np.int64) + 1
-    code = np.zeros(max(0, len(data) - DEPTH), np.int64)
-    for k in range(DEPTH):
-        code |= data[DEPTH - 1 - k : len(data) - 1 - k].astype(np.int64) << 8 * (DEPTH - k)
-    code |= data[DEPTH:]
+    # Eight bytes read as one integer: the byte itself is the highest, its context follows, and the lowest is one too many.
+    code = np.ndarray(max(0, len(data) - DEPTH - 1), "<i8", data, strides=(1,)).astype(np.int64)
+    code = (code & MASKS[-1]) | (code >> 8 * (DEPTH + 1) & 255)
     cuts = np.concatenate(([0], np.cumsum(sizes)))
     # the line feeds before a text are context only
-    starts = cuts[:-1] + DEPTH * np.arange(len(texts))
-    return code[np.repeat(starts - cuts[:-1], sizes) + np.arange(cuts[-1])], cuts
+    own = np.ones(len(code), bool)
+    ends = cuts[1:-1] + DEPTH * np.arange(len(texts) - 1) if len(texts) else cuts[:0]
+    own[(ends[:, None] + np.arange(DEPTH)).ravel()] = False
+    return code[own], cuts
 
 
 def grow(counted: DataFrame, least: int = 100, divergence: float = 10.0) -> DataFrame:
@@ -102,6 +104,37 @@ class TreePart:
         return found
 
 
+class Remembered:
+    """Log10 probabilities under one part of a tree, with those of contexts met before at hand.
+
+    Every context has one place among ``2 ** bits``, which the last one that came there holds. A worker
+    that keeps the object between tasks keeps them, too; the places are made on first use, so they are never sent.
+    """
+
+    def __init__(self, tree: TreePart, bits: int = 21):
+        self.tree, self.bits, self.codes, self.values = tree, bits, None, None
+
+    def _place(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """Log10 probability of each of ``codes``, in any order."""
+        if self.codes is None:
+            self.codes, self.values = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
+        place = self._place(codes)
+        found = self.values[place]
+        new = np.flatnonzero(self.codes[place] != codes)
+        coded = pa.array(codes[new]).dictionary_encode()  # so each different context is looked up once, in order
+        different = coded.dictionary.to_numpy()
+        order = np.argsort(different)
+        values = np.empty(len(different))
+        values[order] = self.tree.log10(different[order])
+        found[new] = values[coded.indices.to_numpy()]
+        place = self._place(different)
+        self.codes[place], self.values[place] = different, values
+        return found
+
+
 def parts(tree: DataFrame, most: int = 4_000_000) -> list[tuple[int, int]]:
     """Ranges of contexts, each with about ``most`` rows of the stored ``tree`` or fewer; one range if the tree is small."""
     n = ceil(tree.count() / most) or 1

@@ -23,6 +23,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int64(1 << 62)
 """Greater than any rank: the pair isn't in the vocabulary."""
 
+STEP_TEXTS = 1 << 15
+"""Texts that are cut into pieces at a time."""
+
+STEP_BYTES = 1 << 18
+"""Bytes, filled up to the width, of the pieces that are merged at a time."""
+
 
 class BytePairs:
     """Vocabulary of a rank file (lines of a base64 token and its rank), which must hold every single byte."""
@@ -100,18 +106,25 @@ class BytePairs:
             else:
                 by_width[1 << (len(raw) - 1).bit_length()].append((piece, raw))
         for width, found in by_width.items():
-            step = max(1, (1 << 19) // width)
+            step = max(1, STEP_BYTES // width)
             for k in range(0, len(found), step):
                 part = found[k : k + step]
                 done.update(zip([p for p, _ in part], self._merge([raw for _, raw in part], width)))
         return done
 
     def encode(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The texts in some order, their ids one after another, and the number of ids of each."""
-        cut = [self.pattern.findall(text) for text in texts]
-        ids = self.encode_pieces(set().union(*cut))
-        found = [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
-        return texts, np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        """The texts in some order, their ids one after another, and the number of ids of each.
+
+        Only some texts are in pieces at a time. Sorted texts share most of their pieces with their neighbours.
+        """
+        texts, packed, sizes = sorted(texts), [], []
+        for k in range(0, len(texts), STEP_TEXTS):
+            cut = [self.pattern.findall(text) for text in texts[k : k + STEP_TEXTS]]
+            ids = self.encode_pieces(set().union(*cut))
+            found = [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+            packed.append(b"".join(found))
+            sizes += [len(f) // 4 for f in found]
+        return texts, np.frombuffer(b"".join(packed), "<u4"), np.array(sizes, np.int64)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -139,7 +152,7 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(byte_pairs(ranks, pattern).encode)
-        for part, held in in_groups(batches, 8_000_000):
+        for part, held in in_groups(batches):
             ids = pa.array([found.tobytes() for found in encoder(held)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 

@@ -72,7 +72,11 @@ def strings(array: pa.Array) -> list[str]:
 
 
 def in_groups(batches: Iterable[pa.RecordBatch], chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of ``batches`` of about ``chars`` characters, each with its ``text`` column as strings."""
+    """Slices of ``batches`` of about ``chars`` characters, each with its ``text`` column as strings.
+
+    What Arrow took for a slice and no longer needs goes back to the system before the next one: a worker lives on
+    after its task, and would hold that memory while others need it.
+    """
     for batch in batches:
         start, size, held = 0, 0, []
         for k, value in enumerate(batch.column("text")):
@@ -81,3 +85,4 @@ def in_groups(batches: Iterable[pa.RecordBatch], chars: int = 2_000_000) -> Iter
             if size >= chars or k == batch.num_rows - 1:
                 yield batch.slice(start, k + 1 - start), held
                 start, size, held = k + 1, 0, []
+                pa.default_memory_pool().release_unused()
